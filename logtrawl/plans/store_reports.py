@@ -122,3 +122,147 @@ def index_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("_lag") > 60.0).alias("over_target"),
         F.max("_lag").alias("max_lag_seconds"),
     )
+
+
+# DuckDB statements that restate the reports above over the same tables, used
+# by the tests as an independent check.
+
+SEVERITY_CASE_SQL = """
+CASE
+  WHEN {m} LIKE '%fatal%' OR {m} LIKE '%oom%' OR {m} LIKE '%out of memory%' OR {m} LIKE '%kill%'
+    OR {m} LIKE '%crash%' OR {m} LIKE '%corrupt%' THEN {critical}
+  WHEN {m} LIKE '%connection refused%' OR {m} LIKE '%timeout%' OR {m} LIKE '%unreachable%'
+    OR {m} LIKE '%failed to connect%' OR {m} LIKE '%broker not available%' THEN {high}
+  WHEN {m} LIKE '%config%' OR {m} LIKE '%invalid%' OR {m} LIKE '%not found%' OR {m} LIKE '%missing%'
+    OR {m} LIKE '%permission denied%' THEN {medium}
+  ELSE {low}
+END"""
+
+
+def severity_case_sql(message: str = "message") -> tuple[str, str]:
+    """SQL (severity, severity_rank) expressions over a message column."""
+    m = f"lower(coalesce({message}, ''))"
+    name = SEVERITY_CASE_SQL.format(m=m, critical="'Critical'", high="'High'", medium="'Medium'", low="'Low'")
+    rank = SEVERITY_CASE_SQL.format(m=m, critical="0", high="1", medium="2", low="3")
+    return name, rank
+
+
+_SEV, _SEV_RANK = severity_case_sql()
+
+RECENT_LOGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ingested_at DESC, log_id DESC) AS INTEGER) AS rank,
+       log_id, app_name, timestamp, log_level, component, message
+FROM parsed_logs WHERE app_name = 'checkout'
+ORDER BY ingested_at DESC, log_id DESC LIMIT 10
+"""
+
+RECENT_LOGS_PER_APP_SQL = """
+SELECT app_name, rank, log_id, timestamp, log_level, component, message FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY app_name ORDER BY ingested_at DESC, log_id DESC) AS INTEGER) AS rank
+  FROM parsed_logs) WHERE rank <= 10
+"""
+
+SOURCE_INVENTORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ingested_at DESC NULLS LAST, app_name ASC NULLS FIRST,
+                               source_file ASC NULLS FIRST) AS INTEGER) AS position,
+       app_name, source_file, row_count, ingested_at
+FROM (SELECT app_name, source_file, count(*) AS row_count, min(ingested_at) AS ingested_at
+      FROM parsed_logs GROUP BY app_name, source_file)
+"""
+
+DELETION_PREVIEW_SQL = """
+WITH pairs AS (SELECT DISTINCT app_name, source_file FROM delete_requests),
+inv AS (SELECT app_name, source_file, count(*) AS n FROM parsed_logs GROUP BY ALL)
+SELECT (SELECT count(*) FROM pairs) AS requested_pairs,
+       count(*) AS matched_sources, CAST(coalesce(sum(n), 0) AS BIGINT) AS matched_rows
+FROM inv JOIN pairs USING (app_name, source_file)
+"""
+
+LIST_APPS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY app_name COLLATE "C") AS INTEGER) AS position, app_name
+FROM (SELECT DISTINCT app_name FROM parsed_logs WHERE app_name IS NOT NULL)
+"""
+
+SEVERITY_BY_APP_SQL = f"""
+SELECT app_name, severity, CAST(severity_rank AS INTEGER) AS severity_rank, count(*) AS row_count
+FROM (SELECT app_name, {_SEV} AS severity, {_SEV_RANK} AS severity_rank FROM parsed_logs)
+GROUP BY ALL
+"""
+
+LEVEL_COUNTS_BY_APP_SQL = """
+SELECT app_name, log_level, count(*) AS row_count FROM parsed_logs GROUP BY ALL
+"""
+
+TOP_COMPONENTS_BY_APP_SQL = """
+SELECT app_name, rank, component, row_count FROM (
+  SELECT app_name, component, row_count,
+         CAST(row_number() OVER (PARTITION BY app_name ORDER BY row_count DESC, component COLLATE "C") AS INTEGER) AS rank
+  FROM (SELECT app_name, component, count(*) AS row_count FROM parsed_logs
+        WHERE component IS NOT NULL GROUP BY ALL))
+WHERE rank <= 5
+"""
+
+PARSE_QUALITY_BY_APP_SQL = """
+SELECT app_name, count(*) AS row_count,
+  count(*) FILTER (WHERE timestamp = 'unknown') AS unknown_timestamps,
+  count(*) FILTER (WHERE timestamp IS NULL) AS null_timestamps,
+  count(*) FILTER (WHERE component = app_name) AS app_as_component,
+  count(*) FILTER (WHERE component IS NULL) AS null_components,
+  count(*) FILTER (WHERE message IS NULL) AS null_messages,
+  count(*) FILTER (WHERE message = '') AS empty_messages
+FROM parsed_logs GROUP BY app_name
+"""
+
+INCIDENT_GRADE_SQL = """CASE WHEN error_count > 5 THEN 'CRITICAL' WHEN error_count > 0 THEN 'HIGH'
+  WHEN warn_count > 5 THEN 'MEDIUM' ELSE 'LOW' END"""
+
+INCIDENT_SEVERITY_BY_APP_SQL = f"""
+SELECT app_name, row_count, error_count, warn_count, {INCIDENT_GRADE_SQL} AS grade FROM (
+  SELECT app_name, count(*) AS row_count,
+         count(*) FILTER (WHERE log_level = 'ERROR') AS error_count,
+         count(*) FILTER (WHERE log_level = 'WARN') AS warn_count
+  FROM parsed_logs GROUP BY app_name)
+"""
+
+DUPLICATE_LOAD_REPORT_SQL = """
+SELECT app_name, source_file, sum(c) AS row_count, count(*) AS distinct_rows, sum(c) - count(*) AS extra_copies
+FROM (SELECT app_name, source_file, timestamp, log_level, component, message, count(*) AS c
+      FROM parsed_logs GROUP BY ALL)
+GROUP BY app_name, source_file HAVING sum(c) > count(*)
+"""
+
+CLASSIFY_SEVERITY_SQL = f"""
+SELECT log_id, {_SEV} AS severity, CAST({_SEV_RANK} AS INTEGER) AS severity_rank FROM parsed_logs
+"""
+
+DELETE_SOURCES_SQL = """
+SELECT * FROM parsed_logs p WHERE NOT EXISTS (
+  SELECT 1 FROM delete_requests d WHERE d.app_name = p.app_name AND d.source_file = p.source_file)
+"""
+
+SEARCH_CORPUS_SQL = """
+SELECT log_id, message, app_name, log_level, component, source_file FROM parsed_logs WHERE message IS NOT NULL
+"""
+
+INDEX_CONSISTENCY_CHECK_SQL = """
+SELECT
+  (SELECT count(*) FROM parsed_logs p WHERE message IS NOT NULL
+     AND NOT EXISTS (SELECT 1 FROM message_vectors v WHERE v.log_id = p.log_id)) AS missing_vectors,
+  (SELECT count(*) FROM message_vectors v
+     WHERE NOT EXISTS (SELECT 1 FROM parsed_logs p WHERE v.log_id = p.log_id)) AS stale_vectors,
+  (SELECT count(*) FROM message_vectors WHERE embedding IS NULL) AS null_vectors,
+  (SELECT count(*) FROM message_vectors WHERE embedding IS NOT NULL
+     AND list_bool_and(list_transform(embedding, lambda x: x = 0))) AS zero_vectors,
+  (SELECT count(*) FROM message_vectors v JOIN parsed_logs p USING (log_id) WHERE p.message IS NULL)
+     AS vectors_for_null_messages
+"""
+
+INDEX_FRESHNESS_SQL = """
+SELECT app_name,
+  count(v.log_id) AS searchable_rows,
+  count(*) FILTER (WHERE v.log_id IS NULL) AS missing,
+  count(*) FILTER (WHERE epoch_us(v.embedded_at) - epoch_us(p.ingested_at) > 60000000) AS over_target,
+  max((epoch_us(v.embedded_at) - epoch_us(p.ingested_at)) / 1e6) AS max_lag_seconds
+FROM parsed_logs p LEFT JOIN message_vectors v USING (log_id)
+WHERE p.message IS NOT NULL GROUP BY app_name
+"""
