@@ -92,24 +92,31 @@ def append_logs(
     spark: SparkSession,
     store_path: str,
     parsed: DataFrame,
+    stage_path: str,
     ingested_at: Column | None = None,
+    keep=(),
 ) -> DataFrame:
     """Append parsed rows to the store with fresh ids and one load time.
 
-    ``parsed`` has app_name, timestamp, log_level, component, message,
-    source_file (extra columns are dropped). Nothing is deduplicated. A value
-    longer than its width fails the append and nothing is written. Returns the
-    appended rows as written (read back from the store by their ids).
+    ``parsed`` has app_name, timestamp, log_level, component, message and
+    source_file; ``keep`` names extra columns (such as file and line) to carry
+    beside the ids. Nothing is deduplicated.
+
+    The new rows are first written, with their ids, to ``stage_path`` (a
+    folder in the shared area): ids are then fixed once, whatever Spark later
+    recomputes, and a value longer than its width fails this first write, so
+    nothing reaches the store. The store append then copies the staged rows.
+    Returns the staged rows (store columns plus ``keep``).
     """
     create_store(spark, store_path)
-    store = read_store(spark, store_path)
-    high = store.agg(F.max("log_id")).first()[0]
+    high = read_store(spark, store_path).agg(F.max("log_id")).first()[0]
     floor = int(high) if high is not None else 0
     load_time = ingested_at if ingested_at is not None else F.localtimestamp()
-    new = next_ids(parsed, floor).withColumn("ingested_at", load_time).select(*STORE_COLUMNS)
-    new = enforce_widths(new)
-    new.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
-    return read_store(spark, store_path).filter(F.col("log_id") > F.lit(floor))
+    new = next_ids(parsed, floor).withColumn("ingested_at", load_time).select(*STORE_COLUMNS, *keep)
+    enforce_widths(new).write.mode("overwrite").parquet(stage_path)
+    staged = spark.read.parquet(stage_path)
+    staged.select(*STORE_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
+    return staged
 
 
 def delete_sources(logs: DataFrame, requests: DataFrame) -> DataFrame:
