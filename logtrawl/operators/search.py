@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtrawl.functions import patterns as P
+from logtrawl.functions.probe import nearest_centroids_udf
 from logtrawl.functions.topk import OUT_SCHEMA, block_top_k
 
 INDEX_COLUMNS = ("log_id", "message", "app_name", "log_level", "component", "source_file", "embedding")
@@ -202,3 +203,98 @@ def relevance_gate(hits: DataFrame, searches: DataFrame, by: str = "query_id") -
     )
     keep = F.bool_or("_hit").over(Window.partitionBy(by))
     return tagged.withColumn("_keep", keep).filter(F.col("_keep")).drop("_words", "_hit", "_keep")
+
+
+def _unit(c: str) -> Column:
+    """An array<float> scaled to unit length (zero vectors stay zero)."""
+    norm = F.sqrt(F.aggregate(F.col(c), F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+    return F.transform(F.col(c), lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)))
+
+
+def fit_clusters(index: DataFrame, dim: int, clusters: int, seed: int = 42, max_iter: int = 6):
+    """K-means centroids of the unit index vectors of length ``dim`` (all rows)."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    live = index.filter((F.size("embedding") == dim) & F.exists("embedding", lambda x: x != 0))
+    vecs = live.select(array_to_vector(_unit("embedding")).alias("features"))
+    return KMeans(k=clusters, seed=seed, maxIter=max_iter, featuresCol="features").fit(vecs)
+
+
+def approx_search_logs(
+    index: DataFrame,
+    searches: DataFrame,
+    k: int = P.SEARCH_TOP_K,
+    clusters: int | None = None,
+    probes: int | None = None,
+    exact_below: int = 2_000,
+    seed: int = 42,
+    **blocking,
+) -> DataFrame:
+    """Filtered top-k by an inverted-file index over k-means cells.
+
+    Index rows are assigned to their nearest centroid; a search scores only
+    the rows of its ``probes`` nearest cells (within its app scope), so the
+    work per search drops from all rows to about ``probes / clusters`` of them.
+    Searches whose filters allow at most ``exact_below`` rows are answered
+    exactly, since probing would save little and could miss most of their
+    few candidates. Returned scores are exact; only recall is traded.
+
+    The centroid table (``clusters`` x dim floats) is the one structure shared
+    with every task; its size is set by ``clusters``, not by the data.
+    """
+    import math
+
+    from pyspark.ml.functions import array_to_vector
+
+    s = normalise_searches(searches).filter(F.col("query_vector").isNotNull())
+    dims = s.groupBy(F.size("query_vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
+    if dims is None:
+        return search_logs(index, searches, k, **blocking)
+    dim = int(dims["d"])
+    n_rows = index.count()
+    clusters = clusters or max(1, int(math.sqrt(n_rows) / 2))
+    probes = probes or clusters // 3 + 1
+    model = fit_clusters(index, dim, clusters, seed)
+    centroids = [c.tolist() for c in model.clusterCenters()]
+
+    live = (F.size("embedding") == dim) & F.exists("embedding", lambda x: x != 0)
+    cols = ["log_id", "app_name", "log_level", "component", "embedding"]
+    assigned = model.transform(index.filter(live).withColumn("features", array_to_vector(_unit("embedding")))).select(
+        *cols, F.col("prediction").cast("int").alias("_c")
+    )
+    others = index.filter(~live).select(*cols, F.lit(None).cast("int").alias("_c"))
+    scopes = F.when(F.col("app_name").isNull(), F.array(F.lit("*"))).otherwise(
+        F.array(F.lit("*"), F.concat(F.lit("a:"), F.col("app_name")))
+    )
+    # Every row sits in its probe cell and in its scope's whole cell (for the
+    # exactly answered searches); cells no search asks for are dropped by the
+    # cell plan before any scoring.
+    cells = F.array(F.concat("_scope", F.lit("|all")))
+    cells = F.when(F.col("_c").isNull(), cells).otherwise(
+        F.array_append(cells, F.concat("_scope", F.lit("|"), F.col("_c").cast("string")))
+    )
+    row_cells = (
+        assigned.unionByName(others)
+        .select(F.explode(scopes).alias("_scope"), "_c", "log_id", "log_level", "component", "embedding")
+        .select(F.explode(cells).alias("cell"), "log_id", "log_level", "component", "embedding")
+    )
+    counts = filter_attributes(index, searches)
+    scope = F.when(F.col("app_name").isNull(), F.lit("*")).otherwise(F.concat(F.lit("a:"), F.col("app_name")))
+    probe = nearest_centroids_udf(centroids, probes)
+    sc = s.join(counts, "query_id", "left").withColumn("_scope", scope)
+    by_probe = (F.size("query_vector") == dim) & (F.col("candidate_count") > exact_below)
+    exact = sc.filter(~by_probe).select(
+        F.concat("_scope", F.lit("|all")).alias("cell"), "query_id", "log_level", "component", "query_vector"
+    )
+    probed = sc.filter(by_probe).select(
+        F.explode(probe("query_vector")).alias("_c"), "_scope", "query_id", "log_level", "component", "query_vector"
+    ).select(
+        F.concat("_scope", F.lit("|"), F.col("_c").cast("string")).alias("cell"),
+        "query_id",
+        "log_level",
+        "component",
+        "query_vector",
+    )
+    top = routed_top_k(row_cells, exact.unionByName(probed), k, **blocking)
+    return with_index_columns(top, index)

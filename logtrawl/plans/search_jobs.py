@@ -15,7 +15,7 @@ from logtrawl.operators import search as S
 from logtrawl.operators import triage as T
 from logtrawl.operators.store import delete_sources
 from logtrawl.plans.store_reports import INCIDENT_GRADE_SQL, severity_case_sql
-from logtrawl.sources.tables import read_table
+from logtrawl.sources.tables import read_table, run_dir
 
 
 def search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -441,3 +441,39 @@ SELECT b.backend, b.priority, b.enabled, count(r.reply_id) AS calls,
 FROM model_backends b LEFT JOIN model_replies r ON r.backend = b.backend
 GROUP BY b.backend, b.priority, b.enabled
 """
+
+
+def _materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result to the shared area and read it back (cuts lineage)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def complete_prompts_live(spark: SparkSession, tables_dir: str, registry: dict | None = None) -> DataFrame:
+    """Prompt every search with gated hits through the enabled backends, in priority order.
+
+    ``registry`` maps backend names to client factories; a backend without one
+    fails every call, so with no registry every search ends with all its
+    errors recorded and no response.
+    """
+    base = run_dir(spark, "live-completion")
+    ranked = _materialise(search_and_triage(spark, tables_dir), f"{base}/ranked")
+    prompts = D.build_prompts(ranked, searches(spark, tables_dir))
+    chain = D.backend_chain(read_table(spark, tables_dir, "model_backends"), registry)
+    return _materialise(D.complete_prompts_live(prompts, chain), f"{base}/completions")
+
+
+def diagnose_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search and triage, prompts, the recorded backend calls, then the diagnosis.
+
+    The triaged hits and the chosen completions are each written once to the
+    shared area before the model and rule branches read them, so neither the
+    search nor the completions are recomputed per branch.
+    """
+    base = run_dir(spark, "diagnose")
+    q = searches(spark, tables_dir)
+    ranked = _materialise(search_and_triage(spark, tables_dir), f"{base}/ranked")
+    prompts = _materialise(D.build_prompts(ranked, q), f"{base}/prompts")
+    calls = read_table(spark, tables_dir, "model_replies").join(prompts.select("query_id"), "query_id", "left_semi")
+    completions = _materialise(D.complete_prompts(calls), f"{base}/completions")
+    return D.diagnose(ranked, q, completions)
