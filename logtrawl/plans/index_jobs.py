@@ -56,3 +56,12 @@ def delete_sources_job(
     if report_path:
         write_report(spark, report_path, report)
     return read_store(spark, store_path)
+
+
+# DuckDB statement restating the index build, used by the tests.
+
+REBUILD_SEARCH_INDEX_SQL = """
+SELECT p.log_id, p.message, p.app_name, p.log_level, p.component, p.source_file, v.embedding
+FROM parsed_logs p JOIN message_vectors v USING (log_id)
+WHERE p.message IS NOT NULL AND v.embedding IS NOT NULL
+"""
