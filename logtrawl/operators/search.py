@@ -35,6 +35,8 @@ FILTERS = ("app_name", "log_level", "component")
 
 ROWS_PER_BLOCK = 200_000
 SEARCHES_PER_BLOCK = 20_000
+PAIRS_PER_TASK = 4_000_000
+MIN_ROWS_PER_BUCKET = 2_000
 
 
 def search_corpus(logs: DataFrame) -> DataFrame:
@@ -86,13 +88,26 @@ def filter_attributes(index: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def _cell_plan(row_cells: DataFrame, search_cells: DataFrame, rows_per_block: int, searches_per_block: int):
-    """Buckets and search blocks per cell, from one count row per cell."""
+    """Buckets and search blocks per cell, from one count row per cell.
+
+    A cell gets enough row buckets to keep each bucket under
+    ``rows_per_block`` rows and each (bucket, block) task under
+    ``PAIRS_PER_TASK`` scores, but no bucket below ``MIN_ROWS_PER_BUCKET`` rows.
+    Splitting rows only repeats the (small) search rows, so large cells spread
+    over many tasks while small ones stay whole.
+    """
     rows = row_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("_rows"))
     srch = search_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("_searches"))
+    nq = F.greatest(F.lit(1), F.ceil(F.col("_searches") / searches_per_block))
+    by_size = F.ceil(F.col("_rows") / rows_per_block)
+    by_work = F.least(
+        F.ceil(F.col("_rows") * F.col("_searches") / (nq * PAIRS_PER_TASK)),
+        F.ceil(F.col("_rows") / MIN_ROWS_PER_BUCKET),
+    )
     return rows.join(srch, "cell").select(
         "cell",
-        F.greatest(F.lit(1), F.ceil(F.col("_rows") / rows_per_block)).cast("int").alias("_nb"),
-        F.greatest(F.lit(1), F.ceil(F.col("_searches") / searches_per_block)).cast("int").alias("_nq"),
+        F.greatest(F.lit(1), by_size, by_work).cast("int").alias("_nb"),
+        nq.cast("int").alias("_nq"),
     )
 
 
@@ -167,17 +182,28 @@ def exact_cells(index: DataFrame, searches: DataFrame) -> tuple[DataFrame, DataF
 
 
 def with_index_columns(top: DataFrame, index: DataFrame) -> DataFrame:
-    """Join the message columns back to the winning (query_id, log_id) pairs."""
+    """Join the message columns back to the winning (query_id, log_id) pairs.
+
+    ``index`` may be the index or the store itself (log_id is unique in both);
+    passing the store avoids recomputing the vector join for the attributes.
+    """
     attrs = index.select("log_id", "message", "app_name", "log_level", "component")
     return top.join(attrs, "log_id", "inner").select(
         "query_id", F.col("rank").cast("int"), "score", "log_id", "message", "app_name", "log_level", "component"
     )
 
 
-def search_logs(index: DataFrame, searches: DataFrame, k: int = P.SEARCH_TOP_K, **blocking) -> DataFrame:
-    """For every search, the ``k`` most similar allowed index rows (exact)."""
+def search_logs(
+    index: DataFrame, searches: DataFrame, k: int = P.SEARCH_TOP_K, attributes: DataFrame | None = None, **blocking
+) -> DataFrame:
+    """For every search, the ``k`` most similar allowed index rows (exact).
+
+    ``attributes`` (default: the index) supplies message, app, level and
+    component by ``log_id`` for the winners.
+    """
     row_cells, search_cells = exact_cells(index, searches)
-    return with_index_columns(routed_top_k(row_cells, search_cells, k, **blocking), index)
+    top = routed_top_k(row_cells, search_cells, k, **blocking)
+    return with_index_columns(top, index if attributes is None else attributes)
 
 
 def query_words(query: Column) -> Column:

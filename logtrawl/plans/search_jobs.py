@@ -32,20 +32,27 @@ def filter_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.filter_attributes(search_index(spark, tables_dir), searches(spark, tables_dir))
 
 
+def hits(spark: SparkSession, tables_dir: str, q: DataFrame | None = None) -> DataFrame:
+    """Exact top-50 hits of every search; message columns come from the store rows."""
+    q = searches(spark, tables_dir) if q is None else q
+    logs = read_table(spark, tables_dir, "parsed_logs")
+    return S.search_logs(search_index(spark, tables_dir), q, attributes=logs)
+
+
 def search_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.search_logs(search_index(spark, tables_dir), searches(spark, tables_dir))
+    return hits(spark, tables_dir)
 
 
 def search_after_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search an index that holds only the store rows surviving the delete requests."""
     logs = delete_sources(read_table(spark, tables_dir, "parsed_logs"), read_table(spark, tables_dir, "delete_requests"))
     index = S.attach_vectors(S.search_corpus(logs), read_table(spark, tables_dir, "message_vectors"))
-    return S.search_logs(index, searches(spark, tables_dir))
+    return S.search_logs(index, searches(spark, tables_dir), attributes=logs)
 
 
 def gated_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = searches(spark, tables_dir)
-    return S.relevance_gate(S.search_logs(search_index(spark, tables_dir), q), q)
+    return S.relevance_gate(hits(spark, tables_dir, q), q)
 
 
 def relevance_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,9 +135,9 @@ def query_hit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per search: rows its filters allow, raw hits and hits after the gate."""
     q = searches(spark, tables_dir)
     index = search_index(spark, tables_dir)
-    hits = S.search_logs(index, q)
-    raw = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("raw_hits"))
-    gated = S.relevance_gate(hits, q).groupBy("query_id").agg(F.count(F.lit(1)).alias("gated_hits"))
+    found = hits(spark, tables_dir, q)
+    raw = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("raw_hits"))
+    gated = S.relevance_gate(found, q).groupBy("query_id").agg(F.count(F.lit(1)).alias("gated_hits"))
     return (
         S.filter_attributes(index, q)
         .join(raw, "query_id", "left")
@@ -147,9 +154,9 @@ def query_hit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unanswered_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searches left without hits, and why: blank query, no candidates, or gated."""
     q = searches(spark, tables_dir)
-    hits = S.search_logs(search_index(spark, tables_dir), q)
-    raw = hits.select("query_id").distinct().withColumn("_raw", F.lit(True))
-    gated = S.relevance_gate(hits, q).select("query_id").distinct()
+    found = hits(spark, tables_dir, q)
+    raw = found.select("query_id").distinct().withColumn("_raw", F.lit(True))
+    gated = S.relevance_gate(found, q).select("query_id").distinct()
     reason = (
         F.when(F.col("query_vector").isNull(), F.lit("blank_query"))
         .when(F.col("_raw").isNull(), F.lit("no_candidates"))
