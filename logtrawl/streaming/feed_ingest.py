@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtrawl.functions import exprs as X
-from logtrawl.operators.store import STORE_COLUMNS, enforce_widths
+from logtrawl.operators.store import STORE_COLUMNS, enforce_widths, path_exists
 from logtrawl.plans.feed_jobs import FEED_SCHEMA, POSITION, parse_feed_rows, unlabelled
 from logtrawl.streaming.common import (
     event_time,
@@ -51,6 +51,9 @@ def _batch_writer(store_path: str, quarantine_path: str, ledger_path: str):
         spark = batch.sparkSession
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                # A batch that only advances the watermark writes nothing.
+                return
             write_batch(batch.filter(unlabelled()), quarantine_path, batch_id)
             parsed = parse_feed_rows(batch.filter(~X.is_blank("raw_line")))
             floor = id_floor(spark, ledger_path, batch_id)
@@ -98,5 +101,7 @@ FEED_STORE_SCHEMA = (
 
 def read_feed_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The stream's store: log rows with their feed position (explicit schema, so
-    partition values such as ``007`` stay strings)."""
+    partition values such as ``007`` stay strings); empty before the first write."""
+    if not path_exists(spark, store_path):
+        return spark.createDataFrame([], FEED_STORE_SCHEMA).select(*FEED_STORE_COLUMNS)
     return spark.read.schema(FEED_STORE_SCHEMA).parquet(store_path).select(*FEED_STORE_COLUMNS)

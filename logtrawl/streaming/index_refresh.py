@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtrawl.operators.index import set_refresh_marker
 from logtrawl.operators.search import INDEX_COLUMNS, search_corpus
-from logtrawl.operators.store import STORE_SCHEMA
+from logtrawl.operators.store import STORE_SCHEMA, path_exists
 from logtrawl.streaming.common import BATCH_COLUMN, read_stream, write_batch
 
 REFRESH_INDEX_SCHEMA = (
@@ -30,6 +30,8 @@ REFRESH_INDEX_SCHEMA = (
 def _writer(index_path: str, vectors: DataFrame):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            return
         set_refresh_marker(spark, index_path, True)
         try:
             vec = vectors.filter(F.col("embedding").isNotNull()).select("log_id", "embedding")
@@ -59,6 +61,9 @@ def start_index_refresh(
 
 
 def read_refreshed_index(spark: SparkSession, index_path: str) -> DataFrame:
+    """The index the stream wrote (empty when it has written nothing yet)."""
+    if not path_exists(spark, index_path):
+        return spark.createDataFrame([], REFRESH_INDEX_SCHEMA)
     return spark.read.schema(REFRESH_INDEX_SCHEMA).parquet(index_path)
 
 

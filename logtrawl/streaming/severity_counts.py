@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtrawl.functions import exprs as X
+from logtrawl.operators.store import path_exists
 from logtrawl.plans.feed_jobs import FEED_SCHEMA, unlabelled
 from logtrawl.streaming.common import read_stream
 from logtrawl.streaming.feed_ingest import REDELIVERY_WINDOW, distinct_lines
@@ -54,4 +55,7 @@ def start_severity_counts(
 
 
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The latest published counts (empty before the first batch)."""
+    if not path_exists(spark, counts_path):
+        return spark.createDataFrame([], COUNTS_SCHEMA)
     return spark.read.schema(COUNTS_SCHEMA).parquet(counts_path)
