@@ -62,16 +62,16 @@ def requested_pairs(requests: DataFrame) -> DataFrame:
 def deletion_preview(logs: DataFrame, requests: DataFrame) -> DataFrame:
     """How many requested sources exist and how many rows a delete would remove.
 
-    Joins the per-source counts (one row per source) with the distinct pairs,
-    so each stored row counts once however often its pair is requested.
+    The distinct pairs are left-joined to the per-source counts (one row per
+    source), so each stored row counts once however often its pair is
+    requested; one global aggregate then gives the three numbers.
     """
     pairs = requested_pairs(requests)
     inv = logs.groupBy("app_name", "source_file").agg(F.count(F.lit(1)).alias("rows"))
-    matched = inv.join(pairs, ["app_name", "source_file"], "inner").agg(
-        F.count(F.lit(1)).alias("matched_sources"), F.coalesce(F.sum("rows"), F.lit(0)).alias("matched_rows")
-    )
-    return pairs.agg(F.count(F.lit(1)).alias("requested_pairs")).crossJoin(matched).select(
-        "requested_pairs", "matched_sources", F.col("matched_rows").cast("long")
+    return pairs.join(inv, ["app_name", "source_file"], "left").agg(
+        F.count(F.lit(1)).alias("requested_pairs"),
+        F.count("rows").alias("matched_sources"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("matched_rows"),
     )
 
 
