@@ -165,3 +165,52 @@ def approx_distinct_messages_by_app(logs: DataFrame, rsd: float = 0.01) -> DataF
     return logs.groupBy("app_name").agg(
         F.approx_count_distinct("message", rsd=rsd).cast("double").alias("distinct_messages")
     )
+
+
+def hourly_severity(logs: DataFrame, time_col: str = "ingested_at") -> DataFrame:
+    """Rows per app, hour and severity grade: the severity trend of each app.
+
+    The hour is the load time truncated to the hour (a ``timestamp_ntz``).
+    """
+    sev, rank = X.severity("message")
+    return (
+        logs.select(
+            "app_name", F.date_trunc("hour", F.col(time_col)).alias("hour"), sev.alias("severity"), rank.alias("severity_rank")
+        )
+        .groupBy("app_name", "hour", "severity", "severity_rank")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+
+
+def search_text_key(query: str = "query"):
+    """A search text folded for comparison: trimmed, lower-cased, inner runs of
+    white space made one space."""
+    return F.regexp_replace(F.lower(F.trim(F.col(query))), "\\\\s+", " ")
+
+
+def repeated_searches(searches: DataFrame) -> DataFrame:
+    """Searches asked more than once with the same folded text and filters.
+
+    Empty filters count as no filter. One row per repeated group with its
+    size, its first search (earliest asked, then lowest id) and its time span.
+    """
+    def filt(c):
+        return F.when(F.col(c) == F.lit(""), F.lit(None).cast("string")).otherwise(F.col(c))
+
+    keyed = searches.select(
+        "query_id",
+        "asked_at",
+        search_text_key().alias("query_text"),
+        *[filt(c).alias(c) for c in ("app_name", "log_level", "component")],
+    )
+    first = F.min_by(F.col("query_id"), F.struct(F.col("asked_at"), F.col("query_id")))
+    return (
+        keyed.groupBy("query_text", "app_name", "log_level", "component")
+        .agg(
+            F.count(F.lit(1)).alias("search_count"),
+            first.alias("first_query_id"),
+            F.min("asked_at").alias("first_asked_at"),
+            F.max("asked_at").alias("last_asked_at"),
+        )
+        .filter(F.col("search_count") >= 2)
+    )

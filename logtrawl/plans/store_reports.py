@@ -68,6 +68,16 @@ def approx_distinct_messages_by_app(spark: SparkSession, tables_dir: str) -> Dat
     return catalog.approx_distinct_messages_by_app(_logs(spark, tables_dir))
 
 
+def hourly_severity_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows per app, load hour and severity grade."""
+    return catalog.hourly_severity(_logs(spark, tables_dir))
+
+
+def repeated_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches repeated with the same folded text and filters."""
+    return catalog.repeated_searches(read_table(spark, tables_dir, "search_requests"))
+
+
 def classify_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Severity grade of every stored row."""
     logs = _logs(spark, tables_dir).select("log_id", "message")
@@ -266,3 +276,20 @@ SELECT app_name,
 FROM parsed_logs p LEFT JOIN message_vectors v USING (log_id)
 WHERE p.message IS NOT NULL GROUP BY app_name
 """
+
+HOURLY_SEVERITY_BY_APP_SQL = f"""
+SELECT app_name, date_trunc('hour', ingested_at) AS hour, {_SEV} AS severity,
+       CAST({_SEV_RANK} AS INTEGER) AS severity_rank, count(*) AS row_count
+FROM parsed_logs GROUP BY ALL
+"""
+
+REPEATED_SEARCHES_SQL = """
+SELECT query_text, app_name, log_level, component, count(*) AS search_count,
+       arg_min(query_id, (asked_at, query_id)) AS first_query_id,
+       min(asked_at) AS first_asked_at, max(asked_at) AS last_asked_at
+FROM (SELECT query_id, asked_at,
+             trim(regexp_replace(lower(query), '[ \t\n\r\x0B\f]+', ' ', 'g'), ' ') AS query_text,
+             nullif(app_name, '') AS app_name, nullif(log_level, '') AS log_level, nullif(component, '') AS component
+      FROM search_requests)
+GROUP BY ALL HAVING count(*) >= 2
+"""
