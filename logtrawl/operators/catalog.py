@@ -185,7 +185,7 @@ def hourly_severity(logs: DataFrame, time_col: str = "ingested_at") -> DataFrame
 def search_text_key(query: str = "query"):
     """A search text folded for comparison: trimmed, lower-cased, inner runs of
     white space made one space."""
-    return F.regexp_replace(F.lower(F.trim(F.col(query))), "\\\\s+", " ")
+    return F.trim(F.regexp_replace(F.lower(F.col(query)), "[ \\t\\n\\r\\f\\x0B]+", " "))
 
 
 def repeated_searches(searches: DataFrame) -> DataFrame:
