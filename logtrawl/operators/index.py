@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logtrawl.operators.search import INDEX_COLUMNS, search_corpus
-from logtrawl.operators.store import delete_partitions, path_exists
+from logtrawl.operators.store import delete_partitions, for_partitioned_write, path_exists
 
 INDEX_SCHEMA = (
     "log_id long, message string, log_level string, component string, embedding array<float>, "
@@ -39,10 +39,9 @@ def rebuild_index(logs: DataFrame, vectors: DataFrame, index_path: str) -> dict:
         F.count(F.lit(1)).alias("corpus_rows"),
         F.count_if(F.col("embedding").isNull()).alias("rows_without_vector"),
     )
+    rows = for_partitioned_write(rows.filter(F.col("embedding").isNotNull()).select(*INDEX_COLUMNS), "app_name", "source_file")
     (
-        rows.filter(F.col("embedding").isNotNull())
-        .select(*INDEX_COLUMNS)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .partitionBy("app_name", "source_file")
         .parquet(index_path)
     )

@@ -20,6 +20,17 @@ STORE_SCHEMA = (
 PARTITION_COLUMNS = ("app_name", "source_file")
 
 
+def for_partitioned_write(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by their partition values before a partitioned write.
+
+    Without this every task writes a file into every partition folder it
+    touches (tasks x partitions small files). The ``rebalance`` hint lets AQE
+    send each partition's rows to few tasks, split a hot partition (a large
+    app) over several tasks and merge small ones.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def width_violations(parsed: DataFrame, keys=("file_id", "line_num"), widths=P.FIELD_WIDTHS) -> DataFrame:
     """One row per parsed line and field longer than the store allows.
 
@@ -115,7 +126,8 @@ def append_logs(
     new = next_ids(parsed, floor).withColumn("ingested_at", load_time).select(*STORE_COLUMNS, *keep)
     enforce_widths(new).write.mode("overwrite").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
-    staged.select(*STORE_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
+    rows = for_partitioned_write(staged.select(*STORE_COLUMNS), *PARTITION_COLUMNS)
+    rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
     return staged
 
 

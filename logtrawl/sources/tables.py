@@ -6,16 +6,31 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "log_files",
-    "line_feed",
-    "parsed_logs",
-    "message_vectors",
-    "search_requests",
-    "model_replies",
-    "model_backends",
-    "delete_requests",
-)
+# Schemas of the input tables. Reading with a declared schema skips the
+# footer-inference job and fails loudly if a table's types drift.
+SCHEMAS = {
+    "log_files": "file_id long, app_name string, file_name string, content string, uploaded_at timestamp_ntz",
+    "line_feed": (
+        "agent_id long, file_path string, line_offset long, app_name string, raw_line string, "
+        "emitted_at timestamp_ntz, received_at timestamp_ntz"
+    ),
+    "parsed_logs": (
+        "log_id long, app_name string, timestamp string, log_level string, component string, message string, "
+        "source_file string, ingested_at timestamp_ntz"
+    ),
+    "message_vectors": "log_id long, embedding array<float>, embedded_at timestamp_ntz",
+    "search_requests": (
+        "query_id long, query string, app_name string, log_level string, component string, "
+        "query_vector array<float>, asked_at timestamp_ntz"
+    ),
+    "model_replies": (
+        "reply_id long, query_id long, backend string, attempt int, response string, error string, "
+        "replied_at timestamp_ntz"
+    ),
+    "model_backends": "backend_id long, backend string, priority int, enabled boolean",
+    "delete_requests": "request_id long, app_name string, source_file string, requested_at timestamp_ntz",
+}
+TABLES = tuple(SCHEMAS)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -23,8 +38,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table, stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """One input table, stored as ``<tables_dir>/<name>.parquet`` (file or folder)."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def shared_dir(spark: SparkSession) -> str:
