@@ -36,6 +36,10 @@ FILTERS = ("app_name", "log_level", "component")
 ROWS_PER_BLOCK = 200_000
 SEARCHES_PER_BLOCK = 20_000
 PAIRS_PER_TASK = 4_000_000
+# Winners (query_id, log_id, score, rank: about 32 bytes each) up to this many
+# rows are broadcast for the attribute join.
+BROADCAST_HITS = 2_000_000
+HIT_BYTES = 32
 MIN_ROWS_PER_BUCKET = 2_000
 
 
@@ -181,14 +185,25 @@ def exact_cells(index: DataFrame, searches: DataFrame) -> tuple[DataFrame, DataF
     return row_cells, search_cells
 
 
-def with_index_columns(top: DataFrame, index: DataFrame) -> DataFrame:
+def with_index_columns(top: DataFrame, index: DataFrame, max_hits: int | None = None) -> DataFrame:
     """Join the message columns back to the winning (query_id, log_id) pairs.
 
     ``index`` may be the index or the store itself (log_id is unique in both);
     passing the store avoids recomputing the vector join for the attributes.
+    ``max_hits`` is a proven upper bound on the winners (k per search): when it
+    is under ``BROADCAST_HITS`` and smaller than Spark's size estimate of the
+    attribute side, the winners are broadcast and the store is scanned once
+    without a shuffle; otherwise Spark plans the join (AQE broadcasts whichever
+    side turns out small).
     """
     attrs = index.select("log_id", "message", "app_name", "log_level", "component")
-    return top.join(attrs, "log_id", "inner").select(
+    if max_hits is not None and max_hits <= BROADCAST_HITS:
+        # Only worth it when the winners are the smaller side; a small store is
+        # broadcast by AQE instead.
+        estimate = int(str(attrs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        if max_hits * HIT_BYTES < estimate:
+            top = F.broadcast(top)
+    return attrs.join(top, "log_id", "inner").select(
         "query_id", F.col("rank").cast("int"), "score", "log_id", "message", "app_name", "log_level", "component"
     )
 
@@ -203,7 +218,8 @@ def search_logs(
     """
     row_cells, search_cells = exact_cells(index, searches)
     top = routed_top_k(row_cells, search_cells, k, **blocking)
-    return with_index_columns(top, index if attributes is None else attributes)
+    bound = k * searches.count()
+    return with_index_columns(top, index if attributes is None else attributes, max_hits=bound)
 
 
 def query_words(query: Column) -> Column:
@@ -323,4 +339,4 @@ def approx_search_logs(
         "query_vector",
     )
     top = routed_top_k(row_cells, exact.unionByName(probed), k, **blocking)
-    return with_index_columns(top, index)
+    return with_index_columns(top, index, max_hits=k * searches.count())
