@@ -30,15 +30,24 @@ REFRESH_INDEX_SCHEMA = (
 def _writer(index_path: str, vectors: DataFrame):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        set_refresh_marker(spark, index_path, True)
+        batch = batch.persist()
         try:
-            vec = vectors.filter(F.col("embedding").isNotNull()).select("log_id", "embedding")
-            rows = search_corpus(batch).join(vec, "log_id", "inner").select(*INDEX_COLUMNS)
-            write_batch(rows, index_path, batch_id, partition_by=("app_name", "source_file"))
+            if batch.isEmpty():
+                return
+            set_refresh_marker(spark, index_path, True)
+            try:
+                # Store ids rise with load order, so a batch covers a narrow id
+                # range; filtering the vectors on it lets Parquet statistics
+                # skip most of the vector table instead of reading it whole for
+                # every batch.
+                lo, hi = batch.agg(F.min("log_id"), F.max("log_id")).first()
+                vec = vectors.filter(F.col("embedding").isNotNull() & F.col("log_id").between(lo, hi))
+                rows = search_corpus(batch).join(vec.select("log_id", "embedding"), "log_id", "inner")
+                write_batch(rows.select(*INDEX_COLUMNS), index_path, batch_id, partition_by=("app_name", "source_file"))
+            finally:
+                set_refresh_marker(spark, index_path, False)
         finally:
-            set_refresh_marker(spark, index_path, False)
+            batch.unpersist()
 
     return write
 
