@@ -40,6 +40,9 @@ PAIRS_PER_TASK = 4_000_000
 # rows are broadcast for the attribute join.
 BROADCAST_HITS = 2_000_000
 HIT_BYTES = 32
+# Inverted-file cells of the approximate search.
+ROWS_PER_CLUSTER = 2_000
+MAX_CLUSTERS = 4_096
 MIN_ROWS_PER_BUCKET = 2_000
 
 
@@ -253,14 +256,16 @@ def _unit(c: str) -> Column:
     return F.transform(F.col(c), lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)))
 
 
-def fit_clusters(index: DataFrame, dim: int, clusters: int, seed: int = 42, max_iter: int = 6):
-    """K-means centroids of the unit index vectors of length ``dim`` (all rows)."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
+def pick_centroids(index: DataFrame, dim: int, clusters: int) -> list[list[float]]:
+    """Cell seeds: the unit vectors of the ``clusters`` live rows with the
+    smallest id hashes (a deterministic spread over the data, no fitting pass).
 
+    Every row is still assigned to a cell; the seeds only decide the cells.
+    Only ``clusters`` x ``dim`` numbers reach the driver.
+    """
     live = index.filter((F.size("embedding") == dim) & F.exists("embedding", lambda x: x != 0))
-    vecs = live.select(array_to_vector(_unit("embedding")).alias("features"))
-    return KMeans(k=clusters, seed=seed, maxIter=max_iter, featuresCol="features").fit(vecs)
+    seeds = live.select(_unit("embedding").alias("v"), F.xxhash64("log_id").alias("h"), "log_id")
+    return [list(r["v"]) for r in seeds.orderBy("h", "log_id").limit(clusters).collect()]
 
 
 def approx_search_logs(
@@ -275,36 +280,35 @@ def approx_search_logs(
 ) -> DataFrame:
     """Filtered top-k by an inverted-file index over k-means cells.
 
-    Index rows are assigned to their nearest centroid; a search scores only
-    the rows of its ``probes`` nearest cells (within its app scope), so the
-    work per search drops from all rows to about ``probes / clusters`` of them.
+    Cells are seeded by ``clusters`` index vectors spread over the data (see
+    ``pick_centroids``) and every live row goes to its nearest seed; a search
+    scores only the rows of its ``probes`` nearest cells (within its app
+    scope), so the work per search drops to about ``probes / clusters`` of
+    the rows.
     Searches whose filters allow at most ``exact_below`` rows are answered
     exactly, since probing would save little and could miss most of their
     few candidates. Returned scores are exact; only recall is traded.
 
-    The centroid table (``clusters`` x dim floats) is the one structure shared
-    with every task; its size is set by ``clusters``, not by the data.
+    The seed table (``clusters`` x dim floats, at most ``MAX_CLUSTERS`` rows)
+    is the one structure shared with every task; its size is bounded by that
+    setting, not by the data.
     """
     import math
 
-    from pyspark.ml.functions import array_to_vector
-
     s = normalise_searches(searches).filter(F.col("query_vector").isNotNull())
     dims = s.groupBy(F.size("query_vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
     if dims is None:
         return search_logs(index, searches, k, **blocking)
     dim = int(dims["d"])
     n_rows = index.count()
-    clusters = clusters or max(1, int(math.sqrt(n_rows) / 2))
-    probes = probes or clusters // 3 + 1
-    model = fit_clusters(index, dim, clusters, seed)
-    centroids = [c.tolist() for c in model.clusterCenters()]
+    clusters = clusters or max(1, min(MAX_CLUSTERS, math.ceil(n_rows / ROWS_PER_CLUSTER)))
+    probes = probes or clusters // 2 + 1
+    centroids = pick_centroids(index, dim, clusters)
 
     live = (F.size("embedding") == dim) & F.exists("embedding", lambda x: x != 0)
     cols = ["log_id", "app_name", "log_level", "component", "embedding"]
-    assigned = model.transform(index.filter(live).withColumn("features", array_to_vector(_unit("embedding")))).select(
-        *cols, F.col("prediction").cast("int").alias("_c")
-    )
+    nearest = nearest_centroids_udf(centroids, 1)
+    assigned = index.filter(live).select(*cols, F.element_at(nearest("embedding"), 1).alias("_c"))
     others = index.filter(~live).select(*cols, F.lit(None).cast("int").alias("_c"))
     scopes = F.when(F.col("app_name").isNull(), F.array(F.lit("*"))).otherwise(
         F.array(F.lit("*"), F.concat(F.lit("a:"), F.col("app_name")))
