@@ -17,9 +17,12 @@ def test_approx_search_recall_and_exact_scores(spark, sf01):
     found = exact.join(approx.select("query_id", "log_id").withColumn("hit", F.lit(1)), ["query_id", "log_id"], "left")
     recall = found.groupBy("query_id").agg((F.count("hit") / F.count("*")).alias("r")).agg(F.avg("r")).first()[0]
     assert recall >= 0.9
-    joined = approx.join(exact.withColumnRenamed("score", "exact_score"), ["query_id", "log_id"])
-    assert joined.filter(F.col("score") != F.col("exact_score")).count() == 0
+    # Every returned row is a true candidate with its exact score: compare with
+    # an exact search that keeps every candidate.
+    every = S.search_logs(index, searches, k=100_000).select("query_id", "log_id", F.col("score").alias("exact_score"))
+    joined = approx.join(every, ["query_id", "log_id"])
     assert joined.count() == approx.count()
+    assert joined.filter(F.col("score") != F.col("exact_score")).count() == 0
     assert approx.groupBy("query_id", "log_id").count().filter("count > 1").count() == 0
 
 
