@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtrawl.functions import exprs as X
-from logtrawl.operators.store import STORE_COLUMNS, enforce_widths, path_exists
+from logtrawl.operators.store import STORE_COLUMNS, enforce_widths, next_ids, path_exists
 from logtrawl.plans.feed_jobs import FEED_SCHEMA, POSITION, parse_feed_rows, unlabelled
 from logtrawl.streaming.common import (
     event_time,
     id_floor,
     read_stream,
     record_ids,
-    with_batch_ids,
     write_batch,
 )
 
@@ -57,7 +56,7 @@ def _batch_writer(store_path: str, quarantine_path: str, ledger_path: str):
             write_batch(batch.filter(unlabelled()), quarantine_path, batch_id)
             parsed = parse_feed_rows(batch.filter(~X.is_blank("raw_line")))
             floor = id_floor(spark, ledger_path, batch_id)
-            rows = with_batch_ids(parsed, floor).withColumn("ingested_at", F.localtimestamp())
+            rows = next_ids(parsed, floor).withColumn("ingested_at", F.localtimestamp())
             rows = enforce_widths(rows.select(*FEED_STORE_COLUMNS)).persist()
             try:
                 high = rows.agg(F.max("log_id")).first()[0]
