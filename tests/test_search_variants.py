@@ -56,3 +56,24 @@ def test_word_vectors_embed_messages_and_queries(spark):
     assert {"broker", "disk", "failed"} <= vocab
     emb = E.embed_with_words(logs, "message", model).select("embedding").first()["embedding"]
     assert len(emb) == 8 and any(v != 0 for v in emb)
+
+
+def _letter_counts():
+    """A stand-in embedding model for the test: counts of a few letters."""
+    import numpy as np
+
+    letters = "aeiorst"
+
+    def predict(texts):
+        return np.array([[t.lower().count(c) for c in letters] for t in texts], dtype=np.float32)
+
+    return predict
+
+
+def test_user_model_embeds_in_batches(spark):
+    logs = _logs(spark, [(1, "disk failed"), (2, None), (3, "retry storm")])
+    out = {r["log_id"]: list(r["embedding"]) for r in E.embed_with_model(logs, "message", _letter_counts, 7, batch_size=2).collect()}
+    predict = _letter_counts()
+    assert out[1] == predict(["disk failed"])[0].tolist() == [1, 1, 2, 0, 0, 1, 0]
+    assert out[2] == [0.0] * 7
+    assert out[3] == predict(["retry storm"])[0].tolist()
