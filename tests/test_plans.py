@@ -70,3 +70,24 @@ def test_parsed_rows_equal_non_blank_lines(spark, sf01):
     files = spark.read.parquet(f"{sf01}/log_files.parquet")
     lines = files.select(F.explode(F.split("content", "\n", -1)).alias("l")).filter(F.btrim("l", F.lit(" ")) != "")
     assert upload_jobs.parse_logs(spark, sf01).count() == lines.count()
+
+
+def test_configure_sets_adaptive_execution(spark):
+    from logtrawl.session import configure
+
+    keys = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled", "spark.sql.shuffle.partitions",
+            "spark.sql.streaming.stateStore.providerClass", "spark.sql.files.maxPartitionBytes",
+            "spark.sql.adaptive.coalescePartitions.enabled",
+            "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        conf = configure(spark, input_bytes=10 * 1024**3, streaming_state=False)
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        assert int(conf["spark.sql.shuffle.partitions"]) >= 40
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
