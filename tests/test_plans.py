@@ -91,3 +91,15 @@ def test_configure_sets_adaptive_execution(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_global_position_numbers_in_order_across_partitions(spark):
+    from logtrawl.functions.ordering import global_position
+
+    rows = [(i % 13, (i * 7919) % 1000, f"k{i}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "a int, b int, c string").repartition(5)
+    order = [F.col("a").desc(), F.col("b").asc(), F.col("c").asc()]
+    out = global_position(df, order, partitions=7).orderBy("position").collect()
+    assert [r["position"] for r in out] == list(range(1, 2001))
+    expected = sorted(rows, key=lambda r: (-r[0], r[1], r[2]))
+    assert [(r["a"], r["b"], r["c"]) for r in out] == expected
