@@ -77,3 +77,28 @@ def test_user_model_embeds_in_batches(spark):
     assert out[1] == predict(["disk failed"])[0].tolist() == [1, 1, 2, 0, 0, 1, 0]
     assert out[2] == [0.0] * 7
     assert out[3] == predict(["retry storm"])[0].tolist()
+
+
+def test_distinct_message_estimates_within_five_percent(spark, sf01, odd):
+    from logtrawl.plans import store_reports
+
+    for d in (sf01, odd):
+        est = store_reports.approx_distinct_messages_by_app(spark, d)
+        logs = spark.read.parquet(f"{d}/parsed_logs.parquet")
+        exact = logs.groupBy("app_name").agg(F.count_distinct("message").alias("exact"))
+        rows = est.join(exact, "app_name", "full_outer").collect()
+        assert rows and all(r["exact"] is not None and r["distinct_messages"] is not None for r in rows)
+        assert all(abs(r["distinct_messages"] - r["exact"]) <= 0.05 * r["exact"] for r in rows)
+
+
+def test_word_model_index_and_query_vectors(spark, sf01):
+    from logtrawl.plans import embed_jobs
+
+    index = embed_jobs.build_index(spark, sf01)
+    corpus = S.search_corpus(spark.read.parquet(f"{sf01}/parsed_logs.parquet"))
+    assert index.count() == corpus.count()
+    assert index.filter(F.size("embedding") != 16).count() == 0
+    first = embed_jobs.embed_queries(spark, sf01)
+    again = embed_jobs.embed_queries(spark, sf01)
+    assert first.count() == spark.read.parquet(f"{sf01}/search_requests.parquet").count()
+    assert first.exceptAll(again).count() == 0
