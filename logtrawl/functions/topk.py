@@ -47,8 +47,9 @@ def block_top_k(rows: pd.DataFrame, searches: pd.DataFrame, k: int) -> pd.DataFr
 
     ``rows``: log_id, log_level, component, embedding.
     ``searches``: query_id, log_level, component, query_vector.
-    Rows whose vector is all zeros or of another length than the search's
-    vector are not candidates, nor are rows failing a level or component filter.
+    Rows whose vector is all zeros, holds a non-finite value or has another
+    length than the search's vector are not candidates, nor are rows failing a
+    level or component filter.
     """
     if rows.empty or searches.empty:
         return _empty()
@@ -70,7 +71,7 @@ def block_top_k(rows: pd.DataFrame, searches: pd.DataFrame, k: int) -> pd.DataFr
             continue
         emb = np.stack(rows["embedding"].to_numpy()[r_sel]).astype(np.float64)
         norms = np.sqrt((emb * emb).sum(axis=1))
-        live = norms > 0
+        live = (norms > 0) & np.isfinite(norms)
         emb = emb / np.where(live, norms, 1.0)[:, None]
         n = r_sel.size
         kk = min(k, n)
@@ -81,9 +82,10 @@ def block_top_k(rows: pd.DataFrame, searches: pd.DataFrame, k: int) -> pd.DataFr
             qs = q_sel[start : start + tile]
             qv = np.stack(searches["query_vector"].to_numpy()[qs]).astype(np.float64)
             q_norms = np.sqrt((qv * qv).sum(axis=1))
-            q_live = q_norms > 0
+            q_live = (q_norms > 0) & np.isfinite(q_norms)
             qv = qv / np.where(q_live, q_norms, 1.0)[:, None]
-            scores = emb @ qv.T
+            with np.errstate(invalid="ignore"):
+                scores = np.nan_to_num(emb @ qv.T, nan=0.0, posinf=0.0, neginf=0.0)
             micro = np.rint(scores * 1e6).astype(np.int64)
             ok = live[:, None] & q_live[None, :]
             ok &= q_lv_unset[qs][None, :] | (lv[r_sel][:, None] == q_lv[qs][None, :])

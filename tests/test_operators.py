@@ -267,3 +267,20 @@ def test_read_log_files_hidden_names_and_bad_bytes(spark):
         ("other app+", 4, 0, "ok�� line"), ("other app+", 4, 1, ""),
     ]
     assert files.count() == 4
+
+
+def test_block_kernel_skips_non_finite_vectors():
+    rows = pd.DataFrame({
+        "log_id": np.array([1, 2, 3], dtype=np.int64),
+        "log_level": ["INFO"] * 3,
+        "component": ["a"] * 3,
+        "embedding": [np.array([1, 0], np.float32), np.array([np.nan, 1], np.float32), np.array([0, 1], np.float32)],
+    })
+    searches = pd.DataFrame({
+        "query_id": np.array([7, 8], dtype=np.int64),
+        "log_level": [None, None],
+        "component": [None, None],
+        "query_vector": [np.array([1, 1], np.float32), np.array([np.inf, 0], np.float32)],
+    })
+    got = block_top_k(rows, searches, 5)
+    assert sorted(zip(got["query_id"], got["log_id"])) == [(7, 1), (7, 3)]
