@@ -11,7 +11,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-OUT_COLUMNS = ["query_id", "log_id", "score"]
 OUT_SCHEMA = "query_id long, log_id long, score double"
 
 # Cap on the cells of one score tile (rows x searches), to bound task memory.

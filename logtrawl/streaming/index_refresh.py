@@ -77,4 +77,5 @@ def read_refreshed_index(spark: SparkSession, index_path: str) -> DataFrame:
 
 
 def index_without_batch(df: DataFrame) -> DataFrame:
+    """The index columns of a refreshed index, without the batch that wrote them."""
     return df.select(*INDEX_COLUMNS) if BATCH_COLUMN in df.columns else df
