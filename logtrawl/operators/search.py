@@ -36,6 +36,7 @@ FILTERS = ("app_name", "log_level", "component")
 ROWS_PER_BLOCK = 200_000
 SEARCHES_PER_BLOCK = 20_000
 PAIRS_PER_TASK = 4_000_000
+TASKS_PER_CORE = 4
 # Winners (query_id, log_id, score, rank: about 32 bytes each) up to this many
 # rows are broadcast for the attribute join.
 BROADCAST_HITS = 2_000_000
@@ -97,24 +98,31 @@ def filter_attributes(index: DataFrame, searches: DataFrame) -> DataFrame:
 def _cell_plan(row_cells: DataFrame, search_cells: DataFrame, rows_per_block: int, searches_per_block: int):
     """Buckets and search blocks per cell, from one count row per cell.
 
-    A cell gets enough row buckets to keep each bucket under
-    ``rows_per_block`` rows and each (bucket, block) task under
-    ``PAIRS_PER_TASK`` scores, but no bucket below ``MIN_ROWS_PER_BUCKET`` rows.
-    Splitting rows only repeats the (small) search rows, so large cells spread
-    over many tasks while small ones stay whole.
+    Memory caps: a bucket holds at most ``rows_per_block`` rows and a block at
+    most ``searches_per_block`` searches. Work: a (bucket, block) task scores
+    at most W pairs, where W is the larger of ``PAIRS_PER_TASK`` and the total
+    work spread over ``TASKS_PER_CORE`` tasks per core. On small data that
+    splits big cells so every core has work; on large data W grows, so rows are
+    not cut into so many buckets that copying the searches to each bucket
+    outweighs the scoring. Buckets never go below ``MIN_ROWS_PER_BUCKET`` rows.
     """
     rows = row_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("_rows"))
     srch = search_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("_searches"))
+    cores = row_cells.sparkSession.sparkContext.defaultParallelism
+    work = F.col("_rows") * F.col("_searches")
+    # One row per cell: a single-partition window over it is small.
+    per_task = F.greatest(F.lit(float(PAIRS_PER_TASK)), F.sum(work).over(Window.partitionBy()) / (cores * TASKS_PER_CORE))
     nq = F.greatest(F.lit(1), F.ceil(F.col("_searches") / searches_per_block))
     by_size = F.ceil(F.col("_rows") / rows_per_block)
-    by_work = F.least(
-        F.ceil(F.col("_rows") * F.col("_searches") / (nq * PAIRS_PER_TASK)),
-        F.ceil(F.col("_rows") / MIN_ROWS_PER_BUCKET),
-    )
-    return rows.join(srch, "cell").select(
-        "cell",
-        F.greatest(F.lit(1), by_size, by_work).cast("int").alias("_nb"),
-        nq.cast("int").alias("_nq"),
+    by_work = F.least(F.ceil(work / (nq * F.col("_per_task"))), F.ceil(F.col("_rows") / MIN_ROWS_PER_BUCKET))
+    return (
+        rows.join(srch, "cell")
+        .withColumn("_per_task", per_task)
+        .select(
+            "cell",
+            F.greatest(F.lit(1), by_size, by_work).cast("int").alias("_nb"),
+            nq.cast("int").alias("_nq"),
+        )
     )
 
 
