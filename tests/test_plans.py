@@ -103,3 +103,36 @@ def test_global_position_numbers_in_order_across_partitions(spark):
     assert [r["position"] for r in out] == list(range(1, 2001))
     expected = sorted(rows, key=lambda r: (-r[0], r[1], r[2]))
     assert [(r["a"], r["b"], r["c"]) for r in out] == expected
+
+
+def test_pages_partition_hits_and_breakdown_sums(spark, sf01):
+    paged = search_jobs.paginate(spark, sf01)
+    bad = (
+        paged.groupBy("query_id")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_distinct("position").alias("d"),
+            F.min("position").alias("lo"),
+            F.max("position").alias("hi"),
+            F.max("hit_count").alias("hits"),
+            F.sum(F.col("last_row") - F.col("first_row") + 1).alias("shown"),
+        )
+        .filter(
+            (F.col("n") != F.col("d"))
+            | (F.col("lo") != 1)
+            | (F.col("hi") != F.col("hits"))
+            | (F.col("n") != F.col("hits"))
+        )
+    )
+    assert bad.count() == 0
+    assert paged.filter((F.col("position") < F.col("first_row")) | (F.col("position") > F.col("last_row"))).count() == 0
+    breakdown = search_jobs.severity_breakdown(spark, sf01).groupBy("query_id").agg(F.sum("hit_count").alias("s"))
+    hits = paged.groupBy("query_id").agg(F.count("*").alias("n"))
+    assert breakdown.join(hits, "query_id", "full_outer").filter(F.col("s").isNull() | (F.col("s") != F.col("n"))).count() == 0
+
+
+def test_delete_preview_plus_survivors_is_the_store(spark, odd):
+    preview = store_reports.deletion_preview(spark, odd).first()
+    survivors = store_reports.delete_sources_survivors(spark, odd).count()
+    store = spark.read.parquet(f"{odd}/parsed_logs.parquet").count()
+    assert preview["matched_rows"] + survivors == store
