@@ -22,6 +22,8 @@ the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -283,10 +285,9 @@ def approx_search_logs(
     clusters: int | None = None,
     probes: int | None = None,
     exact_below: int = 2_000,
-    seed: int = 42,
     **blocking,
 ) -> DataFrame:
-    """Filtered top-k by an inverted-file index over k-means cells.
+    """Filtered top-k by an inverted-file index over seeded cells.
 
     Cells are seeded by ``clusters`` index vectors spread over the data (see
     ``pick_centroids``) and every live row goes to its nearest seed; a search
@@ -301,8 +302,6 @@ def approx_search_logs(
     is the one structure shared with every task; its size is bounded by that
     setting, not by the data.
     """
-    import math
-
     s = normalise_searches(searches).filter(F.col("query_vector").isNotNull())
     dims = s.groupBy(F.size("query_vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
     if dims is None:
