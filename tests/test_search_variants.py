@@ -102,3 +102,30 @@ def test_word_model_index_and_query_vectors(spark, sf01):
     again = embed_jobs.embed_queries(spark, sf01)
     assert first.count() == spark.read.parquet(f"{sf01}/search_requests.parquet").count()
     assert first.exceptAll(again).count() == 0
+
+
+def test_lexical_search_matches_brute_force(spark, sf001):
+    import numpy as np
+
+    from logtrawl.plans import embed_jobs
+
+    got = sorted((r["query_id"], r["log_id"], r["score"]) for r in embed_jobs.lexical_search_logs(spark, sf001).collect())
+    corpus = S.search_corpus(spark.read.parquet(f"{sf001}/parsed_logs.parquet"))
+    rows = E.hashed_vectors(corpus, "message").select("log_id", "app_name", "log_level", "component", "embedding").collect()
+    queries = E.hashed_vectors(spark.read.parquet(f"{sf001}/search_requests.parquet"), "query", out="qv").collect()
+    want = []
+    for q in queries:
+        qv = np.asarray(q["qv"], dtype=np.float64)
+        if not np.any(qv):
+            continue
+        cands = []
+        for r in rows:
+            if any(q[c] not in (None, "") and r[c] != q[c] for c in ("app_name", "log_level", "component")):
+                continue
+            e = np.asarray(r["embedding"], dtype=np.float64)
+            if not np.any(e):
+                continue
+            score = round(float(e @ qv / (np.linalg.norm(e) * np.linalg.norm(qv))), 6)
+            cands.append((-score, r["log_id"]))
+        want += [(q["query_id"], lid, -neg) for neg, lid in sorted(cands)[:50]]
+    assert got == sorted(want)
