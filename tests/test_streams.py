@@ -112,3 +112,29 @@ def test_index_refresh_and_delete(spark, sf01):
     start_index_refresh(*args, trigger_every=None).awaitTermination()
     again = index_without_batch(read_refreshed_index(spark, f"{tmp}/index"))
     assert again.join(pairs, ["app_name", "source_file"]).count() == 0
+
+
+def test_burst_windows_across_batches_and_restarts(spark, sf01):
+    from logtrawl.streaming.burst_windows import latest_counts, start_window_counts
+
+    tmp = tempfile.mkdtemp(prefix="bursts-")
+    source = os.path.join(tmp, "source")
+    os.makedirs(source)
+    files = _staged(tmp, table_path(sf01, "line_feed"), 5)
+    for upto in (2, 5):
+        for f in files[:upto]:
+            dest = os.path.join(source, os.path.basename(f))
+            if not os.path.exists(dest):
+                os.link(f, dest)
+        start_window_counts(spark, source, f"{tmp}/counts", f"{tmp}/ck", trigger_every=None,
+                            max_files_per_trigger=1).awaitTermination()
+    counts = latest_counts(spark, f"{tmp}/counts")
+    sql = """
+    SELECT app_name, time_bucket(INTERVAL 15 MINUTE, emitted_at) AS window_start,
+           time_bucket(INTERVAL 15 MINUTE, emitted_at) + INTERVAL 15 MINUTE AS window_end,
+           count(*) AS line_count,
+           count(*) FILTER (WHERE upper(log_level) IN ('ERROR', 'FATAL', 'CRITICAL', 'SEVERE')) AS error_lines
+    FROM (SELECT app_name, emitted_at, log_level FROM (""" + feed_jobs.INGEST_LINE_FEED_SQL.replace(
+        "SELECT file_path, line_offset, app_name,", "SELECT file_path, line_offset, app_name, emitted_at,"
+    ) + """)) GROUP BY ALL"""
+    compare(counts, duck(sf01), sql)
