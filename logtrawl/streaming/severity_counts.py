@@ -2,10 +2,11 @@
 
 The stream de-duplicates redeliveries like the ingest stream, keeps only the
 lines the store would keep, grades each by its parsed message and updates a
-stateful count per (app, severity). Each micro-batch rewrites the small result
-table whole (complete output mode), so a retried batch is harmless; the
-checkpoint holds the counts and the recent positions, so a restart neither
-loses nor double-counts lines.
+stateful count per (app, severity). Each micro-batch writes the small result
+table whole (complete output mode) as a new version keyed by its batch id, so
+a retried batch rewrites its own version and readers always see a complete
+table; the checkpoint holds the counts and the recent positions, so a restart
+neither loses nor double-counts lines.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logtrawl.functions import exprs as X
 from logtrawl.operators.store import path_exists
 from logtrawl.plans.feed_jobs import FEED_SCHEMA, unlabelled
-from logtrawl.streaming.common import read_stream
+from logtrawl.streaming.common import BATCH_COLUMN, read_stream, write_batch
 from logtrawl.streaming.feed_ingest import REDELIVERY_WINDOW, distinct_lines
 
 COUNTS_SCHEMA = "app_name string, severity string, severity_rank int, line_count long"
@@ -46,7 +47,7 @@ def start_severity_counts(
     counts = severity_counts(distinct_lines(feed, redelivery_window))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
+        write_batch(batch, counts_path, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -58,4 +59,6 @@ def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The latest published counts (empty before the first batch)."""
     if not path_exists(spark, counts_path):
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.schema(COUNTS_SCHEMA).parquet(counts_path)
+    versions = spark.read.schema(f"{COUNTS_SCHEMA}, {BATCH_COLUMN} long").parquet(counts_path)
+    newest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
+    return versions.filter(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
