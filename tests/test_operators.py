@@ -284,3 +284,27 @@ def test_block_kernel_skips_non_finite_vectors():
     })
     got = block_top_k(rows, searches, 5)
     assert sorted(zip(got["query_id"], got["log_id"])) == [(7, 1), (7, 3)]
+
+
+def test_ingest_rejects_files_with_overlong_lines(spark):
+    from logtrawl.plans.upload_jobs import ingest_uploads
+
+    tmp = tempfile.mkdtemp(prefix="ingest-")
+    # Made-up uploads: file 2 holds one line over 65,535 characters.
+    files = spark.createDataFrame(
+        [
+            (1, "demo", "a.log", "ERROR first\n\nsecond line\n"),
+            (2, "demo", "b.log", "ok\n" + "x" * 70_000 + "\nafter"),
+            (3, "other", "c.log", "  \n"),
+        ],
+        "file_id long, app_name string, file_name string, content string",
+    )
+    rows = ingest_uploads(spark, files, f"{tmp}/store", f"{tmp}/reports")
+    got = sorted((r["file_id"], r["line_num"], r["log_level"]) for r in rows.collect())
+    assert got == [(1, 0, "ERROR"), (1, 2, "INFO")]
+    rejected = [r["file_id"] for r in spark.read.parquet(f"{tmp}/reports/rejected_files").collect()]
+    assert rejected == [2]
+    summary = {r["file_id"]: (r["physical_lines"], r["rows_inserted"]) for r in spark.read.parquet(f"{tmp}/reports/summary").collect()}
+    assert summary == {1: (4, 2), 3: (2, 0), None: (6, 2)}
+    store = ST.read_store(spark, f"{tmp}/store")
+    assert store.count() == 2 and store.select("ingested_at").distinct().count() == 1
