@@ -308,3 +308,21 @@ def test_ingest_rejects_files_with_overlong_lines(spark):
     assert summary == {1: (4, 2), 3: (2, 0), None: (6, 2)}
     store = ST.read_store(spark, f"{tmp}/store")
     assert store.count() == 2 and store.select("ingested_at").distinct().count() == 1
+
+
+def test_width_check_reports_and_quarantines(spark):
+    from logtrawl.plans.upload_jobs import validate_field_widths
+    from logtrawl.sources.tables import SCHEMAS
+
+    tables = tempfile.mkdtemp(prefix="tables-")
+    # Made-up upload: an app label over 256 characters and one normal line.
+    spark.createDataFrame(
+        [(1, "a" * 300, "x.log", "ERROR [worker-1] boom\n", None), (2, "demo", "y.log", "fine\n", None)],
+        SCHEMAS["log_files"],
+    ).write.parquet(f"{tables}/log_files.parquet")
+    quarantine = f"{tables}/quarantine"
+    got = sorted(tuple(r) for r in validate_field_widths(spark, tables, quarantine).collect())
+    # The source label (app name + "_upload", 307 characters) stays within 512.
+    assert got == [(1, 0, "app_name", 300, 256)]
+    held = [(r["file_id"], r["line_num"]) for r in spark.read.parquet(quarantine).collect()]
+    assert held == [(1, 0)]
