@@ -59,6 +59,12 @@ def test_feed_stream_restarts_equal_batch(spark, sf01):
     # A run with nothing new adds nothing.
     start_feed_ingest(*args, trigger_every=None).awaitTermination()
     assert read_feed_store(spark, f"{tmp}/store").count() == ids["n"]
+    # Unlabelled lines went to the quarantine table, each position once.
+    held = spark.read.parquet(f"{tmp}/quarantine")
+    want = duck(sf01).execute(
+        "SELECT count(DISTINCT (file_path, line_offset)) FROM line_feed WHERE app_name IS NULL OR app_name = ''"
+    ).fetchall()[0][0]
+    assert held.count() == want == held.select("file_path", "line_offset").distinct().count()
 
 
 def test_severity_counts_stream(spark, sf01):
