@@ -6,10 +6,8 @@ level and component (null or empty means no filter) and a query vector.
 
 Exact top-k runs as a routed block join:
 
-* every search goes to the cell of its filter combination (all rows, one app,
-  one level, an app and a component, ...), and every index row is offered to
-  the cells of the combinations of its values; only cells some search asks
-  for are kept;
+* every index row is routed to cells: ``*`` (seen by searches without an app
+  filter) and ``a:<app>`` (seen by searches filtered on that app);
 * a per-cell count table (one row per cell) gives each cell a number of row
   buckets and search blocks, so a hot app is cut into blocks of bounded size
   and a large search table is cut the same way;
@@ -176,41 +174,14 @@ def routed_top_k(
     return partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def _cell_key(app: Column, level: Column, component: Column) -> Column:
-    """A cell name for a filter combination; unset parts are null and left out.
-
-    ``to_json`` drops null fields, and the set of present fields tells the
-    combinations apart, so the name is unambiguous whatever the values hold.
-    """
-    return F.to_json(F.struct(app.alias("a"), level.alias("l"), component.alias("c")))
-
-
 def exact_cells(index: DataFrame, searches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Routing of the exact search: one cell per combination of set filters.
-
-    A search goes to the cell of exactly the filters it sets (all rows, an
-    app, a level, an app and a level, ...). A row is offered to the cells of
-    every combination of its non-null values; the cell plan keeps only the
-    cells some search asks for, before anything is shuffled. So a search
-    filtered on a level scores only that level's rows.
-    """
-    none = F.lit(None).cast("string")
-    combos = []
-    for use_app in (False, True):
-        for use_level in (False, True):
-            for use_comp in (False, True):
-                key = _cell_key(
-                    F.col("app_name") if use_app else none,
-                    F.col("log_level") if use_level else none,
-                    F.col("component") if use_comp else none,
-                )
-                needed = [c for c, used in (("app_name", use_app), ("log_level", use_level), ("component", use_comp)) if used]
-                present = F.lit(True)
-                for c in needed:
-                    present = present & F.col(c).isNotNull()
-                combos.append(F.when(present, key))
+    """Routing of the exact search: ``*`` for all rows, ``a:<app>`` per app."""
     row_cells = index.select(
-        F.explode(F.filter(F.array(*combos), lambda k: k.isNotNull())).alias("cell"),
+        F.explode(
+            F.when(F.col("app_name").isNull(), F.array(F.lit("*"))).otherwise(
+                F.array(F.lit("*"), F.concat(F.lit("a:"), F.col("app_name")))
+            )
+        ).alias("cell"),
         "log_id",
         "log_level",
         "component",
@@ -218,7 +189,7 @@ def exact_cells(index: DataFrame, searches: DataFrame) -> tuple[DataFrame, DataF
     )
     s = normalise_searches(searches).filter(F.col("query_vector").isNotNull())
     search_cells = s.select(
-        _cell_key(F.col("app_name"), F.col("log_level"), F.col("component")).alias("cell"),
+        F.when(F.col("app_name").isNull(), F.lit("*")).otherwise(F.concat(F.lit("a:"), F.col("app_name"))).alias("cell"),
         "query_id",
         "log_level",
         "component",
