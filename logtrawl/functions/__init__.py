@@ -1,0 +1 @@
+"""Column expressions, the parser rules, ordering helpers and the search block kernel."""

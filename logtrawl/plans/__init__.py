@@ -1,0 +1 @@
+"""Jobs wired to a folder of input tables, each a function of (spark, tables_dir)."""

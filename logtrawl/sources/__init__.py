@@ -1,0 +1 @@
+"""Input tables, uploaded files and the shared working folder."""
