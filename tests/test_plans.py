@@ -136,3 +136,20 @@ def test_delete_preview_plus_survivors_is_the_store(spark, odd):
     survivors = store_reports.delete_sources_survivors(spark, odd).count()
     store = spark.read.parquet(f"{odd}/parsed_logs.parquet").count()
     assert preview["matched_rows"] + survivors == store
+
+
+def test_repeated_searches_fold_text_and_filters(spark):
+    import datetime
+
+    from logtrawl.operators.catalog import repeated_searches
+
+    t = datetime.datetime(2026, 2, 1, 10, 0)
+    rows = [
+        (1, "Disk  Full", "checkout", "", None, t + datetime.timedelta(minutes=5)),
+        (2, "\tdisk full ", "checkout", None, None, t),
+        (3, "disk full", "Checkout", None, None, t),
+        (4, "disk full", None, None, None, t),
+    ]
+    df = spark.createDataFrame(rows, "query_id long, query string, app_name string, log_level string, component string, asked_at timestamp_ntz")
+    got = [tuple(r) for r in repeated_searches(df).collect()]
+    assert got == [("disk full", "checkout", None, None, 2, 2, t, t + datetime.timedelta(minutes=5))]
