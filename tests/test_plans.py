@@ -153,3 +153,23 @@ def test_repeated_searches_fold_text_and_filters(spark):
     df = spark.createDataFrame(rows, "query_id long, query string, app_name string, log_level string, component string, asked_at timestamp_ntz")
     got = [tuple(r) for r in repeated_searches(df).collect()]
     assert got == [("disk full", "checkout", None, None, 2, 2, t, t + datetime.timedelta(minutes=5))]
+
+
+def test_recent_rows_break_load_time_ties_by_id(spark):
+    import datetime
+
+    from logtrawl.operators.catalog import recent_logs, recent_logs_per_app
+
+    t = datetime.datetime(2026, 2, 1, 9, 0)
+    rows = [(i, "checkout", "ts", "INFO", "c", f"m{i}", "checkout_upload", t) for i in range(1, 13)]
+    rows += [(100, "checkout", "ts", "INFO", "c", "old", "checkout_upload", t - datetime.timedelta(hours=1)),
+             (200, "Checkout ", "ts", "INFO", "c", "other app", "x", t + datetime.timedelta(hours=1))]
+    logs = spark.createDataFrame(
+        rows,
+        "log_id long, app_name string, timestamp string, log_level string, component string, message string, "
+        "source_file string, ingested_at timestamp_ntz",
+    )
+    got = [(r["rank"], r["log_id"]) for r in recent_logs(logs, "checkout").orderBy("rank").collect()]
+    assert got == [(k + 1, 12 - k) for k in range(10)]
+    per_app = {(r["app_name"], r["rank"]): r["log_id"] for r in recent_logs_per_app(logs).collect()}
+    assert per_app[("Checkout ", 1)] == 200 and per_app[("checkout", 10)] == 3
