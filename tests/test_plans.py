@@ -173,3 +173,17 @@ def test_recent_rows_break_load_time_ties_by_id(spark):
     assert got == [(k + 1, 12 - k) for k in range(10)]
     per_app = {(r["app_name"], r["rank"]): r["log_id"] for r in recent_logs_per_app(logs).collect()}
     assert per_app[("Checkout ", 1)] == 200 and per_app[("checkout", 10)] == 3
+
+
+def test_source_inventory_groups_nulls_and_orders(spark):
+    import datetime
+
+    from logtrawl.operators.catalog import source_inventory
+
+    t = datetime.datetime(2026, 2, 1, 9, 0)
+    h = datetime.timedelta(hours=1)
+    rows = [(1, "a", "a_upload", t), (2, "a", "a_upload", t + h), (3, "b", None, t + 2 * h), (4, "b", None, t + 2 * h),
+            (5, None, "x.log", t + 2 * h), (6, "b", "b.log", t)]
+    logs = spark.createDataFrame(rows, "log_id long, app_name string, source_file string, ingested_at timestamp_ntz")
+    got = [(r["position"], r["app_name"], r["source_file"], r["row_count"]) for r in source_inventory(logs).orderBy("position").collect()]
+    assert got == [(1, None, "x.log", 1), (2, "b", None, 2), (3, "a", "a_upload", 2), (4, "b", "b.log", 1)]
