@@ -187,3 +187,22 @@ def test_source_inventory_groups_nulls_and_orders(spark):
     logs = spark.createDataFrame(rows, "log_id long, app_name string, source_file string, ingested_at timestamp_ntz")
     got = [(r["position"], r["app_name"], r["source_file"], r["row_count"]) for r in source_inventory(logs).orderBy("position").collect()]
     assert got == [(1, None, "x.log", 1), (2, "b", None, 2), (3, "a", "a_upload", 2), (4, "b", "b.log", 1)]
+
+
+def test_duplicate_uploads_exact_content_and_ties(spark, tmp_path):
+    import datetime
+
+    from logtrawl.plans.upload_jobs import duplicate_uploads
+    from logtrawl.sources.tables import SCHEMAS
+
+    t = datetime.datetime(2026, 2, 1, 9, 0)
+    rows = [
+        (7, "demo", "a.log", "x\ny\n", t),
+        (5, "demo", "a.log", "x\ny\n", t),
+        (9, "demo", "a.log", "x\ny\n", t + datetime.timedelta(minutes=3)),
+        (6, "demo", "a.log", "x\r\ny\r\n", t),
+        (8, "Demo", "a.log", "x\ny\n", t),
+    ]
+    spark.createDataFrame(rows, SCHEMAS["log_files"]).write.parquet(f"{tmp_path}/log_files.parquet")
+    got = [tuple(r) for r in duplicate_uploads(spark, str(tmp_path)).collect()]
+    assert got == [(5, "demo", "a.log", 3, t, t + datetime.timedelta(minutes=3))]
