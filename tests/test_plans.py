@@ -206,3 +206,22 @@ def test_duplicate_uploads_exact_content_and_ties(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMAS["log_files"]).write.parquet(f"{tmp_path}/log_files.parquet")
     got = [tuple(r) for r in duplicate_uploads(spark, str(tmp_path)).collect()]
     assert got == [(5, "demo", "a.log", 3, t, t + datetime.timedelta(minutes=3))]
+
+
+def test_late_lines_group_null_and_empty_labels(spark, tmp_path):
+    import datetime
+
+    from logtrawl.plans.feed_jobs import late_line_report
+    from logtrawl.sources.tables import SCHEMAS
+
+    t = datetime.datetime(2026, 2, 1, 9, 0)
+    late = t + datetime.timedelta(minutes=10, microseconds=500_000)
+    rows = [
+        (1, "/a.log", 0, None, "x", t, late),
+        (1, "/a.log", 0, None, "x", t, late),  # a redelivered copy
+        (1, "/b.log", 0, "", "y", t, t + datetime.timedelta(minutes=10)),
+        (2, "/c.log", 0, "app", "z", t, t + datetime.timedelta(seconds=1)),
+    ]
+    spark.createDataFrame(rows, SCHEMAS["line_feed"]).write.parquet(f"{tmp_path}/line_feed.parquet")
+    got = {r["app_name"]: (r["line_count"], r["late_lines"], r["max_lag_seconds"]) for r in late_line_report(spark, str(tmp_path)).collect()}
+    assert got == {None: (1, 1, 600.5), "": (1, 0, 600.0), "app": (1, 0, 1.0)}
