@@ -225,3 +225,25 @@ def test_late_lines_group_null_and_empty_labels(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMAS["line_feed"]).write.parquet(f"{tmp_path}/line_feed.parquet")
     got = {r["app_name"]: (r["line_count"], r["late_lines"], r["max_lag_seconds"]) for r in late_line_report(spark, str(tmp_path)).collect()}
     assert got == {None: (1, 1, 600.5), "": (1, 0, 600.0), "app": (1, 0, 1.0)}
+
+
+def test_feed_summary_counts_each_kind_once(spark, tmp_path):
+    import datetime
+
+    from logtrawl.plans.feed_jobs import feed_ingest_summary
+    from logtrawl.sources.tables import SCHEMAS
+
+    t = datetime.datetime(2026, 2, 1, 9, 0)
+    rows = [
+        (1, "/a.log", 0, "app", "hello", t, t),
+        (1, "/a.log", 0, "app", "hello", t, t),  # a redelivered copy
+        (1, "/a.log", 6, "app", "   ", t, t),
+        (1, "/a.log", 10, "app", "\t", t, t),
+        (1, "/a.log", 12, None, "lost label", t, t),
+        (1, "/a.log", 23, "", "  ", t, t),
+    ]
+    spark.createDataFrame(rows, SCHEMAS["line_feed"]).write.parquet(f"{tmp_path}/line_feed.parquet")
+    r = feed_ingest_summary(spark, str(tmp_path)).first()
+    assert (r["received_rows"], r["positions"], r["redeliveries"], r["quarantined"], r["blank_lines"], r["stored"]) == (
+        6, 5, 1, 2, 1, 2
+    )
