@@ -115,3 +115,13 @@ def split_rows(values: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
     """The run of values of each row."""
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         yield values[a:b]
+
+
+def gram_hashes(part: TextSlice, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from each position on (across row bounds, too)."""
+    n = len(part.data)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[part.data] * _powers(_BASE, n), out=sums[1:])
+    if n < size:
+        return np.zeros(0, np.uint64)
+    return mix((sums[size:] - sums[: n - size + 1]) * _powers(pow(_BASE, -1, 1 << 64), n)[: n - size + 1])

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtrawl.llm import byte_pairs, decontaminate, language_id, sharding, token_files, toxicity, word_tokenizer
+from logtrawl.llm import byte_pairs, class_ngrams, decontaminate, jaccard_join, language_id, neighbours, repeated_text, sharding, token_files, toxicity, word_tokenizer
 from logtrawl.sources.tables import read_table
 
 SHARDS = 40
@@ -71,3 +71,26 @@ def token_id_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     docs = documents(spark, tables_dir)
     files = token_files.write_token_files(docs, encoder, END_ID, token_files.token_folder(docs))
     return token_files.read_token_files(files)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of every document by a class bigram model learned on six of seven folds."""
+    scores = class_ngrams.score_documents(documents(spark, tables_dir), ~held_out(7))
+    return scores.withColumn("held_out", held_out(7))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates."""
+    return jaccard_join.near_duplicate_groups(documents(spark, tables_dir))
+
+
+def repeated_text_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents have."""
+    cut = repeated_text.remove_repeats(documents(spark, tables_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))

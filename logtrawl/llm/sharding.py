@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from logtrawl.llm.storage import stored
+
 ROW_BYTES = 16  # added to each document's text for its other columns
 
 
@@ -93,11 +95,12 @@ def shard_documents(docs: DataFrame, shards: int, runs: int = 1 << 16, slot_rows
     shard_of = dict(zip(order, cut_groups([sizes[r][0] for r in order], shards)))
     # The cuts as the last run of each shard: a row's shard is the number of cuts before its run.
     last = [max((r for r in order if shard_of[r] <= s), default=-1) for s in range(shards - 1)]
-    shard = F.size(F.filter(F.array(*map(F.lit, last)), lambda cut: cut < F.col("run"))) if last else F.lit(0)
-    parts = max(1, sum(n for _, n in sizes.values()) // slot_rows)
-    dealt = rows.withColumn("shard", shard.cast("int")).withColumn("part", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(parts)))
+    shard = sum(((F.col("run") > cut).cast("int") for cut in last), F.lit(0))
+    parts = max(1, sum(n for _, n in sizes.values()) // (slot_rows * shards))
+    dealt = rows.withColumn("shard", shard).withColumn("part", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(parts)))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = dealt.groupBy("shard", "part").count().select("shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    counts = stored(dealt.groupBy("shard", "part").count(), "shard-counts")
+    offsets = counts.select("shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
     place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32", "size"))
     return (
         dealt.withColumn("place", place)
