@@ -298,8 +298,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
     holders = documents.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     tokens = stored(_shared_tokens(_postings(rows, counts.ravel(), buckets, size, percent)), "shared-shingles")
 
-    leading = _leading_pairs(tokens, percent).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    first = leading.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
+    leading = _leading_pairs(tokens, percent).groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.first("least").alias("least"))
+    first = leading.where("shared >= least").groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
     links = _similar(stored(first.select("a", "b"), "leading-pairs"), rows, holders, size, percent)
     groups = connected_components(links)
 
