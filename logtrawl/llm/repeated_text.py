@@ -25,6 +25,7 @@ from logtrawl.llm.storage import filter_bit, filter_bits, has_bit, stored
 GRAM = 24
 ANCHOR_BYTES = 5  # kept of an anchor's hash where anchors are only compared, beside its bucket
 CHUNK_BYTES = 32 << 20
+PASSAGE_PARTS = 4  # groups of passages in each bucket, which bound the memory of a suffix array
 
 
 def anchors(part: TextSlice, length: int) -> tuple[np.ndarray, ...]:
@@ -116,12 +117,17 @@ def _shared_anchors(rows: DataFrame, buckets: int, length: int) -> DataFrame:
 
 
 def _passages(rows: DataFrame, shared: DataFrame, buckets: int, length: int) -> DataFrame:
-    """The text around each shared anchor: ``bucket``, and columns of bytes for many passages."""
+    """The text around each shared anchor: ``bucket``, and columns of bytes for many passages.
+
+    ``shared`` also names whole copies of earlier texts, which need no match.
+    """
 
     def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
         out = []
-        if found.num_rows and texts.num_rows:
-            wanted = np.unique(np.concatenate([_long(x) for x in found["anchors"].to_pylist()]))
+        if found.num_rows - found["anchors"].null_count and texts.num_rows:
+            wanted = np.unique(np.concatenate([_long(x or b"") for x in found["anchors"].to_pylist()]))
+            copies = set(zip(found["doc_id"].to_pylist(), found["digest"].to_pylist()))
+            texts = texts.filter(pa.array([k not in copies for k in zip(texts["doc_id"].to_pylist(), texts["digest"].to_pylist())], pa.bool_()))
             keys = np.column_stack([texts["doc_id"].to_numpy(), texts["digest"].to_numpy()])
             done = 0
             for part in text_slices(texts.select(["doc_id", "text"]).to_batches()):
@@ -134,7 +140,8 @@ def _passages(rows: DataFrame, shared: DataFrame, buckets: int, length: int) ->
                     sizes = end[own] - first[own]
                     inner = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                     places = np.column_stack([keys[done + row[own]], first[own] - part.bounds[row[own]], sizes])
-                    out.append((bucket, part.data[np.repeat(first[own], sizes) + inner].tobytes(), places.tobytes()))
+                    data = part.data[np.repeat(first[own], sizes) + inner].tobytes()
+                    out.append((bucket, pa.compress(data, "zstd", asbytes=True), places.tobytes()))
                 done += len(part)
         columns = zip(*out) if out else ([], [], [])
         return pa.table([pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(columns)], names=["bucket", "data", "places"])
@@ -169,12 +176,13 @@ def _repeats(passages: DataFrame, length: int) -> DataFrame:
     """``doc_id, digest, first, last``: runs of bytes to remove (they may overlap)."""
 
     def match(table: pa.Table) -> pa.Table:
-        data = np.concatenate([np.frombuffer(x, np.uint8) for x in table["data"].to_pylist()])
-        places = np.concatenate([np.frombuffer(x, np.int64).reshape(-1, 4) for x in table["places"].to_pylist()])
+        listed = [np.frombuffer(x, np.int64).reshape(-1, 4) for x in table["places"].to_pylist()]
+        packed = zip(table["data"].to_pylist(), listed)
+        raw = b"".join([pa.decompress(x, int(p[:, 3].sum()), "zstd", asbytes=True) for x, p in packed])
+        places = np.concatenate(listed)
         sizes = places[:, 3]
         # Passages that are equal (copies share most of theirs) are matched once, for their earliest document.
         starts = np.cumsum(sizes) - sizes
-        raw = data.tobytes()
         names = [raw[a : a + n] for a, n in zip(starts.tolist(), sizes.tolist())]
         order = np.argsort(places[:, 0], kind="stable")
         first_of: dict[bytes, int] = {}
@@ -233,7 +241,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: tuple[str, ...] = (
     copies = stored(copies.select("doc_id", "digest", F.lit(0).cast("long").alias("first"), F.col("n_bytes").alias("last")), "text-copies")
     rows = keyed.select("doc_id", "text", "digest", chunk)
     shared = _shared_anchors(rows, buckets, length)
-    repeats = _repeats(_passages(rows, shared, buckets, length), length)
+    known = shared.unionByName(copies.select("doc_id", "digest", chunk), allowMissingColumns=True)
+    repeats = _repeats(_passages(rows, known, PASSAGE_PARTS * buckets, length), length)
     cuts = stored(repeats.unionByName(copies), "repeated-text")
     bits = spark.sparkContext.broadcast(filter_bits(cuts, "doc_id"))
 
