@@ -9,9 +9,10 @@ which pays where shingles are common. How common a shingle is comes from a
 table of hashed counts of fixed size.
 
 Only links that can join groups are looked for. Documents with the same set
-are one node. Nodes are first compared with the node that stands for most of
-their shared shingles, which gathers large groups of copies with one link for
-each copy. Then all pairs across the groups found are counted and compared.
+are one node. Nodes are first compared with a few that share their least
+shingle hashes and look alike by a small sketch, which gathers large groups of
+copies with a few links for each copy. Then all pairs across the groups found
+are counted by their prefixes and compared, which finds every other link.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from logtrawl.llm.arrow_text import TextSlice, mix, split_rows, text_slices, word_hashes
 from logtrawl.llm.components import connected_components
 from logtrawl.llm.storage import filter_bit, filter_bits, has_bit, stored
 
 COUNT_BITS, COUNT_PARTS = 20, 16
+SKETCH, KEYS = 12, 3  # least hashes kept of each set, and how many of them bring sets together
+LEADERS, TRIED = 16, 6  # nodes that lead at a key, and how many of them a node is compared with
 LEVELS = (1, 2, 4, 8, 16)
 
 
@@ -71,8 +75,8 @@ def _summed(lines: DataFrame, key: str, value: str, kind) -> DataFrame:
 
 
 def _signatures(rows: DataFrame, size: int) -> DataFrame:
-    """``doc_id, node, n`` of each document and, in rows of their own, parts of the shingle counts."""
-    schema = "doc_id long, node long, n long, part int, counts binary"
+    """``doc_id, node, n, sketch`` of each document and, in rows of their own, parts of the shingle counts."""
+    schema = "doc_id long, node long, n long, sketch array<long>, part int, counts binary"
     names = [c.split()[0] for c in schema.split(", ")]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +86,8 @@ def _signatures(rows: DataFrame, size: int) -> DataFrame:
             counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts)).astype(np.uint32)
             none = pa.nulls(len(part), pa.int32()), pa.nulls(len(part), pa.binary())
             nodes = pa.array([set_node(s) if len(s) else None for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([part.keys, nodes, pa.array([len(s) for s in sets], pa.int64()), *none], names=names)
-        none = [pa.nulls(COUNT_PARTS, pa.int64())] * 3
+            yield pa.RecordBatch.from_arrays([part.keys, nodes, pa.array([len(s) for s in sets], pa.int64()), pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())), *none], names=names)
+        none = [*[pa.nulls(COUNT_PARTS, pa.int64())] * 3, pa.nulls(COUNT_PARTS, pa.list_(pa.int64()))]
         lines = pa.array([x.tobytes() for x in counts.reshape(COUNT_PARTS, -1)], pa.binary())
         yield pa.RecordBatch.from_arrays([*none, pa.array(range(COUNT_PARTS), pa.int32()), lines], names=names)
 
@@ -203,18 +207,22 @@ def _entries(table: pa.Table) -> tuple[np.ndarray, ...]:
     return number[order], starts, np.append(starts[1:], len(token)), nodes, column["n"][first], column["prefix"][first], first
 
 
-def _leading_pairs(tokens: DataFrame, percent: int) -> DataFrame:
-    """Pair each node of a shingle with the smallest one that has it."""
+def _leading_pairs(documents: DataFrame) -> DataFrame:
+    """Pair each node with the leaders at its keys that have the most of its sketch.
 
-    def lead(table: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return pa.table({c: np.zeros(0, np.int64) for c in ("a", "b", "shared", "least")})
-        number, starts, ends, nodes, n, prefix, _ = _entries(table)
-        a, inside = np.repeat(number[starts], ends - starts), np.ones(len(number), bool)
-        inside[starts] = False
-        return _pair_table(a[inside], number[inside], n, prefix, nodes, percent)
-
-    return tokens.groupBy("bucket").applyInArrow(lead, _PAIRS)
+    These pairs only gather groups early; which of them are missed changes no result.
+    """
+    nodes = documents.where(f"n > {KEYS - 1}").groupBy("node").agg(F.first("sketch").alias("sketch"))
+    keyed = nodes.select("node", "sketch", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
+    each = F.struct("node", "sketch")
+    leaders = keyed.groupBy("key", F.pmod(F.hash("node"), F.lit(LEADERS)).alias("turn")).agg(F.min(each).alias("leader"))
+    leaders = leaders.groupBy("key").agg(F.collect_list("leader").alias("leaders"))
+    pairs = keyed.join(leaders, "key").select("node", "sketch", F.explode("leaders").alias("other")).where("node <> other.node")
+    alike = F.size(F.array_intersect("sketch", "other.sketch"))
+    near = pairs.select("node", F.col("other.node").alias("other"), (alike / F.size("sketch")).alias("alike")).where("alike >= 0.5").distinct()
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("alike"), "other"))
+    best = near.withColumn("place", place).where(F.col("place") <= TRIED)
+    return best.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
 def _crossing_pairs(tokens: DataFrame, percent: int) -> DataFrame:
@@ -298,9 +306,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
     holders = documents.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     tokens = stored(_shared_tokens(_postings(rows, counts.ravel(), buckets, size, percent)), "shared-shingles")
 
-    leading = _leading_pairs(tokens, percent).groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.first("least").alias("least"))
-    first = leading.where("shared >= least").groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
-    links = _similar(stored(first.select("a", "b"), "leading-pairs"), rows, holders, size, percent)
+    links = _similar(stored(_leading_pairs(signed.where("node is not null")), "leading-pairs"), rows, holders, size, percent)
     groups = connected_components(links)
 
     labelled = tokens.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
