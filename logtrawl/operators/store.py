@@ -48,30 +48,6 @@ def width_violations(parsed: DataFrame, keys=("file_id", "line_num"), widths=P.F
     )
 
 
-def enforce_widths(df: DataFrame, widths=P.FIELD_WIDTHS) -> DataFrame:
-    """Fail the running job on the first value longer than its column width.
-
-    The check runs inside the write itself (no extra pass); a failed job
-    commits nothing, so the store is left as it was.
-    """
-    cols: list[Column] = []
-    limits = dict(widths)
-    for c in df.columns:
-        if c in limits:
-            w = limits[c]
-            cols.append(
-                F.when(
-                    F.char_length(F.col(c)) > w,
-                    F.raise_error(F.concat(F.lit(f"{c} longer than {w} characters: log_id "), F.col("log_id").cast("string"))),
-                )
-                .otherwise(F.col(c))
-                .alias(c)
-            )
-        else:
-            cols.append(F.col(c))
-    return df.select(*cols)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -115,8 +91,7 @@ def append_logs(
 
     The new rows are first written, with their ids, to ``stage_path`` (a
     folder in the shared area): ids are then fixed once, whatever Spark later
-    recomputes, and a value longer than its width fails this first write, so
-    nothing reaches the store. The store append then copies the staged rows.
+    recomputes. Fields of any length are stored. The store append then copies the staged rows.
     Returns the staged rows (store columns plus ``keep``).
     """
     create_store(spark, store_path)
@@ -124,7 +99,7 @@ def append_logs(
     floor = int(high) if high is not None else 0
     load_time = ingested_at if ingested_at is not None else F.localtimestamp()
     new = next_ids(parsed, floor).withColumn("ingested_at", load_time).select(*STORE_COLUMNS, *keep)
-    enforce_widths(new).write.mode("overwrite").parquet(stage_path)
+    new.write.mode("overwrite").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
     rows = for_partitioned_write(staged.select(*STORE_COLUMNS), *PARTITION_COLUMNS)
     rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)

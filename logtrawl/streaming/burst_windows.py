@@ -2,9 +2,8 @@
 
 Lines are de-duplicated by position, then counted per app and tumbling window
 of their emit time. Late lines (emitted long before they arrive) are folded
-into their old window: the event-time watermark trails the newest emit time by
-``late_limit``, which bounds both the de-duplication and the window state and
-is set well above the feed's lateness. Each micro-batch emits only the windows it
+into their old window, however old it is: there is no watermark, and the state
+keeps every position and window. Each micro-batch emits only the windows it
 changed (update mode); they replace their previous values in a small counts
 table, written as a new version folder per batch so a retried batch rewrites
 the same version. The burst report is then a batch query over that table.
@@ -19,26 +18,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtrawl.functions import exprs as X
 from logtrawl.operators.store import path_exists
-from logtrawl.plans.feed_jobs import ERROR_LEVELS, FEED_SCHEMA, POSITION, unlabelled
+from logtrawl.plans.feed_jobs import ERROR_LEVELS, FEED_SCHEMA, unlabelled
 from logtrawl.streaming.common import event_time, read_stream
+from logtrawl.streaming.feed_ingest import distinct_lines
 
-LATE_LIMIT = "7 days"
 COUNTS_SCHEMA = "app_name string, window_start timestamp_ntz, window_end timestamp_ntz, line_count long, error_lines long"
 KEYS = ("app_name", "window_start")
 
 
-def window_counts(feed: DataFrame, window: str, late_limit: str) -> DataFrame:
-    """Lines and error lines per app and emit-time window of stored lines.
-
-    One watermark on emit time serves both stateful steps: redelivered copies
-    (which carry the original's emit time) are dropped within it, and windows
-    stay open for lines up to ``late_limit`` late.
-    """
-    lines = (
-        feed.withColumn("_emitted", event_time("emitted_at"))
-        .withWatermark("_emitted", late_limit)
-        .dropDuplicatesWithinWatermark(list(POSITION))
-    )
+def window_counts(feed: DataFrame, window: str) -> DataFrame:
+    """Lines and error lines per app and emit-time window of stored lines."""
+    lines = distinct_lines(feed).withColumn("_emitted", event_time("emitted_at"))
     kept = lines.filter(~unlabelled() & ~X.is_blank("raw_line")).select(
         "app_name",
         "_emitted",
@@ -96,13 +86,12 @@ def start_window_counts(
     counts_path: str,
     checkpoint: str,
     window: str = "15 minutes",
-    late_limit: str = LATE_LIMIT,
     trigger_every: str | None = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the window-count stream; ``trigger_every=None`` catches up once and stops."""
     feed = read_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    counts = window_counts(feed, window, late_limit)
+    counts = window_counts(feed, window)
     writer = counts.writeStream.outputMode("update").foreachBatch(_upsert(counts_path))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=trigger_every) if trigger_every else writer.trigger(availableNow=True)

@@ -1,11 +1,9 @@
 """Streaming ingest of the shipped line feed into the log store.
 
-* Redeliveries are exact copies stored again within seconds, carrying the
-  original's ``received_at``. ``dropDuplicatesWithinWatermark`` on the line
-  position with a watermark on ``received_at`` removes them while keeping the
-  de-duplication state bounded to the redelivery window, instead of every
-  position ever seen. Lines that were *emitted* long ago (late arrivals) are not
-  affected: the watermark follows arrival time.
+* Redeliveries are removed by line position. The state holds every position
+  seen, with no time limit: a watermark would also drop lines that are read
+  long after newer ones, as happens when a backlog of files is caught up. Use
+  the RocksDB state store, which keeps this state on disk.
 * Each micro-batch is written with ``foreachBatch``: unlabelled rows to the
   quarantine table, parsed rows to the store, both keyed by the batch id so a
   retried batch replaces its own output. Ids come from a small ledger of the
@@ -21,28 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtrawl.functions import exprs as X
-from logtrawl.operators.store import STORE_COLUMNS, enforce_widths, next_ids, path_exists
+from logtrawl.operators.store import STORE_COLUMNS, next_ids, path_exists
 from logtrawl.plans.feed_jobs import FEED_SCHEMA, POSITION, parse_feed_rows, unlabelled
 from logtrawl.streaming.common import (
-    event_time,
     id_floor,
     read_stream,
     record_ids,
     write_batch,
 )
 
-REDELIVERY_WINDOW = "1 hour"
 FEED_STORE_COLUMNS = ("file_path", "line_offset", *STORE_COLUMNS)
 
 
-def distinct_lines(feed: DataFrame, redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
+def distinct_lines(feed: DataFrame) -> DataFrame:
     """The feed stream with redelivered copies removed (one row per position)."""
-    return (
-        feed.withColumn("_arrival", event_time("received_at"))
-        .withWatermark("_arrival", redelivery_window)
-        .dropDuplicatesWithinWatermark(list(POSITION))
-        .drop("_arrival")
-    )
+    return feed.dropDuplicates(list(POSITION))
 
 
 def _batch_writer(store_path: str, quarantine_path: str, ledger_path: str):
@@ -51,13 +42,13 @@ def _batch_writer(store_path: str, quarantine_path: str, ledger_path: str):
         batch = batch.persist()
         try:
             if batch.isEmpty():
-                # A batch that only advances the watermark writes nothing.
+                # A batch of redeliveries only writes nothing.
                 return
             write_batch(batch.filter(unlabelled()), quarantine_path, batch_id)
             parsed = parse_feed_rows(batch.filter(~X.is_blank("raw_line")))
             floor = id_floor(spark, ledger_path, batch_id)
             rows = next_ids(parsed, floor).withColumn("ingested_at", F.localtimestamp())
-            rows = enforce_widths(rows.select(*FEED_STORE_COLUMNS)).persist()
+            rows = rows.select(*FEED_STORE_COLUMNS).persist()
             try:
                 high = rows.agg(F.max("log_id")).first()[0]
                 write_batch(rows, store_path, batch_id, partition_by=("app_name", "source_file"))
@@ -78,14 +69,13 @@ def start_feed_ingest(
     checkpoint: str,
     trigger_every: str | None = "1 minute",
     max_files_per_trigger: int | None = None,
-    redelivery_window: str = REDELIVERY_WINDOW,
 ) -> StreamingQuery:
     """Start the ingest stream; ``trigger_every=None`` catches up once and stops.
 
     The id ledger lives next to the checkpoint (``<checkpoint>/ids``).
     """
     feed = read_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    lines = distinct_lines(feed, redelivery_window)
+    lines = distinct_lines(feed)
     writer = lines.writeStream.foreachBatch(_batch_writer(store_path, quarantine_path, f"{checkpoint}/ids"))
     writer = writer.option("checkpointLocation", f"{checkpoint}/stream")
     writer = writer.trigger(processingTime=trigger_every) if trigger_every else writer.trigger(availableNow=True)

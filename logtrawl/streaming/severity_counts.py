@@ -19,7 +19,7 @@ from logtrawl.functions import exprs as X
 from logtrawl.operators.store import path_exists
 from logtrawl.plans.feed_jobs import FEED_SCHEMA, unlabelled
 from logtrawl.streaming.common import BATCH_COLUMN, read_stream, write_batch
-from logtrawl.streaming.feed_ingest import REDELIVERY_WINDOW, distinct_lines
+from logtrawl.streaming.feed_ingest import distinct_lines
 
 COUNTS_SCHEMA = "app_name string, severity string, severity_rank int, line_count long"
 
@@ -40,11 +40,10 @@ def start_severity_counts(
     checkpoint: str,
     trigger_every: str | None = "1 minute",
     max_files_per_trigger: int | None = None,
-    redelivery_window: str = REDELIVERY_WINDOW,
 ) -> StreamingQuery:
     """Start the counting stream; ``trigger_every=None`` catches up once and stops."""
     feed = read_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    counts = severity_counts(distinct_lines(feed, redelivery_window))
+    counts = severity_counts(distinct_lines(feed))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, counts_path, batch_id)

@@ -69,21 +69,21 @@ def test_long_token_is_fast(spark):
     assert time.time() - t < 20
 
 
-def test_broker_style_lines(spark):
-    # Made-up lines in three shapes of a message-broker log: a task tag and a
-    # (class:line) suffix, a context tag with spaces and '=', and no tag.
+def test_bracketed_tags(spark):
+    # Lines made up for this test: a tag with a bar and a (class:line) suffix,
+    # a tag with spaces and '=', and no tag.
     lines = [
-        ("[2019-02-22 21:22:47,309] INFO [sink-conn|task-0] Committing offsets (org.demo.connect.WorkerTask:412)",
-         "2019-02-22 21:22:47,309", "org.demo.connect.WorkerTask"),
-        ("[2019-02-22 21:23:01,002] INFO [Consumer clientId=c-1, groupId=g] Resetting offset (org.demo.clients.Fetcher)",
-         "2019-02-22 21:23:01,002", "kafka"),
-        ("[2019-02-22 21:27:26,712] INFO Started server in 3 ms (org.demo.Server)",
-         "2019-02-22 21:27:26,712", "kafka"),
+        ("[2026-02-11 04:05:06,700] INFO [parcel|lane-3] Label printed (shop.parcels.LabelJob:88)",
+         "2026-02-11 04:05:06,700", "shop.parcels.LabelJob"),
+        ("[2026-02-11 04:06:10,015] INFO [Scale unit=kg, dock=4] Weight noted (shop.parcels.Scale)",
+         "2026-02-11 04:06:10,015", "depot"),
+        ("[2026-02-11 05:00:00,001] INFO Night shift over (shop.Clock)",
+         "2026-02-11 05:00:00,001", "depot"),
     ]
-    df = spark.createDataFrame([(i, "kafka", l[0]) for i, l in enumerate(lines)], "i int, app_name string, raw_line string")
+    df = spark.createDataFrame([(i, "depot", l[0]) for i, l in enumerate(lines)], "i int, app_name string, raw_line string")
     sev, _ = X.severity("message")
     out = {r["i"]: r for r in parse_lines(df, keys=["i"]).withColumn("sev", sev).collect()}
     for i, (line, ts, comp) in enumerate(lines):
         r = out[i]
         assert (r["timestamp"], r["log_level"], r["component"], r["message"]) == (ts, "INFO", comp, line)
-        assert r["source_file"] == "kafka_upload" and r["sev"] == "Low"
+        assert r["source_file"] == "depot_upload" and r["sev"] == "Low"

@@ -144,3 +144,27 @@ def test_burst_windows_across_batches_and_restarts(spark, sf01):
         "SELECT file_path, line_offset, app_name,", "SELECT file_path, line_offset, app_name, emitted_at,"
     ) + """)) GROUP BY ALL"""
     compare(counts, duck(sf01), sql)
+
+
+def test_streams_keep_lines_that_arrive_out_of_order(spark, odd):
+    # Four files read one at a time, the newest lines first.
+    tmp = tempfile.mkdtemp(prefix="feed-order-")
+    source = os.path.join(tmp, "source")
+    os.makedirs(source)
+    args = (spark, source, f"{tmp}/store", f"{tmp}/quarantine", f"{tmp}/ck")
+    for f in reversed(_staged(tmp, table_path(odd, "line_feed"), 4)):
+        os.link(f, os.path.join(source, os.path.basename(f)))
+        start_feed_ingest(*args, trigger_every=None).awaitTermination()
+        start_severity_counts(spark, source, f"{tmp}/counts", f"{tmp}/ck-counts", trigger_every=None).awaitTermination()
+    want = ingest_feed_batch(read_table(spark, odd, "line_feed"), f"{tmp}/b-store", f"{tmp}/b-q").count()
+    assert read_feed_store(spark, f"{tmp}/store").count() == want
+    assert read_counts(spark, f"{tmp}/counts").agg(F.sum("line_count")).first()[0] == want
+
+
+def test_stream_stores_long_fields(spark, odd):
+    tmp = tempfile.mkdtemp(prefix="feed-long-")
+    line = f"[2026-02-01 00:00:00,000] INFO started ({'a' * 300}.Job:1)"  # made up for this test
+    feed = read_table(spark, odd, "line_feed").limit(1).withColumn("raw_line", F.lit(line)).withColumn("app_name", F.lit("depot"))
+    feed.write.parquet(f"{tmp}/source")
+    start_feed_ingest(spark, f"{tmp}/source", f"{tmp}/store", f"{tmp}/q", f"{tmp}/ck", trigger_every=None).awaitTermination()
+    assert len(read_feed_store(spark, f"{tmp}/store").first()["component"]) > 256
