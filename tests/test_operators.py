@@ -234,17 +234,17 @@ def test_routed_search_matches_kernel_on_one_block(spark):
     assert got == sorted(want)
 
 
-def test_append_fails_whole_on_overlong_field(spark):
+def test_append_stores_fields_of_any_length(spark):
     tmp = tempfile.mkdtemp(prefix="append-")
     ok = spark.createDataFrame([("a", "t", "INFO", "c", "m", "a_upload")], "app_name string, timestamp string, log_level string, component string, message string, source_file string")
     ST.append_logs(spark, f"{tmp}/store", ok, f"{tmp}/s1")
-    bad = ok.unionByName(ok.withColumn("log_level", F.lit("X" * 11)))
-    with pytest.raises(Exception):
-        ST.append_logs(spark, f"{tmp}/store", bad, f"{tmp}/s2")
+    long = ok.unionByName(ok.withColumn("component", F.lit("X" * 300)))
+    ST.append_logs(spark, f"{tmp}/store", long, f"{tmp}/s2")
     store = ST.read_store(spark, f"{tmp}/store")
-    assert store.count() == 1
+    assert sorted(len(r["component"]) for r in store.collect()) == [1, 1, 300]
+    high = store.agg(F.max("log_id")).first()[0]
     again = ST.append_logs(spark, f"{tmp}/store", ok, f"{tmp}/s3")
-    assert again.first()["log_id"] > store.first()["log_id"]
+    assert again.first()["log_id"] > high
 
 
 def test_read_log_files_hidden_names_and_bad_bytes(spark):
