@@ -12,7 +12,8 @@ Only links that can join groups are looked for. Documents with the same set
 are one node. Nodes are first compared with a few that share their least
 shingle hashes and look alike by a small sketch, which gathers large groups of
 copies with a few links for each copy. Then all pairs across the groups found
-are counted by their prefixes and compared, which finds every other link.
+are counted by their prefixes and compared, which finds every other link. Pairs
+whose sizes or parity bits prove them too different are not counted.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ COUNT_BITS, COUNT_PARTS = 20, 16
 SKETCH, KEYS = 12, 3  # least hashes kept of each set, and how many of them bring sets together
 LEADERS, TRIED = 16, 6  # nodes that lead at a key, and how many of them a node is compared with
 LEVELS = (1, 2, 4, 8, 16)
+PARITY_BITS = 256  # a power of two
 
 
 def shingle_sets(part: TextSlice, size: int) -> Iterator[np.ndarray]:
@@ -59,11 +61,25 @@ def set_node(shingles: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(shingles ^ np.uint64(0xA5A5A5A5)), keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """One bit for each of ``PARITY_BITS`` hash values: whether an odd number of shingles has it.
+
+    Shingles that two sets share cancel out, so the sets differ in at least as
+    many shingles as their bits differ in.
+    """
+    return np.packbits(np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1).tobytes()
+
+
 def needed_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     """The least overlap of a set of ``n`` with any similar set: ``percent`` of n, rounded up."""
     return -(-n * percent // 100)
 
 
+def least_shared(both: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles two similar sets share at least, given the sum of their sizes."""
+    return -(-both * percent // (100 + percent))
+
+
 def _summed(lines: DataFrame, key: str, value: str, kind) -> DataFrame:
     """Add up arrays (as bytes) by key."""
 
@@ -75,8 +91,8 @@ def _summed(lines: DataFrame, key: str, value: str, kind) -> DataFrame:
 
 
 def _signatures(rows: DataFrame, size: int) -> DataFrame:
-    """``doc_id, node, n, sketch`` of each document and, in rows of their own, parts of the shingle counts."""
-    schema = "doc_id long, node long, n long, sketch array<long>, part int, counts binary"
+    """``doc_id, node, n, sketch, parity`` of each document and, in rows of their own, parts of the shingle counts."""
+    schema = "doc_id long, node long, n long, sketch array<long>, parity binary, part int, counts binary"
     names = [c.split()[0] for c in schema.split(", ")]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,8 +102,10 @@ def _signatures(rows: DataFrame, size: int) -> DataFrame:
             counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts)).astype(np.uint32)
             none = pa.nulls(len(part), pa.int32()), pa.nulls(len(part), pa.binary())
             nodes = pa.array([set_node(s) if len(s) else None for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([part.keys, nodes, pa.array([len(s) for s in sets], pa.int64()), pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())), *none], names=names)
-        none = [*[pa.nulls(COUNT_PARTS, pa.int64())] * 3, pa.nulls(COUNT_PARTS, pa.list_(pa.int64()))]
+            sizes, sketches = pa.array([len(s) for s in sets], pa.int64()), pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))
+            parity = pa.array([parity_bits(s) for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.keys, nodes, sizes, sketches, parity, *none], names=names)
+        none = [*[pa.nulls(COUNT_PARTS, pa.int64())] * 3, pa.nulls(COUNT_PARTS, pa.list_(pa.int64())), pa.nulls(COUNT_PARTS, pa.binary())]
         lines = pa.array([x.tobytes() for x in counts.reshape(COUNT_PARTS, -1)], pa.binary())
         yield pa.RecordBatch.from_arrays([*none, pa.array(range(COUNT_PARTS), pa.int32()), lines], names=names)
 
@@ -192,14 +210,13 @@ def _pair_table(a: np.ndarray, b: np.ndarray, n: np.ndarray, prefix: np.ndarray,
     """
     pairs, shared = np.unique(a.astype(np.int64) << 32 | b, return_counts=True)
     a, b = pairs >> 32, pairs & 0xFFFFFFFF
-    overlap = -(-(n[a] + n[b]) * percent // (100 + percent))
-    least = overlap - np.maximum(n[a] - prefix[a], n[b] - prefix[b])
+    least = least_shared(n[a] + n[b], percent) -np.maximum(n[a] - prefix[a], n[b] - prefix[b])
     return pa.table({"a": nodes[a], "b": nodes[b], "shared": shared, "least": np.maximum(least, 1)})
 
 
 def _entries(table: pa.Table) -> tuple[np.ndarray, ...]:
     """Runs of equal tokens, and the distinct nodes that the entries name by number."""
-    column = {c: table[c].to_numpy() for c in table.column_names if c != "component"}
+    column = {c: table[c].to_numpy() for c in ("node", "token", "n", "prefix")}
     order = np.lexsort((column["node"], column["token"]))
     token = column["token"][order]
     nodes, first, number = np.unique(column["node"], return_index=True, return_inverse=True)
@@ -226,11 +243,12 @@ def _leading_pairs(documents: DataFrame) -> DataFrame:
 
 
 def _crossing_pairs(tokens: DataFrame, percent: int) -> DataFrame:
-    """All pairs of nodes that share a shingle and belong to different groups."""
+    """All pairs of nodes that share a shingle, belong to different groups and may be similar by size and parity bits."""
 
     def cross(table: pa.Table) -> pa.Table:
         number, starts, ends, nodes, n, prefix, first = _entries(table)
-        group, out = table["component"].to_numpy()[first], []
+        group = table["component"].to_numpy()[first]
+        parity = np.frombuffer(b"".join(table["parity"].take(pa.array(first)).to_pylist()), np.uint64).reshape(len(first), -1)
         own = group[number]
         differ = np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
         firsts, seconds = [], []
@@ -241,6 +259,9 @@ def _crossing_pairs(tokens: DataFrame, percent: int) -> DataFrame:
             reach = np.searchsorted(sizes, sizes * 100 // percent, "right")
             for i in range(len(run) - 1):
                 others = run[i + 1 : reach[i]][groups[i + 1 : reach[i]] != groups[i]]
+                both = n[run[i]] + n[others]
+                differ_in = np.bitwise_count(parity[run[i]] ^ parity[others]).sum(1, dtype=np.int64)
+                others = others[differ_in <= both - 2 * least_shared(both, percent)]
                 firsts.append(np.minimum(run[i], others))
                 seconds.append(np.maximum(run[i], others))
         if not firsts:
@@ -309,7 +330,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
     links = _similar(stored(_leading_pairs(signed.where("node is not null")), "leading-pairs"), rows, holders, size, percent)
     groups = connected_components(links)
 
-    labelled = tokens.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    nodes = signed.where("node is not null").groupBy("node").agg(F.first("parity").alias("parity"))
+    nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = tokens.join(nodes, "node")
     crossing = _crossing_pairs(labelled, percent).groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.first("least").alias("least"))
     more = _similar(stored(crossing.where("shared >= least").select("a", "b"), "crossing-pairs"), rows, holders, size, percent)
     groups = connected_components(links.unionByName(more))
