@@ -57,6 +57,11 @@ def refresh_running(spark: SparkSession, index_path: str) -> bool:
     return path_exists(spark, f"{index_path}/{REFRESH_MARKER}")
 
 
+def waiting_path(index_path: str) -> str:
+    """Where the refresh keeps rows whose vector has not come yet, partitioned like the index."""
+    return f"{index_path.rstrip('/')}-waiting"
+
+
 def set_refresh_marker(spark: SparkSession, index_path: str, on: bool) -> None:
     """Create or remove the marker that tells deletes a refresh is writing."""
     jvm = spark.sparkContext._jvm
@@ -90,6 +95,8 @@ def delete_sources_everywhere(
     pairs = [(r["app_name"], r["source_file"]) for r in matched]
     removed_store = delete_partitions(spark, store_path, pairs)
     removed_index = delete_partitions(spark, index_path, pairs) if index_path else 0
+    if index_path and path_exists(spark, waiting_path(index_path)):
+        delete_partitions(spark, waiting_path(index_path), pairs)
     return {
         "sources_removed": len(pairs),
         "rows_removed": int(sum(r["rows"] for r in matched)),

@@ -38,7 +38,7 @@ def refresh_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = start_index_refresh(
         spark,
         table_path(tables_dir, "parsed_logs"),
-        read_table(spark, tables_dir, "message_vectors"),
+        table_path(tables_dir, "message_vectors"),
         f"{base}/index",
         f"{base}/checkpoint",
         trigger_every=None,

@@ -1,13 +1,17 @@
 """Keeping the search index in step with the store by a stream.
 
-The stream watches the store's files and joins each micro-batch of new rows
-with the message vectors. Every batch is written under its batch id (dynamic
-partition overwrite), so a retried batch replaces its own rows and no
-``log_id`` is added twice; the checkpoint remembers which store files were
-consumed, so a restart resumes where it stopped. While a batch writes, a marker
-file in the index folder makes source deletes wait. Deletes are mirrored by
-dropping the same partition folders (see ``operators.index``); the stream
-itself only sees new files.
+The stream watches the files of the store and of the message vectors, so either
+one starts a micro-batch. New rows are joined with all vectors present at that
+moment. Rows still without a vector go to a waiting table beside the index, and
+are indexed by the batch in which their vector's file arrives, however late.
+
+Every batch is written under its batch id (dynamic partition overwrite), so a
+retried batch replaces its own rows and no ``log_id`` is added twice; the
+checkpoint remembers which files were consumed, so a restart resumes where it
+stopped. While a batch writes, a marker file in the index folder makes source
+deletes wait. Deletes are mirrored by dropping the same partition folders from
+the index and the waiting table (see ``operators.index``); the stream itself
+only sees new files.
 """
 
 from __future__ import annotations
@@ -16,37 +20,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logtrawl.operators.index import set_refresh_marker
+from logtrawl.operators.index import set_refresh_marker, waiting_path
 from logtrawl.operators.search import INDEX_COLUMNS, search_corpus
 from logtrawl.operators.store import STORE_SCHEMA, path_exists
+from logtrawl.sources.tables import SCHEMAS
 from logtrawl.streaming.common import BATCH_COLUMN, read_stream, write_batch
 
 REFRESH_INDEX_SCHEMA = (
     "log_id long, message string, log_level string, component string, embedding array<float>, "
     "app_name string, source_file string, load_batch long"
 )
+VECTOR_SCHEMA = SCHEMAS["message_vectors"]
+PARTITIONS = ("app_name", "source_file")
 
 
-def _writer(index_path: str, vectors: DataFrame):
+def _writer(index_path: str, vectors_source: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
+        set_refresh_marker(spark, index_path, True)
         try:
-            if batch.isEmpty():
-                return
-            set_refresh_marker(spark, index_path, True)
-            try:
-                # Store ids rise with load order, so a batch covers a narrow id
-                # range; filtering the vectors on it lets Parquet statistics
-                # skip most of the vector table instead of reading it whole for
-                # every batch.
-                lo, hi = batch.agg(F.min("log_id"), F.max("log_id")).first()
-                vec = vectors.filter(F.col("embedding").isNotNull() & F.col("log_id").between(lo, hi))
-                rows = search_corpus(batch).join(vec.select("log_id", "embedding"), "log_id", "inner")
-                write_batch(rows.select(*INDEX_COLUMNS), index_path, batch_id, partition_by=("app_name", "source_file"))
-            finally:
-                set_refresh_marker(spark, index_path, False)
+            rows = search_corpus(batch.where("embedding is null"))
+            # Store ids rise with load order, so a batch covers a narrow id range;
+            # filtering the vectors on it lets Parquet statistics skip most of the
+            # vector table. The files are listed anew for every batch.
+            lo, hi = rows.agg(F.min("log_id"), F.max("log_id")).first()
+            vectors = spark.read.schema(VECTOR_SCHEMA).parquet(vectors_source).where("embedding is not null")
+            vectors = vectors.where(F.col("log_id").between(F.lit(lo), F.lit(hi))).select("log_id", "embedding")
+            joined = rows.join(vectors, "log_id", "left").select(*INDEX_COLUMNS).persist()
+            found = joined.where("embedding is not null")
+            waiting = waiting_path(index_path)
+            if path_exists(spark, waiting):
+                earlier = spark.read.schema(REFRESH_INDEX_SCHEMA).parquet(waiting).where(F.col(BATCH_COLUMN) < batch_id)
+                arrived = batch.where("embedding is not null").select("log_id", "embedding")
+                found = found.unionByName(earlier.drop("embedding").join(arrived, "log_id").select(*INDEX_COLUMNS))
+            write_batch(found, index_path, batch_id, partition_by=PARTITIONS)
+            write_batch(joined.where("embedding is null"), waiting, batch_id, partition_by=PARTITIONS)
+            joined.unpersist()
         finally:
+            set_refresh_marker(spark, index_path, False)
             batch.unpersist()
 
     return write
@@ -55,16 +67,23 @@ def _writer(index_path: str, vectors: DataFrame):
 def start_index_refresh(
     spark: SparkSession,
     store_source: str,
-    vectors: DataFrame,
+    vectors_source: str,
     index_path: str,
     checkpoint: str,
     trigger_every: str | None = "1 minute",
     max_files_per_trigger: int | None = None,
     store_schema: str = STORE_SCHEMA,
 ) -> StreamingQuery:
-    """Start the refresh; ``trigger_every=None`` catches up once and stops."""
+    """Start the refresh; ``trigger_every=None`` catches up once and stops.
+
+    ``store_source`` and ``vectors_source`` are the paths of the log store and of
+    the vectors (``log_id, embedding``), each a Parquet folder or file.
+    """
     store = read_stream(spark, store_source, store_schema, max_files_per_trigger)
-    writer = store.writeStream.foreachBatch(_writer(index_path, vectors)).option("checkpointLocation", checkpoint)
+    store = store.select(*[c for c in INDEX_COLUMNS if c != "embedding"])
+    vectors = read_stream(spark, vectors_source, VECTOR_SCHEMA, max_files_per_trigger).where("embedding is not null")
+    changes = store.unionByName(vectors.select("log_id", "embedding"), allowMissingColumns=True)
+    writer = changes.writeStream.foreachBatch(_writer(index_path, vectors_source)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=trigger_every) if trigger_every else writer.trigger(availableNow=True)
     return writer.start()
 

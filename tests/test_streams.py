@@ -90,7 +90,7 @@ def test_index_refresh_and_delete(spark, sf01):
     ids = [r[0] for r in logs.select("log_id").orderBy("log_id").collect()]
     cut = ids[len(ids) // 3]
     logs.filter(F.col("log_id") <= cut).select(*ST.STORE_COLUMNS).write.partitionBy(*ST.PARTITION_COLUMNS).parquet(store)
-    args = (spark, store, vectors, f"{tmp}/index", f"{tmp}/ck")
+    args = (spark, store, table_path(sf01, "message_vectors"), f"{tmp}/index", f"{tmp}/ck")
     start_index_refresh(*args, trigger_every=None).awaitTermination()
     logs.filter(F.col("log_id") > cut).select(*ST.STORE_COLUMNS).write.mode("append").partitionBy(
         *ST.PARTITION_COLUMNS
@@ -120,6 +120,25 @@ def test_index_refresh_and_delete(spark, sf01):
     assert again.join(pairs, ["app_name", "source_file"]).count() == 0
 
 
+def test_index_refresh_adds_rows_whose_vector_comes_later(spark, sf01):
+    tmp = tempfile.mkdtemp(prefix="idx-late-")
+    logs = read_table(spark, sf01, "parsed_logs").where("message is not null")
+    vectors = read_table(spark, sf01, "message_vectors")
+    late = F.col("log_id") % 3 == 0
+    logs.select(*ST.STORE_COLUMNS).write.partitionBy(*ST.PARTITION_COLUMNS).parquet(f"{tmp}/store")
+    vectors.where(~late).write.parquet(f"{tmp}/vectors")
+    args = (spark, f"{tmp}/store", f"{tmp}/vectors", f"{tmp}/index", f"{tmp}/ck")
+    start_index_refresh(*args, trigger_every=None).awaitTermination()
+    assert read_refreshed_index(spark, f"{tmp}/index").where(late).isEmpty()
+    # Later vectors alone, without any new row, start the next batches.
+    vectors.where(late).repartition(2).write.mode("append").parquet(f"{tmp}/vectors")
+    start_index_refresh(*args, trigger_every=None, max_files_per_trigger=1).awaitTermination()
+    refreshed = index_without_batch(read_refreshed_index(spark, f"{tmp}/index"))
+    IX.rebuild_index(logs, vectors, f"{tmp}/full")
+    full = IX.read_index(spark, f"{tmp}/full")
+    assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
+
+
 def test_burst_windows_across_batches_and_restarts(spark, sf01):
     from logtrawl.streaming.burst_windows import latest_counts, start_window_counts
 
