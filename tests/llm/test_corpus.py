@@ -65,6 +65,14 @@ def test_near_duplicate_groups(docs, texts):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_parity_bits_never_overstate_a_difference():
+    pick = np.random.default_rng(4)
+    for n in (0, 1, 40, 900):
+        a, b = (set(pick.integers(0, 1500, n).tolist()) for _ in range(2))
+        bits = [np.frombuffer(jaccard_join.parity_bits(np.array(sorted(x), np.uint64)), np.uint8) for x in (a, b)]
+        assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= len(a ^ b)
+
+
 def test_repeated_text(docs, texts):
     first = {}
     raw = {i: (t or "").encode() for i, t in texts}
