@@ -2,15 +2,16 @@
 
 Every word belongs to a class, and a word's probability is that of its class
 after the class before it, times that of the word within its class. Classes
-are found by exchange clustering over word types: each of the most frequent
+are formed by exchange clustering over word types: each of the most frequent
 words is a type of its own, and all others are pooled by their last letters,
-so any word of any corpus has a type and the table that is clustered keeps a
-fixed size. All counts are taken over the whole corpus.
-
-A word's count enters a document's score only as log10(count + 1), whatever
-stands before it. So tasks send the distinct words of a block of documents,
-with an index of which document holds them how often, to the task that counts
-these words; it answers with one sum per document. Texts are never shuffled.
+so the table that is clustered keeps a fixed size. Then every other word moves
+to the class that its own neighbours make likeliest. All counts are taken over
+the whole corpus.
+
+Documents are kept in blocks, as places in a list of the block's distinct
+words. Tasks send these words, with the classes around them, to the task that
+counts them in all blocks; it answers with each word's class and count. Texts
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -64,139 +65,110 @@ def _array(raw: bytes, kind) -> np.ndarray:
     return np.frombuffer(zlib.decompress(raw), kind)
 
 
-_BLOCK = "bucket int, block long, words binary, pools binary, uses binary, rows binary, times binary, keys binary"
-_COUNTED = (
-    "block long, keys binary, sums binary, known binary, "
-    "frequent array<struct<word: long, pool: long, count: long>>, totals array<struct<pool: long, tokens: long, words: long>>"
-)
-
-_long = pa.int64()
-_COUNTED_ARROW = pa.schema({
-    "block": _long, "keys": pa.binary(), "sums": pa.binary(), "known": pa.binary(),
-    "frequent": pa.list_(pa.struct({"word": _long, "pool": _long, "count": _long})),
-    "totals": pa.list_(pa.struct({"pool": _long, "tokens": _long, "words": _long})),
-})
+_BLOCK = "block long, words binary, pools binary, tokens binary, sizes binary, keys binary"
 
 
-def _block_words(rows: DataFrame, buckets: int, pools: int) -> DataFrame:
-    """For each block of documents and bucket of words: the words, and which documents hold them.
+def _word_blocks(rows: DataFrame, pools: int) -> DataFrame:
+    """Blocks of documents as places in a list of the block's words.
 
-    ``words`` are distinct hashes; ``uses`` tells for each word how many of the
-    block's documents hold it, ``rows`` and ``times`` list these documents and
-    how often. ``keys`` has three numbers for each document: its id, a digest
-    of its text, and whether the model may learn from it.
+    ``words`` are the distinct hashes in ascending order, ``pools`` their pools.
+    ``tokens`` are the places of all documents' words, ``sizes`` tells how many
+    each document has, and ``keys`` has two numbers for each: its id, and
+    whether the model may learn from it.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = np.column_stack([batch.column(i).cast(pa.int64()).to_numpy() for i in (0, 2, 3)])
+            ids = np.column_stack([batch.column(i).cast(pa.int64()).to_numpy() for i in (0, 2)])
             at = 0
             for part in text_slices([batch.select([0, 1])]):
-                tokens, keys = tokens_of(part, pools), _blob(ids[at : at + len(part)])
+                tokens = tokens_of(part, pools)
+                words, place = np.unique(tokens.hashes, return_inverse=True)
+                pool_of = np.zeros(len(words), np.int16)
+                pool_of[place] = tokens.pools
+                arrays = pool_of, place.astype(np.uint32), np.diff(tokens.first), ids[at : at + len(part)]
+                yield _line(_BLOCK, task << 32 | number, words.tobytes(), *map(_blob, arrays))
                 at, number = at + len(part), number + 1
-                names, name = np.unique(tokens.hashes, return_inverse=True)
-                pool_of = np.zeros(len(names), np.int16)
-                pool_of[name] = tokens.pools
-                row = np.repeat(np.arange(len(part)), np.diff(tokens.first))
-                pairs, times = np.unique(name * len(part) + row, return_counts=True)
-                word, holder = np.divmod(pairs, len(part))
-                # The top bits choose the bucket, so a bucket is a run of the ascending names.
-                bucket_of = (names >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-                edges = np.searchsorted(bucket_of, np.arange(buckets + 1, dtype=np.uint64))
-                cuts = np.searchsorted(word, edges)
-                out = []
-                for bucket in np.flatnonzero(np.diff(edges)):
-                    a, b, c, d = edges[bucket], edges[bucket + 1], cuts[bucket], cuts[bucket + 1]
-                    uses = np.bincount(word[c:d] - a, minlength=b - a)
-                    arrays = (pool_of[a:b], uses.astype(np.uint32), holder[c:d].astype(np.uint32), times[c:d].astype(np.uint32))
-                    out.append((int(bucket), task << 32 | number, names[a:b].tobytes(), *map(_blob, arrays), keys))
-                columns = [pa.array(c, kind) for c, kind in zip(zip(*out), [pa.int32(), pa.int64(), *[pa.binary()] * 6])]
-                yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in _BLOCK.split(", ")])
-
-    return rows.mapInArrow(blocks, _BLOCK)
-
-
-def _count_words(blocks: DataFrame, frequent: int) -> DataFrame:
-    """Count each bucket's words over all blocks, and answer each block with its documents' sums."""
 
-    def count(table: pa.Table) -> pa.Table:
-        parts = table.select(["block", "words", "pools", "uses", "rows", "times", "keys"]).to_pylist()
-        names = np.unique(np.concatenate([np.frombuffer(p["words"], np.uint64) for p in parts]))
-        counts, pool_of = np.zeros(len(names), np.int64), np.zeros(len(names), np.int16)
-
-        def uses(p: dict) -> tuple[np.ndarray, ...]:
-            own = np.searchsorted(names, np.frombuffer(p["words"], np.uint64))
-            rows, times = _array(p["rows"], np.uint32), _array(p["times"], np.uint32)
-            return own, np.repeat(own, _array(p["uses"], np.uint32)), rows, times, _array(p["keys"], np.int64).reshape(-1, 3)
-
-        for p in parts:
-            own, word, rows, times, keys = uses(p)
-            pool_of[own] = _array(p["pools"], np.int16)
-            counts += np.bincount(word, times * keys[rows, 2], minlength=len(names)).astype(np.int64)
-        out = []
-        for p in parts:
-            _, word, rows, times, keys = uses(p)
-            sums = np.bincount(rows, times * np.log10(counts[word] + 1.0), minlength=len(keys))
-            known = np.bincount(rows, times * (counts[word] > 0), minlength=len(keys)).astype(np.int64)
-            out.append({"block": p["block"], "keys": p["keys"], "sums": sums.tobytes(), "known": _blob(known)})
-        top = np.lexsort((names, -counts))[:frequent]
-        top = top[counts[top] > 0]
-        totals = zip(np.bincount(pool_of, counts).astype(int).tolist(), np.bincount(pool_of, counts > 0).astype(int).tolist())
-        out.append({
-            "frequent": [{"word": int(w), "pool": int(p), "count": int(c)} for w, p, c in zip(names[top].view(np.int64), pool_of[top], counts[top])],
-            "totals": [{"pool": pool, "tokens": n, "words": v} for pool, (n, v) in enumerate(totals) if n],
-        })
-        return pa.Table.from_pylist(out, schema=_COUNTED_ARROW)
-
-    return blocks.groupBy("bucket").applyInArrow(count, _COUNTED)
-
-
-def _document_sums(counted: DataFrame) -> DataFrame:
-    """Add up the answers of all buckets: ``doc_id, digest, count_sum, n_known``."""
+    return rows.select("doc_id", "text", "learn").mapInArrow(blocks, _BLOCK)
 
-    def add(table: pa.Table) -> pa.Table:
-        keys = _array(table["keys"][0].as_py(), np.int64).reshape(-1, 3)
-        sums = sum(np.frombuffer(x, np.float64) for x in table["sums"].to_pylist())
-        known = sum(_array(x, np.int64) for x in table["known"].to_pylist())
-        return pa.table({"doc_id": keys[:, 0], "digest": keys[:, 1], "count_sum": sums, "n_known": known})
 
-    answers = counted.where("block is not null").select("block", "keys", "sums", "known")
-    return answers.groupBy("block").applyInArrow(add, "doc_id long, digest long, count_sum double, n_known long")
+def _line(schema: str, *values) -> pa.RecordBatch:
+    """A row of numbers and bytes."""
+    columns = [pa.array([v], pa.binary() if isinstance(v, bytes) else pa.int64()) for v in values]
+    return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
 
 
 @dataclass
-class ClassModel:
-    """Types (pools, then frequent words), their classes and the classes' probabilities."""
+class Block:
+    """A row of ``_word_blocks``; document ``i`` owns tokens ``first[i]`` to ``first[i + 1]``."""
 
-    pools: int
-    frequent: np.ndarray  # hashes of the frequent words, ascending
-    type_class: np.ndarray
-    steps: np.ndarray  # log10 P(class | class before) - log10(tokens + words + 1 of the class)
+    number: int
+    words: np.ndarray
+    pools: np.ndarray
+    tokens: np.ndarray
+    first: np.ndarray
+    learn: np.ndarray  # for each token
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            number, words, pools, tokens, sizes, keys = (c[i].as_py() for c in batch.columns)
+            sizes = _array(sizes, np.int64)
+            learn = np.repeat(_array(keys, np.int64).reshape(-1, 2)[:, 1] > 0, sizes)
+            first = np.concatenate(([0], np.cumsum(sizes)))
+            yield Block(number, np.frombuffer(words, np.uint64), _array(pools, np.int16), _array(tokens, np.uint32), first, learn)
 
-    def types(self, tokens: Tokens) -> np.ndarray:
-        return _types(tokens, self.frequent, self.pools)
 
+def _dealt(words: np.ndarray, buckets: int) -> Iterator[tuple[int, int, int]]:
+    """Each bucket that has some of the ascending ``words``, and the run of them that it has."""
+    edges = np.searchsorted((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+    for bucket in np.flatnonzero(np.diff(edges)).tolist():
+        yield bucket, int(edges[bucket]), int(edges[bucket + 1])
 
-def _types(tokens: Tokens, frequent: np.ndarray, pools: int) -> np.ndarray:
+
+def _frequent_words(blocks: DataFrame, buckets: int, most: int) -> np.ndarray:
+    """Hashes of the ``most`` frequent words of the documents to learn from, ascending."""
+    sent = "bucket long, words binary, counts binary"
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in _read_blocks(batches):
+            counts = np.bincount(b.tokens[b.learn], minlength=len(b.words))
+            words, counts = b.words[counts > 0], counts[counts > 0]
+            for bucket, i, j in _dealt(words, buckets):
+                yield _line(sent, bucket, words[i:j].tobytes(), _blob(counts[i:j]))
+
+    def count(table: pa.Table) -> pa.Table:
+        words = np.concatenate([np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()])
+        words, place = np.unique(words, return_inverse=True)
+        counts = np.bincount(place, np.concatenate([_array(x, np.int64) for x in table["counts"].to_pylist()])).astype(np.int64)
+        top = np.lexsort((words, -counts))[:most]
+        return pa.table({"word": words[top].view(np.int64), "count": counts[top]})
+
+    counted = blocks.mapInArrow(send, sent).groupBy("bucket").applyInArrow(count, "word long, count long")
+    top = counted.orderBy(F.desc("count"), "word").limit(most).collect()
+    return np.sort(np.array([w["word"] for w in top], np.int64).view(np.uint64))
+
+
+def _types(words: np.ndarray, word_pools: np.ndarray, frequent: np.ndarray, pools: int) -> np.ndarray:
+    """The type of each word: its pool, or its own if it is frequent."""
     if not len(frequent):
-        return tokens.pools.astype(np.int64)
-    at = np.minimum(np.searchsorted(frequent, tokens.hashes), len(frequent) - 1)
-    return np.where(frequent[at] == tokens.hashes, pools + 1 + at, tokens.pools)
+        return word_pools.astype(np.int64)
+    at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
+    return np.where(frequent[at] == words, pools + 1 + at, word_pools)
 
 
-def _type_pairs(rows: DataFrame, frequent: np.ndarray, pools: int) -> np.ndarray:
+def _type_pairs(blocks: DataFrame, frequent: np.ndarray, pools: int) -> np.ndarray:
     """How often each type follows each other one (a table of fixed size), over all documents to learn from."""
     n = pools + 1 + len(frequent)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n * n, np.int64)
-        for part in text_slices(batches):
-            tokens = tokens_of(part, pools)
-            types = _types(tokens, frequent, pools)
-            before = np.concatenate(([0], types[:-1]))
-            before[tokens.first[:-1]] = 0
-            total += np.bincount(before * n + types, minlength=n * n)
+        for b in _read_blocks(batches):
+            types = _types(b.words, b.pools, frequent, pools)[b.tokens]
+            total += np.bincount((_before(types, b.first, 0) * n + types)[b.learn], minlength=n * n)
         lines = [_blob(x) for x in total.reshape(n, n)]
         yield pa.RecordBatch.from_arrays([pa.array(range(n), pa.int32()), pa.array(lines, pa.binary())], names=["type", "after"])
 
@@ -205,13 +177,19 @@ def _type_pairs(rows: DataFrame, frequent: np.ndarray, pools: int) -> np.ndarray
         return pa.table({"type": table["type"][:1], "after": pa.array([_blob(total)], pa.binary())})
 
     schema = "type int, after binary"
-    found = rows.where("learn").select("doc_id", "text").mapInArrow(pairs, schema).groupBy("type").applyInArrow(add, schema)
     out = np.zeros((n, n), np.int64)
-    for line in found.collect():  # one line per type
+    for line in blocks.mapInArrow(pairs, schema).groupBy("type").applyInArrow(add, schema).collect():  # one line per type
         out[line["type"]] = _array(bytes(line["after"]), np.int64)
     return out
 
 
+def _before(values: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
+    """The value before each token; ``start`` before the first one of a document."""
+    out = np.concatenate(([start], values[:-1]))
+    out[first[:-1]] = start
+    return out
+
+
 def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.ndarray:
     """Assign types to classes: move each to the class that makes the pairs likeliest, until none moves.
 
@@ -254,6 +232,131 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.nd
     return own
 
 
+def _chances(pairs: np.ndarray) -> np.ndarray:
+    """P(class | class before) from counts, smoothed by how frequent each class is."""
+    single = (pairs.sum(0) + 1) / (pairs.sum() + len(pairs))
+    return (pairs + len(pairs) * single) / (pairs.sum(1, keepdims=True) + len(pairs))
+
+
+@dataclass
+class WordClasses:
+    """Types (pools, then frequent words) with their classes, and how well words fit each class."""
+
+    pools: int
+    frequent: np.ndarray  # hashes of the frequent words, ascending
+    type_class: np.ndarray
+    fits: np.ndarray  # (classes before, then classes after) x classes: log-likelihood that one such neighbour adds
+
+
+_ANSWER = "block long, bucket long, classes binary, counts binary, totals array<struct<class: long, tokens: long, words: long>>"
+_ANSWER_ARROW = pa.schema({
+    "block": pa.int64(), "bucket": pa.int64(), "classes": pa.binary(), "counts": pa.binary(),
+    "totals": pa.list_(pa.struct({"class": pa.int64(), "tokens": pa.int64(), "words": pa.int64()})),
+})
+
+
+def _assign_words(blocks: DataFrame, known: WordClasses, buckets: int) -> DataFrame:
+    """Give every word its likeliest class, and answer each block with its words' classes and counts.
+
+    The classes on either side of a word are counted over all documents to
+    learn from. Frequent words and the end keep the class of their type, as do
+    words that only other documents have. ``totals`` has the tokens and
+    distinct words of each class.
+    """
+    shared, n = blocks.sparkSession.sparkContext.broadcast(known), known.fits.shape[1]
+    sent = "bucket long, block long, words binary, types binary, uses binary, sides binary, times binary"
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        for b in _read_blocks(batches):
+            types = _types(b.words, b.pools, m.frequent, m.pools)
+            own, word = m.type_class[types][b.tokens], b.tokens.astype(np.int64) * 2 * n
+            followed = b.learn.copy()
+            followed[b.first[1:] - 1] = False
+            sides = (word + _before(own, b.first, m.type_class[0]))[b.learn], (word + n + np.append(own[1:], 0))[followed]
+            sides, times = np.unique(np.concatenate(sides), return_counts=True)
+            word, side = np.divmod(sides, 2 * n)
+            for bucket, i, j in _dealt(b.words, buckets):
+                c, d = np.searchsorted(word, [i, j])
+                arrays = types[i:j].astype(np.int32), np.bincount(word[c:d] - i, minlength=j - i), side[c:d].astype(np.int32), times[c:d]
+                yield _line(sent, bucket, b.number, b.words[i:j].tobytes(), *map(_blob, arrays))
+
+    def assign(table: pa.Table) -> pa.Table:
+        m, parts = shared.value, table.to_pylist()
+        listed = [np.frombuffer(p["words"], np.uint64) for p in parts]
+        words, place = np.unique(np.concatenate(listed), return_inverse=True)
+        types = np.zeros(len(words), np.int64)
+        types[place] = np.concatenate([_array(p["types"], np.int32) for p in parts])
+        sides = np.repeat(place * 2 * n, np.concatenate([_array(p["uses"], np.int64) for p in parts]))
+        sides += np.concatenate([_array(p["sides"], np.int32) for p in parts])
+        order = np.argsort(sides)
+        sides, times = sides[order], np.concatenate([_array(p["times"], np.int64) for p in parts])[order]
+        own, counts = m.type_class[types], np.zeros(len(words), np.int64)
+        for i in range(0, len(words), 1 << 13):
+            j = min(i + (1 << 13), len(words))
+            c, d = np.searchsorted(sides, [i * 2 * n, j * 2 * n])
+            near = np.bincount(sides[c:d] - i * 2 * n, times[c:d], minlength=(j - i) * 2 * n).reshape(-1, 2 * n)
+            counts[i:j] = near[:, :n].sum(1)
+            free = (counts[i:j] > 0) & (types[i:j] > 0) & (types[i:j] <= m.pools)
+            own[i:j][free] = (near[free] @ m.fits).argmax(1)
+        out, at = [], 0
+        for p, x in zip(parts, listed):
+            mine = place[at : at + len(x)]
+            out.append({"block": p["block"], "bucket": p["bucket"], "classes": _blob(own[mine].astype(np.int32)), "counts": _blob(counts[mine])})
+            at += len(x)
+        totals = zip(np.bincount(own, counts, n).astype(int).tolist(), np.bincount(own, counts > 0, n).astype(int).tolist())
+        out.append({"totals": [{"class": c, "tokens": t, "words": v} for c, (t, v) in enumerate(totals) if v]})
+        return pa.Table.from_pylist(out, schema=_ANSWER_ARROW)
+
+    return blocks.mapInArrow(send, sent).groupBy("bucket").applyInArrow(assign, _ANSWER)
+
+
+_CLASSED = "keys binary, sizes binary, classes binary, count_sums binary, known binary"
+
+
+def _class_blocks(blocks: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each block's documents as classes of words, with the sum of log10(count + 1) and the known words of each."""
+
+    def fill(block: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by("bucket")  # buckets are runs of the ascending words
+        classes = np.concatenate([_array(x, np.int32) for x in found["classes"].to_pylist()])
+        counts = np.concatenate([_array(x, np.int64) for x in found["counts"].to_pylist()])
+        keys, sizes, tokens = (block[c][0].as_py() for c in ("keys", "sizes", "tokens"))
+        tokens, first = _array(tokens, np.uint32), np.cumsum(_array(sizes, np.int64)) - _array(sizes, np.int64)
+        sums = np.add.reduceat(np.log10(counts + 1.0)[tokens], first), np.add.reduceat((counts > 0).astype(np.int64)[tokens], first)
+        return pa.Table.from_batches([_line(_CLASSED, keys, sizes, _blob(classes[tokens]), *map(_blob, sums))])
+
+    answers = answers.where("block is not null").select("block", "bucket", "classes", "counts")
+    blocks = blocks.select("block", "tokens", "sizes", "keys")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(fill, _CLASSED)
+
+
+def _read_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys, bounds, classes, count sums and known words of each block."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            keys, sizes, classes, sums, known = (c[i].as_py() for c in batch.columns)
+            first = np.concatenate(([0], np.cumsum(_array(sizes, np.int64))))
+            yield _array(keys, np.int64).reshape(-1, 2), first, _array(classes, np.int32), _array(sums, np.float64), _array(known, np.int64)
+
+
+def _class_pairs(classed: DataFrame, classes: int, start: int) -> np.ndarray:
+    """How often each class follows each other one, over all documents to learn from."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(classes * classes, np.int64)
+        for keys, first, own, _, _ in _read_classes(batches):
+            learn = np.repeat(keys[:, 1] > 0, np.diff(first))
+            total += np.bincount((_before(own, first, start) * classes + own)[learn], minlength=classes * classes)
+        pair = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "n"])
+
+    out = np.zeros(classes * classes)
+    for line in classed.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        out[line["pair"]] = line["n"]
+    return out.reshape(classes, classes)
+
+
 def score_documents(docs: DataFrame, learn: Column, pools: int = 255, frequent: int = 512, classes: int = 64) -> DataFrame:
     """Score each whole text with a class bigram model learned where ``learn`` holds.
 
@@ -264,54 +367,34 @@ def score_documents(docs: DataFrame, learn: Column, pools: int = 255, frequent:
     its class in the same way. A null text has the end only; rows without a
     ``doc_id`` are left out. Words are told apart by 64-bit hashes.
     """
-    spark = docs.sparkSession
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.where("doc_id is not null").select("doc_id", text.alias("text"), F.xxhash64(text).alias("digest"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = stored(_count_words(_block_words(rows, buckets, pools), frequent), "word-counts")
-    words = counted.select(F.inline("frequent")).orderBy(F.desc("count"), "word").limit(frequent).collect()
-    words = sorted((w["word"] & (1 << 64) - 1, w["pool"], w["count"]) for w in words)
-    n = pools + 1 + len(words)
-    tokens, distinct = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    for t in counted.select(F.inline("totals")).groupBy("pool").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).collect():
-        tokens[t["pool"]], distinct[t["pool"]] = t["tokens"], t["words"]
-    total, vocabulary = int(tokens.sum()), int(distinct.sum())
-    for i, (_, pool, count) in enumerate(words, pools + 1):  # frequent words leave their pools
-        tokens[i], distinct[i] = count, 1
-        tokens[pool] -= count
-        distinct[pool] -= 1
-    listed = np.array([w for w, _, _ in words], np.uint64)
-    pairs = _type_pairs(rows, listed, pools)
-    own = exchange_clusters(pairs.astype(np.float64), classes)
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text = F.coalesce("text", F.lit("")).alias("text")
+    rows = docs.where("doc_id is not null").select("doc_id", text, F.coalesce(learn, F.lit(False)).alias("learn"))
+    blocks = stored(_word_blocks(rows, pools), "word-blocks")
+    listed = _frequent_words(blocks, buckets, frequent)
+    pairs = _type_pairs(blocks, listed, pools).astype(np.float64)
+    own = exchange_clusters(pairs, classes)
     member = np.eye(classes)[own]
     seen = member.T @ pairs @ member
-    single = (seen.sum(0) + 1) / (seen.sum() + classes)
-    chance = (seen + classes * single) / (seen.sum(1, keepdims=True) + classes)
-    model = ClassModel(pools, listed, own, np.log10(chance) - np.log10(tokens @ member + distinct @ member + 1))
-    shared = spark.sparkContext.broadcast(model)
-
-    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        for batch in batches:
-            at = 0
-            for part in text_slices([batch.select([0, 1])]):
-                found = tokens_of(part, m.pools)
-                classes_ = m.type_class[m.types(found)]
-                before = np.concatenate(([0], classes_[:-1]))
-                before[found.first[:-1]] = m.type_class[0]
-                sums = np.add.reduceat(m.steps[before, classes_], found.first[:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [part.keys, batch.column(2).slice(at, len(part)), pa.array(np.diff(found.first)), pa.array(sums)],
-                    names=["doc_id", "digest", "n_tokens", "class_sum"],
-                )
-                at += len(part)
-
-    scored = rows.select("doc_id", "text", "digest").mapInArrow(steps, "doc_id long, digest long, n_tokens long, class_sum double")
-    # Repeated rows have equal sums, so one of them serves all.
-    sums = _document_sums(counted).groupBy("doc_id", "digest").agg(F.max("count_sum").alias("count_sum"), F.max("n_known").alias("n_known"))
-    score = F.col("class_sum") + F.col("count_sum")
-    return scored.join(sums, ["doc_id", "digest"]).select(
+    chance = np.log(_chances(seen))
+    known = WordClasses(pools, listed, own, np.vstack([chance - np.log(seen.sum(0) + 1), chance.T]))
+    answers = stored(_assign_words(blocks, known, buckets), "word-classes")
+    tokens, distinct = np.zeros(classes), np.zeros(classes)
+    for t in answers.select(F.inline("totals")).groupBy("class").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).collect():
+        tokens[t["class"]], distinct[t["class"]] = t["tokens"], t["words"]
+    total, vocabulary, start = int(tokens.sum()), int(distinct.sum()), int(own[0])
+    classed = stored(_class_blocks(blocks, answers), "class-blocks")
+    steps = np.log10(_chances(_class_pairs(classed, classes, start))) - np.log10(tokens + distinct + 1)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, first, own, sums, known in _read_classes(batches):
+            class_sums = np.add.reduceat(steps[_before(own, first, start), own], first[:-1])
+            columns = keys[:, 0], np.diff(first), known, sums, class_sums + sums
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "n_tokens", "n_known", "count_sum", "score"])
+
+    scored = classed.mapInArrow(score, "doc_id long, n_tokens long, n_known long, count_sum double, score double")
+    return scored.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("count_sum") - F.col("n_tokens") * math.log10(total + vocabulary + 1)).alias("base_score"),
-        score.alias("score"), F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
+        "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )

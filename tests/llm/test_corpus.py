@@ -119,6 +119,19 @@ def test_class_ngram_scores(docs, texts):
         assert got[i]["base_score"] == pytest.approx(base) and got[i]["score"] < 0
 
 
+def test_rare_words_are_classed_by_their_neighbours(spark):
+    pick = random.Random(4)
+    # Two kinds of made-up words take turns; the rare ones "varo" and "woro" end alike, but each stands for one kind.
+    kinds = [["ka", "ke", "ki"], ["sol", "sul", "sal"]]
+    rows = [" ".join(pick.choice(kinds[i % 2]) for i in range(20)) for _ in range(200)]
+    rows += ["sol varo sul", "sal varo sol", "ka woro ki", "ke woro ka"] * 2
+    asked = ["sul varo sal", "sul woro sal", "ki varo ke", "ki woro ke"]
+    table = spark.createDataFrame([(i, t, "") for i, t in enumerate(rows + asked)], SCHEMA)
+    got = rows_of(class_ngrams.score_documents(table, table["doc_id"] < len(rows), frequent=7, classes=3))
+    usual, odd, odder, other = (got[len(rows) + i]["score"] for i in range(4))
+    assert usual > odd + 1 and other > odder + 1
+
+
 def test_exchange_finds_alternating_classes():
     pairs = np.zeros((6, 6))
     pairs[:3, 3:] = pairs[3:, :3] = [[30, 7, 9], [12, 5, 3], [8, 4, 2]]
