@@ -22,9 +22,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: those without text or without a letter."""
+    """Drop documents in no language: those without text or without a letter.
+
+    Text with letters stays, also where no language could be learned.
+    """
     model = language_id.fit_language_model(docs.where(~held_out(4)))
-    return _without(docs, language_id.predict_languages(docs, model).where(F.col("lang_pred") == language_id.UNKNOWN))
+    return _without(docs, language_id.predict_languages(docs, model).where("not has_letter"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

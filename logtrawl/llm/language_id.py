@@ -122,7 +122,7 @@ _SLOTS: dict[bytes, np.ndarray] = {}
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The language of each whole text: ``doc_id, lang_pred, score`` (0 to 1).
+    """The language of each whole text: ``doc_id, lang_pred, score`` (0 to 1), ``has_letter``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text when the model has learned no language.
@@ -137,14 +137,18 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             _SLOTS.clear()
             _SLOTS[key] = _slots(m.grams)
         for part in text_slices(batches, 1 << 21):
-            best, score = np.full(len(part), len(m.languages)), np.zeros(len(part))
-            for i in range(0, len(part) if m.languages else 0, 1000):
+            best, score, letters = np.full(len(part), len(m.languages)), np.zeros(len(part)), np.zeros(len(part), bool)
+            for i in range(0, len(part), 1000):
                 j = min(i + 1000, len(part))
                 own = TextSlice(part.keys[i:j], part.data[part.bounds[i] : part.bounds[j]], part.bounds[i : j + 1] - part.bounds[i])
                 seen, lettered = presence(own, _SLOTS[key], len(m.grams))
+                letters[i:j] = lettered
+                if not m.languages:
+                    continue
                 margins = _normalised(seen) @ m.landmarks @ m.weights[:-1] + m.weights[-1]
                 best[i:j] = np.where(lettered, margins.argmax(1), len(m.languages))
                 score[i:j] = np.where(lettered, np.clip((margins.max(1) + 1) / 2, 0, 1), 0)
-            yield pa.RecordBatch.from_arrays([part.keys, pa.array(names[best].tolist(), pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
+            columns = [part.keys, pa.array(names[best].tolist(), pa.string()), pa.array(score), pa.array(letters)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score", "has_letter"])
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, lang_pred string, score double, has_letter boolean")

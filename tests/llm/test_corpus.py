@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from logtrawl.llm import (
     byte_pairs, class_ngrams, decontaminate, jaccard_join, language_id, neighbours, repeated_text, sharding, token_files, toxicity, word_tokenizer,
 )
@@ -202,6 +203,12 @@ def test_languages(spark, docs):
     assert {r["lang_pred"] for r in language_id.predict_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_pipeline_keeps_text_of_unlabelled_corpora(spark):
+    rows = [(1, "the quiet lake", None), (2, "日本語", None), (3, "12 !?", None), (4, None, None), (5, "", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(rows_of(corpus_pipeline.identify_language(spark, table, ""))) == {1, 2}
+
+
 def test_toxicity():
     # "grumbold" stands for an insult; the texts are made up for this test.
     clean = [f"a quiet day number {i} by the lake" for i in range(80)] + ["grumbold cheese from the shop"]
