@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, with all their
 columns, and its result is written before the next stage starts, so a run that
-loses executors goes on from files. Rows that share a ``doc_id`` share its fate.
+loses executors goes on from files. Rows that share a ``doc_id`` share its fate;
+those without one pass every filter unchanged.
 """
 
 from __future__ import annotations
@@ -39,13 +40,15 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Cut strings of 50 bytes that earlier documents have; a document with nothing left goes.
 
     Characters that a cut splits go as a whole, and ``n_chars``, if there is
-    one, counts what is left.
+    one, counts what is left. Rows without a ``doc_id`` have no place in the
+    order of documents and stay whole.
     """
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
     cut = repeated_text.remove_repeats(docs, carry=others).where("n_removed = 0 or n_removed < n_bytes")
     text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(whole_characters("kept"))
     values = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
-    return cut.select(*(values.get(c, F.col("carried")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
+    cut = cut.select(*(values.get(c, F.col("carried")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
+    return cut.unionByName(docs.where("doc_id is null"))
 
 
 def whole_characters(column: str) -> Column:

@@ -209,6 +209,16 @@ def test_pipeline_keeps_text_of_unlabelled_corpora(spark):
     assert set(rows_of(corpus_pipeline.identify_language(spark, table, ""))) == {1, 2}
 
 
+def test_pipeline_keeps_rows_without_an_id(spark, tmp_path):
+    spark.createDataFrame([(1, "a question that no document has")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, "one quiet day by the lake", "en"), (None, "another day in the hills", "en"), (None, "a third one at home", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        table = stage(spark, table, str(tmp_path))
+    assert sorted(r["text"] for r in table.collect()) == sorted(t for _, t, _ in rows)
+    assert byte_pairs.encode_documents(table, {bytes([i]): i for i in range(256)}).count() == 3
+
+
 def test_toxicity():
     # "grumbold" stands for an insult; the texts are made up for this test.
     clean = [f"a quiet day number {i} by the lake" for i in range(80)] + ["grumbold cheese from the shop"]
