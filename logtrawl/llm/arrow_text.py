@@ -7,6 +7,7 @@ single text longer than the slice size makes a slice larger.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ ASCII_LOWER[65:91] += 32
 IN_WORD = np.ones(256, dtype=bool)
 IN_WORD[[0x20, 9, 10, 11, 12, 13]] = False
 
+_GAP = re.compile(rb"[\x20\t-\r]")
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15 & ~7 | 5
 _BYTE_CODES = np.random.default_rng(20_240_601).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -93,10 +95,10 @@ class Words:
     ends: np.ndarray
 
 
-def word_hashes(part: TextSlice) -> Words:
-    """Hash each white-space-separated word, letters A-Z taken as lower case."""
+def word_hashes(part: TextSlice, in_word: np.ndarray = IN_WORD) -> Words:
+    """Hash each word, letters A-Z taken as lower case; ``in_word`` tells which bytes form words."""
     text = ASCII_LOWER[part.data]
-    inside = IN_WORD[text]
+    inside = in_word[text]
     before = np.concatenate(([False], inside[:-1])) if len(inside) else inside
     after = np.concatenate((inside[1:], [False])) if len(inside) else inside
     filled = part.bounds[:-1][part.bounds[:-1] < part.bounds[1:]]
@@ -111,6 +113,19 @@ def word_hashes(part: TextSlice) -> Words:
     return Words(hashes, np.searchsorted(starts, part.bounds), starts, ends)
 
 
+def word_runs(text: bytes, run_bytes: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The white-space-separated words of a text, in lists of about ``run_bytes``.
+
+    So a very long text never becomes one list of words.
+    """
+    at = 0
+    while at < len(text):
+        gap = _GAP.search(text, at + run_bytes)
+        end = gap.end() if gap else len(text)
+        yield text[at:end].split()
+        at = end
+
+
 def split_rows(values: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
     """The run of values of each row."""
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):

@@ -13,7 +13,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtrawl.llm import byte_pairs, class_ngrams, decontaminate, jaccard_join, language_id, neighbours, repeated_text, sharding, token_files, toxicity, word_tokenizer
+from logtrawl.llm import (
+    byte_pairs, class_ngrams, decontaminate, fingerprint_groups, jaccard_join, language_id, neighbours,
+    phrases, repeated_text, sharding, source_divergence, token_files, toxicity, word_tokenizer,
+)
 from logtrawl.sources.tables import read_table
 
 SHARDS = 40
@@ -94,3 +97,18 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its similarity fingerprint and its group of documents with like fingerprints."""
+    return fingerprint_groups.fingerprint_groups(documents(spark, tables_dir))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.mine_phrases(documents(spark, tables_dir))
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from the other sources of its language, and by which terms."""
+    return source_divergence.source_divergence(documents(spark, tables_dir))
