@@ -23,9 +23,10 @@ from pyspark.sql.window import Window
 from logtrawl.llm.arrow_text import ASCII_LOWER, TextSlice, Words, mix, text_slices, word_hashes
 from logtrawl.llm.storage import stored
 
-CHUNK_BYTES = 16 << 20  # text of a chunk of documents, and text whose hashes share a bucket
+CHUNK_BYTES = 8 << 20  # text of a chunk of documents, and text whose hashes share a bucket
 CHUNK_BITS = 24
-HELD_RUNS = 1 << 22  # hashes that a task gathers before it counts and sends them
+READ_BYTES = 2 << 20  # text that a task hashes at a time
+HELD_RUNS = 1 << 21  # hashes that a task gathers before it counts and sends them
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 IN_WORD = ~BREAKS & ~np.isin(np.arange(256), list(b" \t"))
 _BASE = 0xC2B2AE3D27D4EB4F
@@ -97,7 +98,7 @@ def _frequent_cells(rows: DataFrame, buckets: int, longest: int, least: int) ->
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
-        for part in text_slices(batches):
+        for part in text_slices(batches, READ_BYTES):
             codes, chunks = (c.to_numpy() for c in part.keys.flatten())
             _, row, runs = word_runs_of(part, codes, longest)
             for run in runs:
@@ -156,7 +157,7 @@ def _exact_counts(rows: DataFrame, cells: DataFrame, buckets: int, longest: int)
         lists = zip(found["bucket"].to_pylist(), found["cells"].to_pylist())
         wanted = np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.uint64(b << 32) | _unpacked(c, np.uint32) for b, c in lists)]))
         out = [pa.schema(zip(names, kinds)).empty_table()]
-        for part in text_slices(texts.select(["key", "text"]).to_batches()):
+        for part in text_slices(texts.select(["key", "text"]).to_batches(), READ_BYTES):
             names_of, codes = part.keys.flatten()
             words, row, runs = word_runs_of(part, codes.to_numpy(), longest)
             langs = names_of.dictionary_encode()
