@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logtrawl.operators.search import INDEX_COLUMNS, search_corpus
-from logtrawl.operators.store import delete_partitions, for_partitioned_write, path_exists
+from logtrawl.operators.ledger import Ledger
+from logtrawl.operators.store import LOAD_COLUMN, ORIGIN_COLUMNS, delete_partitions, for_partitioned_write, path_exists, read_loads
+from logtrawl.operators.word_model import WordModel, embed_texts
+from logtrawl.sources import files
 
 INDEX_SCHEMA = (
     "log_id long, message string, log_level string, component string, embedding array<float>, "
     "app_name string, source_file string"
 )
+STORE_INDEX_SCHEMA = f"{INDEX_SCHEMA}, origin string, origin_file string, origin_pos long, {LOAD_COLUMN} string"
 REFRESH_MARKER = "_refresh_running"
 
 
@@ -53,20 +57,54 @@ def read_index(spark: SparkSession, index_path: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(index_path).select(*INDEX_COLUMNS)
 
 
-def refresh_running(spark: SparkSession, index_path: str) -> bool:
-    return path_exists(spark, f"{index_path}/{REFRESH_MARKER}")
+def index_new_loads(spark: SparkSession, store_path: str, index_path: str, model: WordModel) -> dict:
+    """Embed the rows of all loads that the index has not taken in yet, and add them.
+
+    The index keeps a record of the loads it holds. The rest come from the store's
+    ledger, so rows already indexed are neither read nor embedded again. Rows are
+    written under their load, so a refresh that failed half-way replaces what it
+    wrote. Rows without a message or whose message gives no vector are left out;
+    the report counts them.
+    """
+    record = f"{index_path.rstrip('/')}/_taken_in"
+    taken = set(files.names(spark, record))
+    loads = [load for load in Ledger(spark, store_path).finished_loads() if load not in taken]
+    report = {"loads": len(loads), "rows": 0, "rows_without_message": 0, "rows_without_embedding": 0}
+    if not loads:
+        return report
+    set_refresh_marker(spark, index_path, True)
+    try:
+        counts = Observation("new_loads")
+        no_message = F.col("message").isNull()
+        rows = embed_texts(read_loads(spark, store_path, loads), "message", model).observe(
+            counts,
+            F.count("*").alias("rows"),
+            F.count_if(no_message).alias("rows_without_message"),
+            F.count_if(~no_message & F.col("embedding").isNull()).alias("rows_without_embedding"),
+        )
+        rows = rows.where("embedding is not null").select(*INDEX_COLUMNS, *ORIGIN_COLUMNS, LOAD_COLUMN)
+        keys = ("app_name", "source_file")
+        write = for_partitioned_write(rows, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        write.partitionBy(*keys, LOAD_COLUMN).parquet(index_path)
+        for load in loads:
+            files.write_new(spark, f"{record}/{load}", "")
+        return report | counts.get
+    finally:
+        set_refresh_marker(spark, index_path, False)
+
+
+def read_store_index(spark: SparkSession, index_path: str) -> DataFrame:
+    """The index that ``index_new_loads`` keeps, with the origin of each row."""
+    return spark.read.schema(STORE_INDEX_SCHEMA).parquet(index_path).select(*ORIGIN_COLUMNS, *INDEX_COLUMNS)
 
 
-def waiting_path(index_path: str) -> str:
-    """Where the refresh keeps rows whose vector has not come yet, partitioned like the index."""
-    return f"{index_path.rstrip('/')}-waiting"
+def refresh_running(spark: SparkSession, index_path: str) -> bool:
+    return path_exists(spark, f"{index_path}/{REFRESH_MARKER}")
 
 
 def set_refresh_marker(spark: SparkSession, index_path: str, on: bool) -> None:
     """Create or remove the marker that tells deletes a refresh is writing."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{index_path}/{REFRESH_MARKER}")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = files.locate(spark, f"{index_path}/{REFRESH_MARKER}")
     if on:
         fs.create(p, True).close()
     elif fs.exists(p):
@@ -95,8 +133,6 @@ def delete_sources_everywhere(
     pairs = [(r["app_name"], r["source_file"]) for r in matched]
     removed_store = delete_partitions(spark, store_path, pairs)
     removed_index = delete_partitions(spark, index_path, pairs) if index_path else 0
-    if index_path and path_exists(spark, waiting_path(index_path)):
-        delete_partitions(spark, waiting_path(index_path), pairs)
     return {
         "sources_removed": len(pairs),
         "rows_removed": int(sum(r["rows"] for r in matched)),

@@ -28,6 +28,8 @@ SCHEMAS = {
         "replied_at timestamp_ntz"
     ),
     "model_backends": "backend_id long, backend string, priority int, enabled boolean",
+    "word_vectors": "word_id long, word string, vector array<float>",
+    "canned_replies": "canned_id long, backend string, query string, response string, error string",
     "delete_requests": "request_id long, app_name string, source_file string, requested_at timestamp_ntz",
 }
 TABLES = tuple(SCHEMAS)

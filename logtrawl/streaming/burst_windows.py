@@ -1,13 +1,12 @@
 """Per-app error counts in event-time windows, kept current by a stream.
 
-Lines are de-duplicated by position, then counted per app and tumbling window
-of their emit time. Late lines (emitted long before they arrive) are folded
-into their old window, however old it is: there is no watermark, and the state
-keeps every position and window. Each micro-batch emits only the windows it
-changed (update mode); they replace their previous values in a small counts
-table, written as a new version folder per batch so a retried batch rewrites
-the same version. The burst report is then a batch query over that table.
-Versions accumulate one per batch; compacting old ones is left to the operator.
+The stream follows the table of new lines (``streaming.new_lines``) and counts
+per app and tumbling window of their emit time. Late lines (emitted long before
+they arrive) are folded into their old window, however old it is: there is no
+watermark, and the state keeps one row for every app and window. Each
+micro-batch writes only the windows it changed (update mode) under its batch
+id, so a retried batch replaces its own rows. Readers take the newest row of
+each window; the burst report is then a batch query over them.
 """
 
 from __future__ import annotations
@@ -19,16 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 from logtrawl.functions import exprs as X
 from logtrawl.operators.store import path_exists
 from logtrawl.plans.feed_jobs import ERROR_LEVELS, FEED_SCHEMA, unlabelled
-from logtrawl.streaming.common import event_time, read_stream
-from logtrawl.streaming.feed_ingest import distinct_lines
+from logtrawl.streaming.common import BATCH_COLUMN, event_time, read_stream, write_batch
 
 COUNTS_SCHEMA = "app_name string, window_start timestamp_ntz, window_end timestamp_ntz, line_count long, error_lines long"
 KEYS = ("app_name", "window_start")
 
 
-def window_counts(feed: DataFrame, window: str) -> DataFrame:
+def window_counts(lines: DataFrame, window: str) -> DataFrame:
     """Lines and error lines per app and emit-time window of stored lines."""
-    lines = distinct_lines(feed).withColumn("_emitted", event_time("emitted_at"))
+    lines = lines.withColumn("_emitted", event_time("emitted_at"))
     kept = lines.filter(~unlabelled() & ~X.is_blank("raw_line")).select(
         "app_name",
         "_emitted",
@@ -46,43 +44,18 @@ def window_counts(feed: DataFrame, window: str) -> DataFrame:
     )
 
 
-def latest_counts(spark: SparkSession, counts_path: str, before: int | None = None) -> DataFrame:
-    """The newest version of the counts table, optionally among versions
-    written before batch ``before`` (empty before the first batch)."""
+def latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The newest counts of every window (empty before the first batch)."""
     if not path_exists(spark, counts_path):
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    versions = spark.read.schema(COUNTS_SCHEMA + ", version long").parquet(counts_path)
-    if before is not None:
-        versions = versions.filter(F.col("version") < F.lit(before))
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return versions.filter(F.col("version") == F.lit(newest)).drop("version")
-
-
-def _upsert(counts_path: str):
-    def write(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        if changed.isEmpty():
-            return
-        # Versions written by earlier batches only, so a retry of this batch
-        # starts from the same state as its first attempt.
-        previous = latest_counts(spark, counts_path, before=batch_id)
-        merged = previous.join(changed.select(*KEYS), list(KEYS), "left_anti").unionByName(changed)
-        (
-            merged.withColumn("version", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(counts_path)
-        )
-
-    return write
+    changes = spark.read.schema(f"{COUNTS_SCHEMA}, {BATCH_COLUMN} long").parquet(counts_path)
+    newest = F.max_by(F.struct("window_end", "line_count", "error_lines"), BATCH_COLUMN).alias("newest")
+    return changes.groupBy(*KEYS).agg(newest).select(*KEYS, "newest.*")
 
 
 def start_window_counts(
     spark: SparkSession,
-    source: str,
+    lines_path: str,
     counts_path: str,
     checkpoint: str,
     window: str = "15 minutes",
@@ -90,9 +63,12 @@ def start_window_counts(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the window-count stream; ``trigger_every=None`` catches up once and stops."""
-    feed = read_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    counts = window_counts(feed, window)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_upsert(counts_path))
+    counts = window_counts(read_stream(spark, lines_path, FEED_SCHEMA, max_files_per_trigger), window)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed, counts_path, batch_id)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=trigger_every) if trigger_every else writer.trigger(availableNow=True)
     return writer.start()

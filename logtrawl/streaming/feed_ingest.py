@@ -1,96 +1,44 @@
 """Streaming ingest of the shipped line feed into the log store.
 
-* Redeliveries are removed by line position. The state holds every position
-  seen, with no time limit: a watermark would also drop lines that are read
-  long after newer ones, as happens when a backlog of files is caught up. Use
-  the RocksDB state store, which keeps this state on disk.
-* Each micro-batch is written with ``foreachBatch``: unlabelled rows to the
-  quarantine table, parsed rows to the store, both keyed by the batch id so a
-  retried batch replaces its own output. Ids come from a small ledger of the
-  last id of each batch.
-* The checkpoint holds source offsets and the de-duplication state, so a
-  restart neither skips nor repeats lines.
+The stream follows the table of new lines (``streaming.new_lines``), so it
+needs no memory of positions. Each micro-batch is one named load of the store:
+unlabelled rows go to the quarantine table, parsed rows to the store with ids
+from the store's ledger. A batch that is tried again after a failure finds its
+load finished, or finishes it with the ids it had.
 """
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtrawl.functions import exprs as X
-from logtrawl.operators.store import STORE_COLUMNS, next_ids, path_exists
-from logtrawl.plans.feed_jobs import FEED_SCHEMA, POSITION, parse_feed_rows, unlabelled
-from logtrawl.streaming.common import (
-    id_floor,
-    read_stream,
-    record_ids,
-    write_batch,
-)
-
-FEED_STORE_COLUMNS = ("file_path", "line_offset", *STORE_COLUMNS)
-
-
-def distinct_lines(feed: DataFrame) -> DataFrame:
-    """The feed stream with redelivered copies removed (one row per position)."""
-    return feed.dropDuplicates(list(POSITION))
-
-
-def _batch_writer(store_path: str, quarantine_path: str, ledger_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                # A batch of redeliveries only writes nothing.
-                return
-            write_batch(batch.filter(unlabelled()), quarantine_path, batch_id)
-            parsed = parse_feed_rows(batch.filter(~X.is_blank("raw_line")))
-            floor = id_floor(spark, ledger_path, batch_id)
-            rows = next_ids(parsed, floor).withColumn("ingested_at", F.localtimestamp())
-            rows = rows.select(*FEED_STORE_COLUMNS).persist()
-            try:
-                high = rows.agg(F.max("log_id")).first()[0]
-                write_batch(rows, store_path, batch_id, partition_by=("app_name", "source_file"))
-                record_ids(spark, ledger_path, batch_id, high if high is not None else floor)
-            finally:
-                rows.unpersist()
-        finally:
-            batch.unpersist()
-
-    return write
+from logtrawl.operators import store as ST
+from logtrawl.plans.feed_jobs import FEED_SCHEMA, feed_origin, parse_feed_rows, unlabelled
+from logtrawl.streaming.common import read_stream, write_batch
 
 
 def start_feed_ingest(
     spark: SparkSession,
-    source: str,
+    lines_path: str,
     store_path: str,
     quarantine_path: str,
     checkpoint: str,
     trigger_every: str | None = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream; ``trigger_every=None`` catches up once and stops.
+    """Start the ingest stream; ``trigger_every=None`` catches up once and stops."""
+    stream = f"feed-{crc32(checkpoint.encode()):08x}"
+    ST.create_store(spark, store_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.filter(unlabelled()), quarantine_path, batch_id)
+        parsed = parse_feed_rows(batch.filter(~X.is_blank("raw_line")))
+        ST.append_logs(batch.sparkSession, store_path, feed_origin(parsed), f"{stream}-{batch_id}")
 
-    The id ledger lives next to the checkpoint (``<checkpoint>/ids``).
-    """
-    feed = read_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    lines = distinct_lines(feed)
-    writer = lines.writeStream.foreachBatch(_batch_writer(store_path, quarantine_path, f"{checkpoint}/ids"))
-    writer = writer.option("checkpointLocation", f"{checkpoint}/stream")
+    lines = read_stream(spark, lines_path, FEED_SCHEMA, max_files_per_trigger)
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=trigger_every) if trigger_every else writer.trigger(availableNow=True)
     return writer.start()
-
-
-FEED_STORE_SCHEMA = (
-    "file_path string, line_offset long, log_id long, timestamp string, log_level string, component string, "
-    "message string, ingested_at timestamp_ntz, app_name string, source_file string, load_batch long"
-)
-
-
-def read_feed_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The stream's store: log rows with their feed position (explicit schema, so
-    partition values such as ``007`` stay strings); empty before the first write."""
-    if not path_exists(spark, store_path):
-        return spark.createDataFrame([], FEED_STORE_SCHEMA).select(*FEED_STORE_COLUMNS)
-    return spark.read.schema(FEED_STORE_SCHEMA).parquet(store_path).select(*FEED_STORE_COLUMNS)

@@ -1,12 +1,11 @@
 """Running per-app severity counts of the shipped lines, kept by a stream.
 
-The stream de-duplicates redeliveries like the ingest stream, keeps only the
-lines the store would keep, grades each by its parsed message and updates a
-stateful count per (app, severity). Each micro-batch writes the small result
-table whole (complete output mode) as a new version keyed by its batch id, so
-a retried batch rewrites its own version and readers always see a complete
-table; the checkpoint holds the counts and the recent positions, so a restart
-neither loses nor double-counts lines.
+The stream follows the table of new lines (``streaming.new_lines``), keeps only
+the lines the store would keep, grades each by its parsed message and updates a
+stateful count per (app, severity), which is all the state it has. Each
+micro-batch writes the small result table whole (complete output mode) as a new
+version keyed by its batch id, so a retried batch rewrites its own version and
+readers always see a complete table.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from logtrawl.functions import exprs as X
 from logtrawl.operators.store import path_exists
 from logtrawl.plans.feed_jobs import FEED_SCHEMA, unlabelled
 from logtrawl.streaming.common import BATCH_COLUMN, read_stream, write_batch
-from logtrawl.streaming.feed_ingest import distinct_lines
 
 COUNTS_SCHEMA = "app_name string, severity string, severity_rank int, line_count long"
 
@@ -35,15 +33,14 @@ def severity_counts(lines: DataFrame) -> DataFrame:
 
 def start_severity_counts(
     spark: SparkSession,
-    source: str,
+    lines_path: str,
     counts_path: str,
     checkpoint: str,
     trigger_every: str | None = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the counting stream; ``trigger_every=None`` catches up once and stops."""
-    feed = read_stream(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    counts = severity_counts(distinct_lines(feed))
+    counts = severity_counts(read_stream(spark, lines_path, FEED_SCHEMA, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, counts_path, batch_id)

@@ -237,13 +237,13 @@ def test_routed_search_matches_kernel_on_one_block(spark):
 def test_append_stores_fields_of_any_length(spark):
     tmp = tempfile.mkdtemp(prefix="append-")
     ok = spark.createDataFrame([("a", "t", "INFO", "c", "m", "a_upload")], "app_name string, timestamp string, log_level string, component string, message string, source_file string")
-    ST.append_logs(spark, f"{tmp}/store", ok, f"{tmp}/s1")
+    ST.append_logs(spark, f"{tmp}/store", ok)
     long = ok.unionByName(ok.withColumn("component", F.lit("X" * 300)))
-    ST.append_logs(spark, f"{tmp}/store", long, f"{tmp}/s2")
+    ST.append_logs(spark, f"{tmp}/store", long)
     store = ST.read_store(spark, f"{tmp}/store")
     assert sorted(len(r["component"]) for r in store.collect()) == [1, 1, 300]
     high = store.agg(F.max("log_id")).first()[0]
-    again = ST.append_logs(spark, f"{tmp}/store", ok, f"{tmp}/s3")
+    again = ST.append_logs(spark, f"{tmp}/store", ok)
     assert again.first()["log_id"] > high
 
 

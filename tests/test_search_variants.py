@@ -48,16 +48,6 @@ def test_lexical_search_finds_shared_words(spark):
     assert all(h["query_id"] == 1 for h in hits)
 
 
-def test_word_vectors_embed_messages_and_queries(spark):
-    text = ["broker connection refused", "broker connection lost", "disk write failed", "disk read failed"] * 10
-    logs = _logs(spark, list(enumerate(text)))
-    model = E.fit_word_vectors(logs, vector_size=8, min_count=2)
-    vocab = {r["word"] for r in E.word_vectors(model).collect()}
-    assert {"broker", "disk", "failed"} <= vocab
-    emb = E.embed_with_words(logs, "message", model).select("embedding").first()["embedding"]
-    assert len(emb) == 8 and any(v != 0 for v in emb)
-
-
 def _letter_counts():
     """A stand-in embedding model for the test: counts of a few letters."""
     import numpy as np

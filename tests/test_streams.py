@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from logtrawl.operators import index as IX
 from logtrawl.operators import store as ST
 from logtrawl.plans import feed_jobs
-from logtrawl.plans.feed_jobs import STORED_COLUMNS, ingest_feed_batch
+from logtrawl.plans.feed_jobs import ingest_feed_batch, stored_lines
 from logtrawl.sources.tables import read_table, table_path
-from logtrawl.streaming.feed_ingest import read_feed_store, start_feed_ingest
+from logtrawl.streaming.feed_ingest import start_feed_ingest
 from logtrawl.streaming.index_refresh import index_without_batch, read_refreshed_index, start_index_refresh
+from logtrawl.streaming.new_lines import read_new_lines, start_new_lines
 from logtrawl.streaming.severity_counts import read_counts, start_severity_counts
 
 from .sqlcheck import compare, duck
@@ -37,28 +38,34 @@ def _staged(tmp, src, pieces):
     return _split(src, staging, pieces)
 
 
+def _follow(spark, source, tmp, start, *args, **options):
+    """Catch up with new lines first, then run a stream that follows them."""
+    start_new_lines(spark, source, f"{tmp}/lines", f"{tmp}/ck-lines", trigger_every=None, **options).awaitTermination()
+    start(spark, f"{tmp}/lines", *args, trigger_every=None, **options).awaitTermination()
+
+
 def test_feed_stream_restarts_equal_batch(spark, sf01):
     tmp = tempfile.mkdtemp(prefix="feed-")
     source = os.path.join(tmp, "source")
     os.makedirs(source)
     files = _staged(tmp, table_path(sf01, "line_feed"), 6)
-    args = (spark, source, f"{tmp}/store", f"{tmp}/quarantine", f"{tmp}/ck")
+    args = (f"{tmp}/store", f"{tmp}/quarantine", f"{tmp}/ck")
     # Three runs, each after more files arrived; each stops and restarts from the checkpoint.
     for upto in (2, 4, 6):
         for f in files[:upto]:
             dest = os.path.join(source, os.path.basename(f))
             if not os.path.exists(dest):
                 os.link(f, dest)
-        start_feed_ingest(*args, trigger_every=None, max_files_per_trigger=1).awaitTermination()
-    store = read_feed_store(spark, f"{tmp}/store")
+        _follow(spark, source, tmp, start_feed_ingest, *args, max_files_per_trigger=1)
+    store = ST.read_loads(spark, f"{tmp}/store")
     batch = ingest_feed_batch(read_table(spark, sf01, "line_feed"), f"{tmp}/b-store", f"{tmp}/b-q")
-    got = store.select(*STORED_COLUMNS)
+    got = stored_lines(store)
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
     ids = store.agg(F.count("*").alias("n"), F.count_distinct("log_id").alias("d")).first()
     assert ids["n"] == ids["d"]
     # A run with nothing new adds nothing.
-    start_feed_ingest(*args, trigger_every=None).awaitTermination()
-    assert read_feed_store(spark, f"{tmp}/store").count() == ids["n"]
+    _follow(spark, source, tmp, start_feed_ingest, *args)
+    assert ST.read_store(spark, f"{tmp}/store").count() == ids["n"]
     # Unlabelled lines went to the quarantine table, each position once.
     held = spark.read.parquet(f"{tmp}/quarantine")
     want = duck(sf01).execute(
@@ -77,8 +84,7 @@ def test_severity_counts_stream(spark, sf01):
             dest = os.path.join(source, os.path.basename(f))
             if not os.path.exists(dest):
                 os.link(f, dest)
-        start_severity_counts(spark, source, f"{tmp}/counts", f"{tmp}/ck", trigger_every=None,
-                              max_files_per_trigger=1).awaitTermination()
+        _follow(spark, source, tmp, start_severity_counts, f"{tmp}/counts", f"{tmp}/ck", max_files_per_trigger=1)
     compare(read_counts(spark, f"{tmp}/counts"), duck(sf01), feed_jobs.STREAM_SEVERITY_COUNTS_SQL)
 
 
@@ -151,8 +157,7 @@ def test_burst_windows_across_batches_and_restarts(spark, sf01):
             dest = os.path.join(source, os.path.basename(f))
             if not os.path.exists(dest):
                 os.link(f, dest)
-        start_window_counts(spark, source, f"{tmp}/counts", f"{tmp}/ck", trigger_every=None,
-                            max_files_per_trigger=1).awaitTermination()
+        _follow(spark, source, tmp, start_window_counts, f"{tmp}/counts", f"{tmp}/ck", max_files_per_trigger=1)
     counts = latest_counts(spark, f"{tmp}/counts")
     sql = """
     SELECT app_name, time_bucket(INTERVAL 15 MINUTE, emitted_at) AS window_start,
@@ -170,13 +175,15 @@ def test_streams_keep_lines_that_arrive_out_of_order(spark, odd):
     tmp = tempfile.mkdtemp(prefix="feed-order-")
     source = os.path.join(tmp, "source")
     os.makedirs(source)
-    args = (spark, source, f"{tmp}/store", f"{tmp}/quarantine", f"{tmp}/ck")
+    args = (f"{tmp}/store", f"{tmp}/quarantine", f"{tmp}/ck")
     for f in reversed(_staged(tmp, table_path(odd, "line_feed"), 4)):
         os.link(f, os.path.join(source, os.path.basename(f)))
-        start_feed_ingest(*args, trigger_every=None).awaitTermination()
-        start_severity_counts(spark, source, f"{tmp}/counts", f"{tmp}/ck-counts", trigger_every=None).awaitTermination()
+        _follow(spark, source, tmp, start_feed_ingest, *args)
+        start_severity_counts(spark, f"{tmp}/lines", f"{tmp}/counts", f"{tmp}/ck-counts", trigger_every=None).awaitTermination()
     want = ingest_feed_batch(read_table(spark, odd, "line_feed"), f"{tmp}/b-store", f"{tmp}/b-q").count()
-    assert read_feed_store(spark, f"{tmp}/store").count() == want
+    assert ST.read_store(spark, f"{tmp}/store").count() == want
+    positions = read_table(spark, odd, "line_feed").select("file_path", "line_offset").distinct().count()
+    assert read_new_lines(spark, f"{tmp}/lines").count() == positions
     assert read_counts(spark, f"{tmp}/counts").agg(F.sum("line_count")).first()[0] == want
 
 
@@ -185,5 +192,55 @@ def test_stream_stores_long_fields(spark, odd):
     line = f"[2026-02-01 00:00:00,000] INFO started ({'a' * 300}.Job:1)"  # made up for this test
     feed = read_table(spark, odd, "line_feed").limit(1).withColumn("raw_line", F.lit(line)).withColumn("app_name", F.lit("depot"))
     feed.write.parquet(f"{tmp}/source")
-    start_feed_ingest(spark, f"{tmp}/source", f"{tmp}/store", f"{tmp}/q", f"{tmp}/ck", trigger_every=None).awaitTermination()
-    assert len(read_feed_store(spark, f"{tmp}/store").first()["component"]) > 256
+    _follow(spark, f"{tmp}/source", tmp, start_feed_ingest, f"{tmp}/store", f"{tmp}/q", f"{tmp}/ck")
+    assert len(ST.read_store(spark, f"{tmp}/store").first()["component"]) > 256
+
+
+def test_only_lines_inside_earlier_ranges_are_looked_up(spark):
+    from logtrawl.streaming.new_lines import _ranges, batches_to_search
+
+    schema = "file_path string, line_offset long"
+    early = spark.createDataFrame([("a", i * 10) for i in range(50)] + [("a", 5 << 20), ("b", 7)], schema)
+    ranges = _ranges(early).withColumn("load_batch", F.lit(3))
+    later = [("a", 200), ("a", 205), ("a", 491), ("a", 1 << 21), ("b", 7), ("b", 8), ("c", 10)]
+    got = batches_to_search(spark.createDataFrame(later, schema), ranges)
+    assert sorted(map(tuple, got.collect())) == [("a", 200, 3), ("a", 205, 3), ("b", 7, 3)]
+
+
+def _refresh_setup(spark, tmp, rows, vectors):
+    logs = spark.createDataFrame([(i, "depot", "m", "depot_upload") for i in rows], "log_id long, app_name string, message string, source_file string")
+    logs.write.mode("append").partitionBy("app_name", "source_file").parquet(f"{tmp}/store")
+    if vectors:
+        made = spark.createDataFrame([(i, [float(v)]) for i, v in vectors], "log_id long, embedding array<float>")
+        made.withColumn("embedded_at", F.localtimestamp()).write.mode("append").parquet(f"{tmp}/vectors")
+
+
+def test_a_retried_refresh_batch_leaves_one_row_per_id(spark):
+    """A batch is tried again after a missing vector has come; the vector's own batch follows."""
+    from logtrawl.operators.store import STORE_SCHEMA
+    from logtrawl.streaming.index_refresh import _writer
+
+    tmp = tempfile.mkdtemp(prefix="idx-retry-")
+    _refresh_setup(spark, tmp, [1, 2], [(1, 1)])
+    write = _writer(f"{tmp}/index", f"{tmp}/store", f"{tmp}/vectors", STORE_SCHEMA)
+    store = ST.read_store(spark, f"{tmp}/store").withColumn("embedding", F.lit(None).cast("array<float>"))
+    write(store, 0)
+    assert [r.log_id for r in read_refreshed_index(spark, f"{tmp}/index").collect()] == [1]
+    _refresh_setup(spark, tmp, [], [(2, 2)])
+    write(store, 0)
+    arrived = spark.createDataFrame([(2, [2.0])], "log_id long, embedding array<float>")
+    write(store.where("false").unionByName(arrived, allowMissingColumns=True), 1)
+    assert sorted(r.log_id for r in read_refreshed_index(spark, f"{tmp}/index").collect()) == [1, 2]
+
+
+def test_rewritten_vectors_leave_one_row_per_id(spark):
+    tmp = tempfile.mkdtemp(prefix="idx-rewrite-")
+    _refresh_setup(spark, tmp, [1, 2, 3], [(1, 1), (2, 2)])
+    args = (spark, f"{tmp}/store", f"{tmp}/vectors", f"{tmp}/index", f"{tmp}/ck")
+    start_index_refresh(*args, trigger_every=None).awaitTermination()
+    # All vectors come again in a new file, one of them changed and one for a row that waited.
+    for changed, want in ((9, {1: 1, 2: 9, 3: 3}), (9, {1: 1, 2: 9, 3: 3}), (5, {1: 1, 2: 5, 3: 3})):
+        _refresh_setup(spark, tmp, [], [(1, 1), (2, changed), (3, 3)])
+        start_index_refresh(*args, trigger_every=None).awaitTermination()
+        got = [(r.log_id, r.embedding[0]) for r in read_refreshed_index(spark, f"{tmp}/index").collect()]
+        assert sorted(got) == sorted(want.items())
