@@ -45,7 +45,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, from a lexicon learned on three of four folds."""
     docs = documents(spark, tables_dir)
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out(4))
-    lexicon = toxicity.fit_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    lexicon = toxicity.fit_lexicon(docs, labels)
     return toxicity.score_toxicity(docs, lexicon).select("doc_id", held_out(4).alias("held_out"), "score", "predicted")
 
 

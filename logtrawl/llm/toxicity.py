@@ -23,6 +23,7 @@ from logtrawl.llm.arrow_text import text_slices
 # Cyrillic and Greek letters that look like Latin ones, then digits and signs written for letters.
 LOOK_ALIKES = str.maketrans("аеорсухіјѕԁαορντικ" + "0134578@$", "aeopcyxijsdaopvtik" + "oieastbas")
 _WORD = re.compile(r"\w+")
+WHOLE = "."  # ends an entry that only matches as a whole word
 CUT = 0.3  # scores from here on mean toxic
 
 
@@ -33,7 +34,7 @@ def fold(text: str) -> str:
 
 @dataclass
 class ToxicLexicon:
-    """Word beginnings with weights, phrases that excuse them, and the mean weight that scores ``CUT``."""
+    """Word beginnings and short whole words with weights, phrases that excuse them, and the mean weight that scores ``CUT``."""
 
     weights: dict[str, float]
     exceptions: set[str] = field(default_factory=set)
@@ -47,10 +48,11 @@ class Scorer:
         self.lexicon = lexicon
         self.machine = ahocorasick.Automaton()
         for phrase in lexicon.exceptions:
-            self.machine.add_word(phrase, (len(phrase), None))
+            self.machine.add_word(phrase, (len(phrase), None, False))
         for entry, weight in lexicon.weights.items():
             if entry not in lexicon.exceptions:
-                self.machine.add_word(entry, (len(entry), weight))
+                text = entry.removesuffix(WHOLE)
+                self.machine.add_word(text, (len(text), weight, text != entry))
         if len(self.machine):
             self.machine.make_automaton()
 
@@ -59,9 +61,9 @@ class Scorer:
         if not len(self.machine):
             return 0.0
         folded, found, excused = fold(text), [], []
-        for last, (size, weight) in self.machine.iter(folded):
+        for last, (size, weight, whole) in self.machine.iter(folded):
             first = last + 1 - size
-            if first and folded[first - 1].isalnum():
+            if first and folded[first - 1].isalnum() or whole and folded[last + 1 : last + 2].isalnum():
                 continue
             (excused if weight is None else found).append((first, last + 1, weight))
         kept = [w for a, b, w in found if not any(x <= a and b <= y for x, y, _ in excused)] if excused else [w for _, _, w in found]
@@ -73,7 +75,9 @@ class Scorer:
 
 
 def _beginnings(text: str, least: int, most: int) -> set[str]:
-    return {word[:n] for word in set(_WORD.findall(fold(text))) for n in range(least, min(len(word), most) + 1)}
+    """Word beginnings of ``least`` to ``most`` letters, and shorter words as a whole."""
+    words = set(_WORD.findall(fold(text)))
+    return {word[:n] for word in words for n in range(least, min(len(word), most) + 1)} | {w + WHOLE for w in words if len(w) < least}
 
 
 def learn_lexicon(texts: Iterable[tuple[str, int]], least: int = 4, most: int = 12, support: int = 3, odds: float = 30.0) -> ToxicLexicon:
@@ -81,7 +85,7 @@ def learn_lexicon(texts: Iterable[tuple[str, int]], least: int = 4, most: int =
 
     An entry is the shortest word beginning of ``least`` to ``most`` letters
     that at least ``support`` toxic texts contain and whose share among toxic
-    texts is ``odds`` times its share among the others. Its weight is the
+    texts is ``odds`` times its share among the others; shorter words count whole. Its weight is the
     logarithm of that ratio. A two-word phrase with an entry that only other
     texts contain, at least ``support`` of them, becomes an exception.
     """
@@ -97,7 +101,7 @@ def learn_lexicon(texts: Iterable[tuple[str, int]], least: int = 4, most: int =
         phrases = {0: Counter(), 1: Counter()}
         for text, label in texts:
             words = _WORD.findall(fold(text))
-            marked = [any(w[:n] in lexicon.weights for n in range(least, most + 1)) for w in words]
+            marked = [w + WHOLE in lexicon.weights or any(w[:n] in lexicon.weights for n in range(least, most + 1)) for w in words]
             phrases[label].update({f"{a} {b}" for a, b, x, y in zip(words, words[1:], marked, marked[1:]) if x or y})
         lexicon.exceptions = {p for p, n in phrases[0].items() if n >= support and not phrases[1][p]}
         scorer = Scorer(lexicon)
@@ -113,18 +117,19 @@ def learn_lexicon(texts: Iterable[tuple[str, int]], least: int = 4, most: int =
     return lexicon
 
 
-def fit_lexicon(labelled: DataFrame, per_label: int = 4000, text_chars: int = 20_000) -> ToxicLexicon:
-    """Learn from ``doc_id, text, toxic`` rows: a bounded sample.
+def fit_lexicon(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> ToxicLexicon:
+    """Learn from ``doc_id, text`` and ``doc_id, toxic`` rows: whole texts of a bounded sample.
 
-    ``per_label`` rows of each label are taken in the order of a hash of
-    ``doc_id``, and of each the first ``text_chars`` characters.
+    ``per_label`` documents of each label are taken in the order of a hash of
+    ``doc_id``. They are chosen by their ids alone; then only their texts are
+    fetched.
     """
-    rows = labelled.where("text is not null and toxic is not null").select("doc_id", F.substring("text", 1, text_chars).alias("text"), "toxic")
-    texts: list[tuple[str, int]] = []
-    for label in (0, 1):
-        chosen = rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(per_label)
-        texts += [(t, label) for t in chosen.toArrow().column("text").to_pylist()]
-    return learn_lexicon(texts)
+    known = labels.where("toxic is not null").join(docs.where("text is not null").select("doc_id"), "doc_id", "left_semi")
+    known = known.select("doc_id", "toxic").distinct()
+    chosen = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for label in (0, 1)]
+    sample = docs.where("text is not null").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")  # 2 * per_label ids
+    found = sample.select("text", "toxic").toArrow()
+    return learn_lexicon(zip(found["text"].to_pylist(), found["toxic"].to_pylist()))
 
 
 def score_toxicity(docs: DataFrame, lexicon: ToxicLexicon) -> DataFrame:
