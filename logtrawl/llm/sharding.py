@@ -107,6 +107,6 @@ def shard_documents(docs: DataFrame, shards: int, runs: int = 1 << 16, slot_rows
         .join(offsets, ["shard", "part"])
         .select(
             "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-            (F.col("offset") + F.col("place") - 1).cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+            (F.col("offset") + F.col("place") - 1).cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
         )
     )
