@@ -80,17 +80,18 @@ def _normalised(seen: np.ndarray) -> np.ndarray:
 
 
 def fit_language_model(
-    labelled: DataFrame, per_language: int = 400, text_bytes: int = 20_000, n_grams: int = 3000, n_landmarks: int = 256, ridge: float = 0.1
+    labelled: DataFrame, per_language: int = 400, n_grams: int = 3000, n_landmarks: int = 256, ridge: float = 0.1
 ) -> LanguageModel:
     """Learn from ``doc_id, text, lang`` rows with a language.
 
-    The sample is bounded: ``per_language`` rows of each language, chosen by a
-    hash of ``doc_id``, and of each the first ``text_bytes`` characters.
+    The sample is bounded: the whole texts of ``per_language`` rows of each
+    language, chosen by a hash of ``doc_id``.
     """
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     pick = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = rows.select("doc_id", "lang").withColumn("place", F.row_number().over(pick)).where(F.col("place") <= per_language)
-    found = rows.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("lang", F.substring("text", 1, text_bytes).alias("text"))
+    few = F.broadcast(chosen.select("doc_id").distinct())  # per_language ids of each language
+    found = rows.join(few, "doc_id", "left_semi").select("lang", "text")
     sample = found.toArrow().to_batches()
     if not sample or not sum(b.num_rows for b in sample):
         return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32), np.zeros((1, 0), np.float32))
