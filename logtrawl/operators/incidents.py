@@ -83,7 +83,7 @@ def incident_reports(timed: DataFrame, gap_minutes: int = INCIDENT_GAP_MINUTES)
     minutes are put in order per app, so an app with a large share of all rows
     costs no more than the time it covers.
     """
-    minute = F.date_trunc("minute", "event_time").cast("timestamp_ntz")
+    minute = F.substring(F.col("event_time").cast("string"), 1, len("2026-02-01 10:30"))  # free of time zones
     rows = timed.where("event_time is not null").select(
         "app_name", minute.alias("minute"), "event_time", "log_level", "component", message_pattern().alias("pattern"),
         F.struct("event_time", "log_id").alias("place"),

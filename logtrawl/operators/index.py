@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from logtrawl.operators.search import INDEX_COLUMNS, search_corpus
 from logtrawl.operators.ledger import Ledger
-from logtrawl.operators.store import LOAD_COLUMN, ORIGIN_COLUMNS, delete_partitions, for_partitioned_write, path_exists, read_loads
+from logtrawl.operators.store import (
+    LOAD_COLUMN, ORIGIN_COLUMNS, delete_partitions, for_partitioned_write, path_exists, read_loads, without_removed,
+)
 from logtrawl.operators.word_model import WordModel, embed_texts
 from logtrawl.sources import files
 
@@ -95,7 +97,8 @@ def index_new_loads(spark: SparkSession, store_path: str, index_path: str, model
 
 def read_store_index(spark: SparkSession, index_path: str) -> DataFrame:
     """The index that ``index_new_loads`` keeps, with the origin of each row."""
-    return spark.read.schema(STORE_INDEX_SCHEMA).parquet(index_path).select(*ORIGIN_COLUMNS, *INDEX_COLUMNS)
+    rows = without_removed(spark.read.schema(STORE_INDEX_SCHEMA).parquet(index_path), index_path)
+    return rows.select(*ORIGIN_COLUMNS, *INDEX_COLUMNS)
 
 
 def refresh_running(spark: SparkSession, index_path: str) -> bool:

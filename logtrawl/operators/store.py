@@ -27,6 +27,7 @@ STORE_SCHEMA = (
 )
 PARTITION_COLUMNS = ("app_name", "source_file")
 LOAD_COLUMN = "load"
+REMOVED_SCHEMA = "log_id long, app_name string, source_file string"
 TASK_BITS = 33  # monotonically_increasing_id has the task number above these bits
 
 
@@ -70,7 +71,7 @@ def create_store(spark: SparkSession, path: str) -> None:
 
 def read_loads(spark: SparkSession, path: str, loads: list[str] | None = None) -> DataFrame:
     """Stored rows with their origin; of some loads only, if named."""
-    rows = spark.read.schema(STORE_SCHEMA).parquet(path)
+    rows = without_removed(spark.read.schema(STORE_SCHEMA).parquet(path), path)
     if loads is not None:
         rows = rows.where(F.col(LOAD_COLUMN).isin(loads))
     return rows.select(*ORIGIN_COLUMNS, *STORE_COLUMNS, LOAD_COLUMN)
@@ -81,6 +82,25 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return read_loads(spark, path).select(*STORE_COLUMNS)
 
 
+def remove_rows(spark: SparkSession, table_path: str, removed: DataFrame) -> DataFrame:
+    """Remove single rows, given as ``log_id, app_name, source_file``, from a store or an index.
+
+    Their ids are listed beside the table, and every reader here leaves them
+    out, so nothing is written anew. Returns the rows as listed.
+    """
+    path = f"{table_path.rstrip('/')}/_removed/{uuid.uuid4().hex}"
+    removed.select("log_id", *PARTITION_COLUMNS).write.parquet(path)
+    return spark.read.schema(REMOVED_SCHEMA).parquet(path)
+
+
+def without_removed(rows: DataFrame, table_path: str) -> DataFrame:
+    """A table's rows without those that ``remove_rows`` has listed."""
+    spark, folder = rows.sparkSession, f"{table_path.rstrip('/')}/_removed"
+    if not path_exists(spark, folder):
+        return rows
+    return rows.join(spark.read.schema(REMOVED_SCHEMA).parquet(f"{folder}/*").select("log_id"), "log_id", "left_anti")
+
+
 def _write_load(rows: DataFrame, store_path: str, load: str) -> None:
     """Write the rows of one load; a second try replaces what the first one wrote."""
     rows = for_partitioned_write(rows.withColumn(LOAD_COLUMN, F.lit(load)), *PARTITION_COLUMNS)

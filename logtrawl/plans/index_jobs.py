@@ -10,9 +10,13 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtrawl.operators import index as IX
+from logtrawl.operators import store as ST
+from logtrawl.operators.repeats import repeated_rows
 from logtrawl.operators.store import read_store
+from logtrawl.operators.word_model import read_word_model
 from logtrawl.sources.tables import read_table, run_dir, table_path
 from logtrawl.streaming.index_refresh import index_without_batch, read_refreshed_index, start_index_refresh
 
@@ -58,7 +62,42 @@ def delete_sources_job(
     return read_store(spark, store_path)
 
 
-# DuckDB statement restating the index build, used by the tests.
+def remove_repeated_loads_job(spark: SparkSession, store_path: str, index_path: str | None) -> DataFrame:
+    """Remove lines that were loaded again from a store and its index; returns how many per source."""
+    removed = ST.remove_rows(spark, store_path, repeated_rows(read_store(spark, store_path)))
+    if index_path:
+        ST.remove_rows(spark, index_path, removed)
+    return removed.groupBy("app_name", "source_file").agg(F.count("*").alias("rows_removed"))
+
+
+def remove_repeated_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store and index the given rows, clean both of repeated loads, and return what the store keeps."""
+    base = run_dir(spark, "repeated-loads")
+    store, index = f"{base}/store", f"{base}/index"
+    ST.adopt_logs(spark, store, read_table(spark, tables_dir, "parsed_logs"))
+    IX.index_new_loads(spark, store, index, read_word_model(read_table(spark, tables_dir, "word_vectors")))
+    remove_repeated_loads_job(spark, store, index).write.parquet(f"{base}/removed")
+    return read_store(spark, store)
+
+
+# DuckDB statements restating the jobs, used by the tests.
+
+REMOVE_REPEATED_LOADS_SQL = """
+WITH r AS (
+  SELECT *, date_trunc('second', ingested_at) AS load,
+         (timestamp, log_level, component, message)::VARCHAR || coalesce(message, 'null') AS line FROM parsed_logs),
+pairs AS (
+  SELECT DISTINCT b.app_name, b.source_file, b.load, a.load AS earlier
+  FROM r a JOIN r b USING (app_name, source_file, line) WHERE a.load < b.load AND a.timestamp <> 'unknown'),
+counts AS (SELECT app_name, source_file, load, line, count(*) AS n FROM r GROUP BY ALL),
+lost AS (
+  SELECT c.app_name, c.source_file, c.load, c.line, max(e.n) AS lost
+  FROM counts c JOIN pairs p USING (app_name, source_file, load)
+  JOIN counts e ON e.app_name = c.app_name AND e.source_file = c.source_file AND e.line = c.line AND e.load = p.earlier GROUP BY ALL)
+SELECT log_id, app_name, timestamp, log_level, component, message, source_file, ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY app_name, source_file, load, line ORDER BY log_id DESC) AS turn FROM r)
+LEFT JOIN lost USING (app_name, source_file, load, line) WHERE lost IS NULL OR turn > lost
+"""
 
 REBUILD_SEARCH_INDEX_SQL = """
 SELECT p.log_id, p.message, p.app_name, p.log_level, p.component, p.source_file, v.embedding

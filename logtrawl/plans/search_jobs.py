@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtrawl.operators import context, replies
 from logtrawl.operators import diagnose as D
 from logtrawl.operators import search as S
 from logtrawl.operators import triage as T
@@ -68,6 +69,11 @@ def search_and_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def hit_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every displayed hit among the three lines stored before and after it in its source."""
+    return context.hit_context(search_and_triage(spark, tables_dir), read_table(spark, tables_dir, "parsed_logs"))
+
+
 def rank_by_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_and_triage(spark, tables_dir).select(
         "query_id", "position", "rank", "log_id", "severity", "severity_rank"
@@ -126,6 +132,15 @@ def response_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.response_lines(complete_prompts(spark, tables_dir))
 
 
+def structured_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields of every model diagnosis as columns; those that lack a field are listed in a table of their own."""
+    path = run_dir(spark, "diagnoses")
+    replies.structured_diagnoses(response_lines(spark, tables_dir)).write.parquet(f"{path}/all")
+    found = spark.read.parquet(f"{path}/all")
+    replies.incomplete(found).select("query_id").write.parquet(f"{path}/incomplete")
+    return found
+
+
 def diagnose(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = search_and_triage(spark, tables_dir)
     return D.diagnose(ranked, searches(spark, tables_dir), complete_prompts(spark, tables_dir))
@@ -467,7 +482,7 @@ def complete_prompts_live(spark: SparkSession, tables_dir: str, registry: dict |
     ranked = _materialise(search_and_triage(spark, tables_dir), f"{base}/ranked")
     prompts = D.build_prompts(ranked, searches(spark, tables_dir))
     chain = D.backend_chain(read_table(spark, tables_dir, "model_backends"), registry)
-    return _materialise(D.complete_prompts_live(prompts, chain), f"{base}/completions")
+    return D.complete_prompts_saved(prompts, chain, f"{base}/answers")
 
 
 def diagnose_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -484,3 +499,13 @@ def diagnose_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls = read_table(spark, tables_dir, "model_replies").join(prompts.select("query_id"), "query_id", "left_semi")
     completions = _materialise(D.complete_prompts(calls), f"{base}/completions")
     return D.diagnose(ranked, q, completions)
+
+HIT_CONTEXT_SQL = _search_sql(
+    """, numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY app_name, source_file ORDER BY log_id) AS place FROM parsed_logs),
+found AS (SELECT r.query_id, n.app_name, n.source_file, n.place FROM ranked r JOIN numbered n USING (log_id))
+SELECT f.query_id, n.log_id, bool_or(n.place = f.place) AS is_hit, n.app_name, n.source_file, n.timestamp, n.log_level,
+       n.component, n.message
+FROM found f JOIN numbered n ON n.app_name = f.app_name AND n.source_file = f.source_file AND abs(n.place - f.place) <= 3
+GROUP BY ALL"""
+)
