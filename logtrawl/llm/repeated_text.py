@@ -25,6 +25,7 @@ from logtrawl.llm.storage import filter_bit, filter_bits, has_bit, stored
 GRAM = 24
 ANCHOR_BYTES = 5  # kept of an anchor's hash where anchors are only compared, beside its bucket
 CHUNK_BYTES = 32 << 20
+READ_BYTES = 1 << 20  # text whose anchors are found at a time; they take about 75 times as much memory
 PASSAGE_PARTS = 4  # groups of passages in each bucket, which bound the memory of a suffix array
 
 
@@ -84,7 +85,7 @@ def _shared_anchors(rows: DataFrame, buckets: int, length: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, chunks, done = batch.column(2).to_numpy(), batch.column(3).to_numpy(), 0
-            for part in text_slices([batch.select([0, 1])]):
+            for part in text_slices([batch.select([0, 1])], READ_BYTES):
                 hashes, _, _, row = anchors(part, length)
                 out = []
                 for bucket, own in _dealt(_bucket(hashes, buckets), buckets):
@@ -130,7 +131,7 @@ def _passages(rows: DataFrame, shared: DataFrame, buckets: int, length: int) ->
             texts = texts.filter(pa.array([k not in copies for k in zip(texts["doc_id"].to_pylist(), texts["digest"].to_pylist())], pa.bool_()))
             keys = np.column_stack([texts["doc_id"].to_numpy(), texts["digest"].to_numpy()])
             done = 0
-            for part in text_slices(texts.select(["doc_id", "text"]).to_batches()):
+            for part in text_slices(texts.select(["doc_id", "text"]).to_batches(), READ_BYTES):
                 hashes, first, end, row = anchors(part, length)
                 short = hashes & np.uint64((1 << 8 * ANCHOR_BYTES) - 1)
                 at = np.minimum(np.searchsorted(wanted, short), len(wanted) - 1)
