@@ -27,31 +27,35 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 CACHED_PIECES = 700_000
 QUERY_PIECES = 100_000
 
+# Each row also holds the token after its own; positions stay without gaps, so
+# a pair's second token is the row at the next position.
 _MERGE_SQL = """
-WITH RECURSIVE state(piece, pos, token, pair) AS (
-    SELECT piece, pos, token, (m.rank::BIGINT << 32) | pos
+WITH RECURSIVE state(piece, pos, token, next_token, pair, contracted) AS (
+    SELECT piece, pos, token, next_token, (m.rank::BIGINT << 32) | pos, 0
     FROM (SELECT *, lead(token) OVER (PARTITION BY piece ORDER BY pos) AS next_token FROM bytes_in) b
     LEFT JOIN merges m ON m.token_a = b.token AND m.token_b = b.next_token
   UNION ALL
-    SELECT piece, pos, token, CASE WHEN best IS NULL THEN -1 ELSE (m.rank::BIGINT << 32) | pos END
+    SELECT s.piece, s.pos, s.token, s.next_token, (m.rank::BIGINT << 32) | s.pos, s.contracted
     FROM (
-        SELECT piece, pos, best,
-               CASE WHEN pair = best THEN (best >> 32)::INT ELSE old_token END AS token,
-               CASE WHEN best IS NULL THEN NULL WHEN pair = best THEN token_3
-                    WHEN pair_2 = best THEN (best >> 32)::INT ELSE token_2 END AS next_token
-        FROM (
-            SELECT piece, pos, token AS old_token, pair, min(pair) OVER whole AS best, lag(pair) OVER along AS pair_0,
-                   lead(pair) OVER along AS pair_2, lead(token) OVER along AS token_2, lead(token, 2) OVER along AS token_3
-            FROM state
-            WHERE pair IS NULL OR pair >= 0
-            WINDOW along AS (PARTITION BY piece ORDER BY pos),
-                   whole AS (PARTITION BY piece ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
-        )
-        WHERE best IS NULL OR pair_0 IS DISTINCT FROM best
+        SELECT t.piece, t.pos - (t.pos > spot)::INT AS pos, t.contracted + 1 AS contracted,
+               CASE WHEN t.pos = spot THEN merged ELSE t.token END AS token,
+               CASE WHEN t.pos = spot THEN after WHEN t.pos + 1 = spot THEN merged ELSE t.next_token END AS next_token
+        FROM state t
+        JOIN (
+            SELECT best.piece, spot, merged, second.next_token AS after
+            FROM (
+                SELECT piece, (min(pair) & 4294967295)::INT AS spot, (min(pair) >> 32)::INT AS merged
+                FROM state GROUP BY piece HAVING min(pair) IS NOT NULL
+            ) best
+            JOIN state second ON second.piece = best.piece AND second.pos = best.spot + 1
+        ) b ON b.piece = t.piece
+        WHERE t.pos <> spot + 1
     ) s
     LEFT JOIN merges m ON m.token_a = s.token AND m.token_b = s.next_token
 )
-SELECT piece, pos, token FROM state WHERE pair = -1 ORDER BY piece, pos
+SELECT piece, pos, token
+FROM state JOIN (SELECT piece, max(contracted) AS contracted FROM state GROUP BY piece) USING (piece, contracted)
+ORDER BY piece, pos
 """
 
 _DECODE_SQL = """
@@ -99,7 +103,7 @@ class BytePairs:
             raw = np.frombuffer(b"".join(part), np.uint8)
             first = np.repeat(np.cumsum(lengths) - lengths, lengths)
             number = np.repeat(np.arange(len(part), dtype=np.int32), lengths)
-            rows = {"piece": number, "pos": np.arange(len(raw)) - first, "token": self.byte_token[raw]}
+            rows = {"piece": number, "pos": (np.arange(len(raw)) - first).astype(np.int32), "token": self.byte_token[raw]}
             self.db.register("bytes_in", pa.table(rows))
             found = self.db.execute(_MERGE_SQL).fetchnumpy()
             out += np.split(found["token"], np.flatnonzero(np.diff(found["piece"])) + 1)
@@ -131,7 +135,8 @@ class TextCodec:
         self.spaces_meet = re.compile(r" \s").search
         self.cut = re.compile(r" (?=\S)").split
         self.pieces: dict[str, tuple[bytes, bytes]] = {}
-        self.chunks: dict[str, tuple[bytes, bytes]] = {}
+        self.chunk_ids: dict[str, bytes] = {}
+        self.chunk_bytes: dict[str, bytes] = {}
 
     def _learn_pieces(self, new: set[str]) -> None:
         if len(self.pieces) + len(new) > CACHED_PIECES:
@@ -144,15 +149,19 @@ class TextCodec:
             self.pieces[piece] = (",".join(map(str, own.tolist())).encode(), decoded)
 
     def _learn_chunks(self, new: set[str]) -> None:
-        if len(self.chunks) + len(new) > CACHED_PIECES:
-            self.chunks.clear()
+        if len(self.chunk_ids) + len(new) > CACHED_PIECES:
+            self.chunk_ids.clear()
+            self.chunk_bytes.clear()
         split = {chunk: self.pieces_of(chunk) for chunk in new}
         wanted = set().union(*split.values())
         if unknown := wanted - self.pieces.keys():
             self._learn_pieces(unknown if len(self.pieces) + len(unknown) <= CACHED_PIECES else wanted)
         for chunk, pieces in split.items():
-            own = [self.pieces[p] for p in pieces]
-            self.chunks[chunk] = (b",".join([x[0] for x in own]), b"".join([x[1] for x in own]))
+            if len(pieces) == 1:
+                self.chunk_ids[chunk], self.chunk_bytes[chunk] = self.pieces[pieces[0]]
+            else:
+                own = [self.pieces[p] for p in pieces]
+                self.chunk_ids[chunk], self.chunk_bytes[chunk] = b",".join([x[0] for x in own]), b"".join([x[1] for x in own])
 
     def _chunks_of(self, text: str) -> list[str]:
         first, *rest = self.cut(text) if self.spaces_meet(text) else text.split(" ")
@@ -164,11 +173,10 @@ class TextCodec:
         """For each text its ids, comma-joined, and its decoded bytes."""
         split = [self._chunks_of(t) for t in texts]
         wanted = set().union(*split)
-        if new := wanted - self.chunks.keys():
-            self._learn_chunks(new if len(self.chunks) + len(new) <= CACHED_PIECES else wanted)
+        if new := wanted - self.chunk_ids.keys():
+            self._learn_chunks(new if len(self.chunk_ids) + len(new) <= CACHED_PIECES else wanted)
         for chunks in split:
-            own = list(map(self.chunks.__getitem__, chunks))
-            yield b",".join([x[0] for x in own]), b"".join([x[1] for x in own])
+            yield b",".join(map(self.chunk_ids.__getitem__, chunks)), b"".join(map(self.chunk_bytes.__getitem__, chunks))
 
 
 _CODECS: dict[tuple, TextCodec] = {}
