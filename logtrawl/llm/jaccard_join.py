@@ -10,7 +10,7 @@ table of hashed counts of fixed size.
 
 Only links that can join groups are looked for. Documents with the same set
 are one node. Nodes are first compared with a few that share their least
-shingle hashes and look alike by a small sketch, which gathers large groups of
+shingle hashes and differ little in a few parity bits, which gathers large groups of
 copies with a few links for each copy. Then all pairs across the groups found
 are counted by their prefixes and compared, which finds every other link. Pairs
 whose sizes or parity bits prove them too different are not counted.
@@ -31,10 +31,11 @@ from logtrawl.llm.components import connected_components
 from logtrawl.llm.storage import filter_bit, filter_bits, has_bit, stored
 
 COUNT_BITS, COUNT_PARTS = 20, 16
-SKETCH, KEYS = 12, 3  # least hashes kept of each set, and how many of them bring sets together
+KEYS = 3  # least hashes of each set, which bring sets together
 LEADERS, TRIED = 16, 6  # nodes that lead at a key, and how many of them a node is compared with
 LEVELS = (1, 2, 4, 8, 16)
-PARITY_BITS = 256  # a power of two
+PARITY_BITS = 2048  # a power of two; few enough differing shingles share a bit in sets of some hundred
+BRIEF = 8
 
 
 def shingle_sets(part: TextSlice, size: int) -> Iterator[np.ndarray]:
@@ -70,6 +71,11 @@ def parity_bits(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1).tobytes()
 
 
+def folded(parity: bytes) -> np.ndarray:
+    """Parity bits of fewer hash values, as ``BRIEF`` numbers of 64 bits."""
+    return np.bitwise_xor.reduce(np.frombuffer(parity, np.int64).reshape(-1, BRIEF))
+
+
 def needed_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     """The least overlap of a set of ``n`` with any similar set: ``percent`` of n, rounded up."""
     return -(-n * percent // 100)
@@ -91,8 +97,8 @@ def _summed(lines: DataFrame, key: str, value: str, kind) -> DataFrame:
 
 
 def _signatures(rows: DataFrame, size: int) -> DataFrame:
-    """``doc_id, node, n, sketch, parity`` of each document and, in rows of their own, parts of the shingle counts."""
-    schema = "doc_id long, node long, n long, sketch array<long>, parity binary, part int, counts binary"
+    """``doc_id, node, n, keys, brief, parity`` of each document and, in rows of their own, parts of the shingle counts."""
+    schema = "doc_id long, node long, n long, keys array<long>, brief array<long>, parity binary, part int, counts binary"
     names = [c.split()[0] for c in schema.split(", ")]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,10 +108,11 @@ def _signatures(rows: DataFrame, size: int) -> DataFrame:
             counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts)).astype(np.uint32)
             none = pa.nulls(len(part), pa.int32()), pa.nulls(len(part), pa.binary())
             nodes = pa.array([set_node(s) if len(s) else None for s in sets], pa.int64())
-            sizes, sketches = pa.array([len(s) for s in sets], pa.int64()), pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))
-            parity = pa.array([parity_bits(s) for s in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.keys, nodes, sizes, sketches, parity, *none], names=names)
-        none = [*[pa.nulls(COUNT_PARTS, pa.int64())] * 3, pa.nulls(COUNT_PARTS, pa.list_(pa.int64())), pa.nulls(COUNT_PARTS, pa.binary())]
+            sizes, keys = pa.array([len(s) for s in sets], pa.int64()), pa.array([s[:KEYS].view(np.int64) for s in sets], pa.list_(pa.int64()))
+            parity = [parity_bits(s) for s in sets]
+            brief = pa.array([folded(p) for p in parity], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([part.keys, nodes, sizes, keys, brief, pa.array(parity, pa.binary()), *none], names=names)
+        none = [*[pa.nulls(COUNT_PARTS, pa.int64())] * 3, *[pa.nulls(COUNT_PARTS, pa.list_(pa.int64()))] * 2, pa.nulls(COUNT_PARTS, pa.binary())]
         lines = pa.array([x.tobytes() for x in counts.reshape(COUNT_PARTS, -1)], pa.binary())
         yield pa.RecordBatch.from_arrays([*none, pa.array(range(COUNT_PARTS), pa.int32()), lines], names=names)
 
@@ -157,8 +164,8 @@ def _postings(rows: DataFrame, counts: np.ndarray, buckets: int, size: int, perc
         held, nodes, total, seen = [], [], 0, set()
         for part in text_slices(batches):
             for shingles in shingle_sets(part, size):
-                # Of fewer than three, only equal sets are similar.
-                if len(shingles) < 3 or (node := set_node(shingles)) in seen:
+                # A set of n shingles is most like one that has them all and one more.
+                if 100 * len(shingles) < percent * (len(shingles) + 1) or (node := set_node(shingles)) in seen:
                     continue
                 seen.add(node)
                 ordered = ordered_shingles(shingles, shared.value)
@@ -224,24 +231,39 @@ def _entries(table: pa.Table) -> tuple[np.ndarray, ...]:
     return number[order], starts, np.append(starts[1:], len(token)), nodes, column["n"][first], column["prefix"][first], first
 
 
-def _leading_pairs(documents: DataFrame) -> DataFrame:
-    """Pair each node with the leaders at its keys that have the most of its sketch.
+def _leading_pairs(documents: DataFrame, percent: int) -> DataFrame:
+    """Pair each node with the leaders at its keys that differ least from it in their brief parity bits.
 
     These pairs only gather groups early; which of them are missed changes no result.
     """
-    nodes = documents.where(f"n > {KEYS - 1}").groupBy("node").agg(F.first("sketch").alias("sketch"))
-    keyed = nodes.select("node", "sketch", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
-    each = F.struct("node", "sketch")
+    each = F.struct("node", "n", "brief")
+    nodes = documents.where(f"n > {KEYS - 1}").groupBy("node").agg(F.first("n").alias("n"), F.first("brief").alias("brief"), F.first("keys").alias("keys"))
+    keyed = nodes.select("node", "n", "brief", F.explode("keys").alias("key"))
     leaders = keyed.groupBy("key", F.pmod(F.hash("node"), F.lit(LEADERS)).alias("turn")).agg(F.min(each).alias("leader"))
     leaders = leaders.groupBy("key").agg(F.collect_list("leader").alias("leaders"))
-    pairs = keyed.join(leaders, "key").select("node", "sketch", F.explode("leaders").alias("other")).where("node <> other.node")
-    alike = F.size(F.array_intersect("sketch", "other.sketch"))
-    near = pairs.select("node", F.col("other.node").alias("other"), (alike / F.size("sketch")).alias("alike")).where("alike >= 0.5").distinct()
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("alike"), "other"))
+    pairs = keyed.join(leaders, "key").select("node", "n", "brief", F.explode("leaders").alias("other")).where("node <> other.node")
+    differ = sum(F.bit_count(F.col("brief")[i].bitwiseXOR(F.col("other.brief")[i])) for i in range(BRIEF))
+    both = F.col("n") + F.col("other.n")
+    near = pairs.select("node", F.col("other.node").alias("other"), differ.alias("differ"), both.alias("both"))
+    near = near.where(F.col("differ") <= F.col("both") * (100 - percent) / (100 + percent)).select("node", "other", "differ").distinct()
+    place = F.row_number().over(Window.partitionBy("node").orderBy("differ", "other"))
     best = near.withColumn("place", place).where(F.col("place") <= TRIED)
     return best.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
+def _crossing_tokens(tokens: DataFrame) -> DataFrame:
+    """The entries of those shingles that nodes of different groups have."""
+
+    def differing(table: pa.Table) -> pa.Table:
+        token, group = table["token"].to_numpy(), table["component"].to_numpy()
+        order = np.argsort(token, kind="stable")
+        starts = np.flatnonzero(np.concatenate(([True], np.diff(token[order]) != 0)))
+        differ = np.minimum.reduceat(group[order], starts) != np.maximum.reduceat(group[order], starts)
+        return table.take(pa.array(order[np.repeat(differ, np.diff(np.append(starts, len(order))))]))
+
+    return tokens.groupBy("bucket").applyInArrow(differing, tokens.schema)
+
+
 def _crossing_pairs(tokens: DataFrame, percent: int) -> DataFrame:
     """All pairs of nodes that share a shingle, belong to different groups and may be similar by size and parity bits."""
 
@@ -249,10 +271,8 @@ def _crossing_pairs(tokens: DataFrame, percent: int) -> DataFrame:
         number, starts, ends, nodes, n, prefix, first = _entries(table)
         group = table["component"].to_numpy()[first]
         parity = np.frombuffer(b"".join(table["parity"].take(pa.array(first)).to_pylist()), np.uint64).reshape(len(first), -1)
-        own = group[number]
-        differ = np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
         firsts, seconds = [], []
-        for a, b in zip(starts[differ].tolist(), ends[differ].tolist()):
+        for a, b in zip(starts.tolist(), ends.tolist()):
             run = number[a:b]
             run = run[np.argsort(n[run], kind="stable")]
             sizes, groups = n[run], group[run]
@@ -327,12 +347,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
     holders = documents.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     tokens = stored(_shared_tokens(_postings(rows, counts.ravel(), buckets, size, percent)), "shared-shingles")
 
-    links = _similar(stored(_leading_pairs(signed.where("node is not null")), "leading-pairs"), rows, holders, size, percent)
+    links = _similar(stored(_leading_pairs(signed.where("node is not null"), percent), "leading-pairs"), rows, holders, size, percent)
     groups = connected_components(links)
 
-    nodes = signed.where("node is not null").groupBy("node").agg(F.first("parity").alias("parity"))
-    nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labelled = tokens.join(nodes, "node")
+    grouped = tokens.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = stored(_crossing_tokens(grouped), "crossing-shingles")
+    parity = signed.join(apart.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("parity").alias("parity"))
+    labelled = apart.join(parity, "node")
     crossing = _crossing_pairs(labelled, percent).groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.first("least").alias("least"))
     more = _similar(stored(crossing.where("shared >= least").select("a", "b"), "crossing-pairs"), rows, holders, size, percent)
     groups = connected_components(links.unionByName(more))
