@@ -66,6 +66,12 @@ def test_near_duplicate_groups(docs, texts):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_small_sets_link_at_a_lower_limit(spark):
+    rows = [(1, "a b c d e"), (2, "a b c d e f"), (3, "b c d e f g"), (4, "v w x y z")]
+    found = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=50)
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (2, 1), (3, 3), (4, 4)]
+
+
 def test_parity_bits_never_overstate_a_difference():
     pick = np.random.default_rng(4)
     for n in (0, 1, 40, 900):
