@@ -26,6 +26,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # Pieces that a worker remembers, and pieces in one query.
 CACHED_PIECES = 700_000
 QUERY_PIECES = 100_000
+LONG_PIECE = 64  # bytes from which a piece is cut where no token can reach across
 
 # Each row also holds the token after its own; positions stay without gaps, so
 # a pair's second token is the row at the next position.
@@ -58,6 +59,38 @@ FROM state JOIN (SELECT piece, max(contracted) AS contracted FROM state GROUP BY
 ORDER BY piece, pos
 """
 
+# The same for long pieces: a round contracts the pair of minimum rank wherever
+# it stands (in a row of such pairs, every other one). Where the new token could
+# start a pair of lower rank, which would go first, only the leftmost is contracted.
+_MERGE_LONG_SQL = """
+WITH RECURSIVE state(piece, pos, token, contracted) AS (
+    SELECT piece, pos, token, 0 FROM bytes_in
+  UNION ALL
+    SELECT piece, pos, CASE WHEN joins THEN rank ELSE token END, contracted + 1
+    FROM (
+        SELECT *, lag(joins, 1, false) OVER (PARTITION BY piece ORDER BY place) AS taken
+        FROM (
+            SELECT *, rank IS NOT DISTINCT FROM least AND CASE WHEN leftmost THEN nth = 1
+                   ELSE row_number() OVER (PARTITION BY piece, rank IS NOT DISTINCT FROM least, place - nth ORDER BY place) % 2 = 1 END AS joins
+            FROM (
+                SELECT *, row_number() OVER (PARTITION BY piece, rank IS NOT DISTINCT FROM least ORDER BY place) AS nth
+                FROM (
+                    SELECT s.*, m.rank, m.leftmost, min(m.rank) OVER (PARTITION BY piece) AS least
+                    FROM (
+                        SELECT *, lead(token) OVER own AS next_token, row_number() OVER own AS place
+                        FROM state WINDOW own AS (PARTITION BY piece ORDER BY pos)
+                    ) s
+                    LEFT JOIN merges m ON m.token_a = s.token AND m.token_b = s.next_token
+                ) WHERE least IS NOT NULL
+            )
+        )
+    ) WHERE NOT taken
+)
+SELECT piece, pos, token
+FROM state JOIN (SELECT piece, max(contracted) AS contracted FROM state GROUP BY piece) USING (piece, contracted)
+ORDER BY piece, pos
+"""
+
 _DECODE_SQL = """
 SELECT piece, string_agg(hex, '' ORDER BY pos) AS hex
 FROM tokens_in JOIN vocabulary USING (token) GROUP BY piece ORDER BY piece
@@ -85,17 +118,40 @@ class BytePairs:
             if token[:i] in ranks and token[i:] in ranks
         ]
         a, b, rank = (np.array(x, np.int32) for x in zip(*merges)) if merges else [np.zeros(0, np.int32)] * 3
-        self._table("merges", token_a=a, token_b=b, rank=rank)
+        leftmost = np.isin(rank, np.concatenate((a[rank < a], b[rank < b])))
+        self._table("merges", token_a=a, token_b=b, rank=rank, leftmost=leftmost)
         self._table("vocabulary", token=np.array(list(ranks.values()), np.int32), hex=[t.hex() for t in ranks])
         self.byte_token = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
+        self.twos = np.array([int.from_bytes(t) for t in ranks if len(t) == 2], np.int32)
+        self.threes = np.array(sorted({int.from_bytes(t[i : i + 3]) for t in ranks for i in range(len(t) - 2)}), np.int32)
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("source", pa.table(columns))
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM source")
         self.db.unregister("source")
 
+    def cut(self, piece: bytes) -> list[bytes]:
+        """Parts of a piece that merge on their own: no token that occurs in it reaches from one into the next."""
+        raw = np.frombuffer(piece, np.uint8).astype(np.int32)
+        two = raw[:-1] << 8 | raw[1:]
+        three = np.isin(two[:-1] << 8 | raw[2:], self.threes, kind="sort")
+        crossed = np.isin(two, self.twos, kind="sort")
+        crossed[:-1] |= three
+        crossed[1:] |= three
+        edges = [0, *(np.flatnonzero(~crossed) + 1).tolist(), len(piece)]
+        return [piece[i:j] for i, j in zip(edges, edges[1:])]
+
     def encode(self, pieces: list[bytes]) -> list[np.ndarray]:
         """Token ids of each piece of the split pattern (none empty)."""
+        if not any(len(p) >= LONG_PIECE for p in pieces):
+            return self._merge(pieces, _MERGE_SQL)
+        parts = [self.cut(p) if len(p) >= LONG_PIECE else [p] for p in pieces]
+        distinct = set().union(*parts)
+        short, long = [p for p in distinct if len(p) < LONG_PIECE], [p for p in distinct if len(p) >= LONG_PIECE]
+        ids = dict(zip(short + long, self._merge(short, _MERGE_SQL) + self._merge(long, _MERGE_LONG_SQL)))
+        return [np.concatenate([ids[p] for p in own]) for own in parts]
+
+    def _merge(self, pieces: list[bytes], statement: str) -> list[np.ndarray]:
         out: list[np.ndarray] = []
         for i in range(0, len(pieces), QUERY_PIECES):
             part = pieces[i : i + QUERY_PIECES]
@@ -105,7 +161,7 @@ class BytePairs:
             number = np.repeat(np.arange(len(part), dtype=np.int32), lengths)
             rows = {"piece": number, "pos": (np.arange(len(raw)) - first).astype(np.int32), "token": self.byte_token[raw]}
             self.db.register("bytes_in", pa.table(rows))
-            found = self.db.execute(_MERGE_SQL).fetchnumpy()
+            found = self.db.execute(statement).fetchnumpy()
             out += np.split(found["token"], np.flatnonzero(np.diff(found["piece"])) + 1)
         return out
 
@@ -187,8 +243,9 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SP
 
     Returns ``doc_id, n_tokens, ids_sha256, decoded_sha256`` (digests of the
     comma-joined decimal ids and of the decoded bytes) and, with ``keep_ids``,
-    ``ids``. A null or empty text has no tokens. One piece of the pattern costs
-    time by the square of its length, as one pair is contracted at a time.
+    ``ids``. A null or empty text has no tokens. Very long words are cut where
+    no token can reach across, so they cost time by their length; only long
+    mixtures of two or three letters cannot be cut and take longer.
     """
     listed = [f"{base64.b64encode(token).decode()} {rank}" for token, rank in ranks.items()]
     shared = docs.sparkSession.sparkContext.broadcast("\n".join(listed))

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -146,6 +147,22 @@ def test_exchange_finds_alternating_classes():
     assert len(set(own[:3])) == len(set(own[3:])) == 1 and own[0] != own[3]
 
 
+def test_long_words_merge_as_in_the_library():
+    import tiktoken
+
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    draw = random.Random(5)
+    letters = ["ab", "the", "=-", "天地人", "abcdefghijklmnopqrstuvwxyz", string.ascii_letters]
+    words = ["".join(draw.choices(of, k=draw.randint(60, 250))) for of in letters * 8]
+    words += ["a" * 100_001, "=" * 777, "thequickfox" * 500, "".join(draw.choices(string.ascii_letters, k=200_000))]
+    pieces = [w.encode() for w in words]
+    for piece, ids in zip(pieces, byte_pairs.BytePairs(ranks).encode(pieces)):
+        if len(piece) < 50_000:
+            assert ids.tolist() == library._encode_single_piece(piece)
+        assert library.decode_bytes(ids.tolist()) == piece
+
+
 def test_byte_pairs_match_the_library(docs, texts):
     import tiktoken
 
