@@ -190,7 +190,7 @@ def _before(values: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
     return out
 
 
-def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.ndarray:
+def exchange_clusters(pairs: np.ndarray, classes: int) -> np.ndarray:
     """Assign types to classes: move each to the class that makes the pairs likeliest, until none moves.
 
     The likelihood of a class bigram model is, up to a constant, the sum of
@@ -206,7 +206,8 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.nd
 
     member = np.eye(classes)[own]
     table, diagonal = member.T @ pairs @ member, np.arange(classes)
-    for _ in range(sweeps):
+    moved = True
+    while moved:
         moved = False
         for w in order:
             member[w] = 0
@@ -227,8 +228,6 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.nd
             table[best] += after
             table[:, best] += before
             table[best, best] += both
-        if not moved:
-            break
     return own
 
 
