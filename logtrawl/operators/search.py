@@ -42,6 +42,8 @@ TASKS_PER_CORE = 4
 # Winners (query_id, log_id, score, rank: about 32 bytes each) up to this many
 # rows are broadcast for the attribute join.
 BROADCAST_HITS = 2_000_000
+# Cell plans up to this many rows (an app name and two numbers each) are broadcast.
+BROADCAST_CELLS = 200_000
 HIT_BYTES = 32
 # Inverted-file cells of the approximate search.
 ROWS_PER_CLUSTER = 2_000
@@ -134,15 +136,21 @@ def routed_top_k(
     k: int = P.SEARCH_TOP_K,
     rows_per_block: int = ROWS_PER_BLOCK,
     searches_per_block: int = SEARCHES_PER_BLOCK,
+    max_cells: int | None = None,
 ) -> DataFrame:
     """Per search, the ``k`` best rows among the cells it probes.
 
     ``row_cells``: cell, log_id, log_level, component, embedding (a row may sit
     in several cells). ``search_cells``: cell, query_id, log_level, component,
     query_vector (a search may probe several cells). Cells a search probes must
-    not share rows. Returns query_id, log_id, score, rank.
+    not share rows. ``max_cells`` is a proven upper bound on the cells probed:
+    up to ``BROADCAST_CELLS``, rows meet their cell's plan without a shuffle, so
+    a cell with most rows is never gathered before it is cut into buckets.
+    Returns query_id, log_id, score, rank.
     """
     plan = _cell_plan(row_cells, search_cells, rows_per_block, searches_per_block)
+    if max_cells is not None and max_cells <= BROADCAST_CELLS:
+        plan = F.broadcast(plan)
     rows = row_cells.join(plan, "cell").select(
         "cell",
         F.pmod(F.xxhash64("log_id"), F.col("_nb")).cast("int").alias("bucket"),
@@ -230,9 +238,10 @@ def search_logs(
     component by ``log_id`` for the winners.
     """
     row_cells, search_cells = exact_cells(index, searches)
-    top = routed_top_k(row_cells, search_cells, k, **blocking)
-    bound = k * searches.count()
-    return with_index_columns(top, index if attributes is None else attributes, max_hits=bound)
+    asked = searches.count()
+    cells = asked if asked <= BROADCAST_CELLS else search_cells.select("cell").distinct().count()
+    top = routed_top_k(row_cells, search_cells, k, max_cells=cells, **blocking)
+    return with_index_columns(top, index if attributes is None else attributes, max_hits=k * asked)
 
 
 def query_words(query: Column) -> Column:

@@ -254,19 +254,24 @@ def test_read_log_files_hidden_names_and_bad_bytes(spark):
         ("demo", 2, "_hidden.txt"): b"x\n\ny",
         ("demo", 3, ".dot.csv"): b"",
         ("other app+", 4, "bad.log"): b"ok\xff\xfe line\n\n",  # made-up invalid UTF-8 for the test
+        ("_own", 5, "a.log"): b"in a hidden folder",
+        ("demo", 1, "notes.md"): b"not a log",
+        ("demo", 1, "deeper/b.log"): b"not an upload",
     }
     for (app, fid, name), data in layout.items():
-        os.makedirs(os.path.join(root, app, str(fid)), exist_ok=True)
-        with open(os.path.join(root, app, str(fid), name), "wb") as f:
+        path = os.path.join(root, app, str(fid), name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
             f.write(data)
     lines, files = read_log_files(spark, root)
     got = sorted((r["app_name"], r["file_id"], r["line_num"], r["raw_line"]) for r in lines.collect())
     assert got == [
+        ("_own", 5, 0, "in a hidden folder"),
         ("demo", 1, 0, "one\r"), ("demo", 1, 1, "two"),
         ("demo", 2, 0, "x"), ("demo", 2, 1, ""), ("demo", 2, 2, "y"),
         ("other app+", 4, 0, "ok�� line"), ("other app+", 4, 1, ""),
     ]
-    assert files.count() == 4
+    assert files.count() == 5
 
 
 def test_block_kernel_skips_non_finite_vectors():

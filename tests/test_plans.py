@@ -39,6 +39,11 @@ def test_search_runs_python_once_in_the_block_kernel(spark, sf01):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_index_rows_meet_the_cell_plan_without_a_shuffle(spark, sf01):
+    plan = _plan(search_jobs.search_logs(spark, sf01))
+    assert "BroadcastHashJoin [cell" in plan and "SortMergeJoin [cell" not in plan
+
+
 def test_app_filter_reaches_the_scan(spark, sf01):
     formatted = _formatted(store_reports.recent_logs(spark, sf01))
     assert "EqualTo(app_name,checkout)" in formatted
