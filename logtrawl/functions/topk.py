@@ -1,47 +1,103 @@
 """Block kernel of the similarity search: partial top-k of one index block.
 
 Spark routes one block of index rows and one block of searches to a task; this
-kernel scores them with a matrix product and keeps, per search, only the ``k``
-best rows of the block. Spark then merges the partial lists per search. The
-kernel is a small numpy helper; routing, blocking and merging are Spark jobs.
+kernel finds, per search, only the ``k`` best rows of the block. Spark then
+merges the partial lists per search. The kernel is a small numpy helper;
+routing, blocking and merging are Spark jobs.
+
+Rows are scored in single precision first. Once a search has ``k`` rows, only
+rows that may beat the last of them are scored in double precision and kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 OUT_SCHEMA = "query_id long, log_id long, score double"
 
-# Cap on the cells of one score tile (rows x searches), to bound task memory.
-TILE_CELLS = 4_000_000
+# Searches and rows scored at once; their scores stay in the processor's cache.
+TILE_SEARCHES, TILE_ROWS = 256, 2_048
+MICRO = 1_000_000  # scores are kept to six places
 
 
-def _empty() -> pd.DataFrame:
-    return pd.DataFrame(
-        {"query_id": pd.Series([], dtype="int64"), "log_id": pd.Series([], dtype="int64"),
-         "score": pd.Series([], dtype="float64")}
-    )
+def _vectors(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All numbers of a column of vectors, with the start and length of each vector."""
+    lists = column.combine_chunks()
+    lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    return lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lengths) - lengths, lengths
 
 
-def _codes(values: pd.Series, uniques: dict) -> np.ndarray:
-    """Codes of index attribute values; null is -1."""
-    out = np.full(len(values), -1, dtype=np.int64)
-    for i, v in enumerate(values.tolist()):
-        if v is not None and v == v:
-            out[i] = uniques.setdefault(v, len(uniques))
-    return out
+def _live(vectors: tuple[np.ndarray, np.ndarray, np.ndarray], dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and unit vectors of those with ``dim`` numbers that are finite and not all zero."""
+    values, starts, lengths = vectors
+    at = np.flatnonzero(lengths == dim)
+    found = values.reshape(-1, dim) if len(at) == len(lengths) else values[starts[at][:, None] + np.arange(dim)]
+    found = found.astype(np.float64)
+    norms = np.sqrt(np.einsum("ij,ij->i", found, found))
+    live = (norms > 0) & np.isfinite(norms)
+    return at[live], found[live] / norms[live, None]
 
 
-def _filter_codes(values: pd.Series, uniques: dict) -> tuple[np.ndarray, np.ndarray]:
-    """(unset, code) per search: unset when null or empty; unknown values get -2."""
-    vals = values.tolist()
-    unset = np.array([v is None or v != v or v == "" for v in vals], dtype=bool)
-    code = np.array([-2 if u else uniques.get(v, -2) for u, v in zip(unset, vals)], dtype=np.int64)
-    return unset, code
+def _filters(rows: pa.Table, searches: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Searches with equal level and component filters, and which rows these allow."""
+    allowed, wanted = [], []
+    for c in ("log_level", "component"):
+        values, asked = rows[c].cast(pa.string()), searches[c].cast(pa.string())
+        known = pc.unique(values.drop_null())
+        allowed.append(pc.fill_null(pc.index_in(values, known), -1).to_numpy())
+        unset = pc.fill_null(pc.equal(asked, ""), True).to_numpy()
+        wanted.append(np.where(unset, -3, pc.fill_null(pc.index_in(asked, known), -2).to_numpy()))
+    pairs, own = np.unique(np.column_stack(wanted), axis=0, return_inverse=True)
+    order = np.argsort(own.ravel(), kind="stable")
+    for pair, some in zip(pairs, np.split(order, np.cumsum(np.bincount(own.ravel()))[:-1])):
+        fits = np.ones(len(rows), bool)
+        for code, values in zip(pair, allowed):
+            if code != -3:
+                fits &= values == code
+        yield some, fits
 
 
-def block_top_k(rows: pd.DataFrame, searches: pd.DataFrame, k: int) -> pd.DataFrame:
+def _best(rows: np.ndarray, quick: np.ndarray, searches: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Search, row and score in millionths of the ``k`` best rows of up to ``TILE_SEARCHES`` searches.
+
+    Of equal scores the earlier row is better. ``quick`` are the rows in single
+    precision. A row is held as one number, in which the search comes first,
+    then the score from high to low, then the row.
+    """
+    n, m, dim = len(rows), len(searches), rows.shape[1]
+    error = (dim + 4) * 2.0**-23  # more than single precision can be off
+    quick_searches, numbers = searches.astype(np.float32), np.arange(m + 1)
+    held, fresh = np.zeros(0, np.int64), []
+    least, bar = np.full(m, -2 * MICRO), np.full((m, 1), -2, np.float32)
+    at, sorted_at = 0, 0
+    while at < n:
+        end = min(n, at + (TILE_ROWS if at else 256))
+        scores = quick_searches @ quick[at:end].T
+        search, row = np.divmod(np.flatnonzero(scores >= bar), end - at)
+        if 8 * len(row) > scores.size:
+            exact = (searches @ rows[at:end].T)[search, row]
+        else:
+            exact = np.einsum("ij,ij->i", searches[search], rows[at + row])
+        micro = np.rint(exact * MICRO).astype(np.int64)
+        keep = micro >= least[search]
+        fresh.append((search[keep] << 21 | MICRO - micro[keep]) << 32 | at + row[keep])
+        at = end
+        if at >= 2 * sorted_at or at == n:
+            held, fresh, sorted_at = np.sort(np.concatenate([held, *fresh])), [], at
+            first = np.searchsorted(held, numbers << 53)
+            full = np.flatnonzero(np.diff(first) >= k)
+            least[full] = MICRO + 1 - (held[first[full] + k - 1] >> 32 & (1 << 21) - 1)
+            bar[full, 0] = (least[full] - 0.5) / MICRO - error
+            held = held[np.arange(len(held)) - first[held >> 53] < k]
+    return held >> 53, held & (1 << 32) - 1, MICRO - (held >> 32 & (1 << 21) - 1)
+
+
+def arrow_top_k(rows: pa.Table, searches: pa.Table, k: int) -> pa.Table:
     """Top ``k`` rows of the block per search, by rounded cosine desc, log_id asc.
 
     ``rows``: log_id, log_level, component, embedding.
@@ -50,60 +106,31 @@ def block_top_k(rows: pd.DataFrame, searches: pd.DataFrame, k: int) -> pd.DataFr
     length than the search's vector are not candidates, nor are rows failing a
     level or component filter.
     """
-    if rows.empty or searches.empty:
-        return _empty()
-    rows = rows.sort_values("log_id", kind="stable").reset_index(drop=True)
-    levels, comps = {}, {}
-    lv = _codes(rows["log_level"], levels)
-    cp = _codes(rows["component"], comps)
-    q_lv_unset, q_lv = _filter_codes(searches["log_level"], levels)
-    q_cp_unset, q_cp = _filter_codes(searches["component"], comps)
-    row_len = rows["embedding"].map(len).to_numpy()
-    q_len = searches["query_vector"].map(len).to_numpy()
-    log_ids = rows["log_id"].to_numpy(dtype=np.int64)
-    query_ids = searches["query_id"].to_numpy(dtype=np.int64)
-    out = []
-    for dim in np.unique(q_len):
-        r_sel = np.flatnonzero(row_len == dim)
-        q_sel = np.flatnonzero(q_len == dim)
-        if dim == 0 or r_sel.size == 0:
-            continue
-        emb = np.stack(rows["embedding"].to_numpy()[r_sel]).astype(np.float64)
-        norms = np.sqrt((emb * emb).sum(axis=1))
-        live = (norms > 0) & np.isfinite(norms)
-        emb = emb / np.where(live, norms, 1.0)[:, None]
-        n = r_sel.size
-        kk = min(k, n)
-        # Rows are sorted by log_id, so the row index breaks score ties.
-        order_key = np.arange(n, dtype=np.int64)
-        tile = max(1, TILE_CELLS // n)
-        for start in range(0, q_sel.size, tile):
-            qs = q_sel[start : start + tile]
-            qv = np.stack(searches["query_vector"].to_numpy()[qs]).astype(np.float64)
-            q_norms = np.sqrt((qv * qv).sum(axis=1))
-            q_live = (q_norms > 0) & np.isfinite(q_norms)
-            qv = qv / np.where(q_live, q_norms, 1.0)[:, None]
-            with np.errstate(invalid="ignore"):
-                scores = np.nan_to_num(emb @ qv.T, nan=0.0, posinf=0.0, neginf=0.0)
-            micro = np.rint(scores * 1e6).astype(np.int64)
-            ok = live[:, None] & q_live[None, :]
-            ok &= q_lv_unset[qs][None, :] | (lv[r_sel][:, None] == q_lv[qs][None, :])
-            ok &= q_cp_unset[qs][None, :] | (cp[r_sel][:, None] == q_cp[qs][None, :])
-            key = np.where(ok, -micro * n + order_key[:, None], np.iinfo(np.int64).max)
-            if kk < n:
-                top = np.argpartition(key, kk - 1, axis=0)[:kk]
-            else:
-                top = np.broadcast_to(np.arange(n)[:, None], (n, qs.size))
-            cols = np.broadcast_to(np.arange(qs.size)[None, :], top.shape)
-            keep = ok[top, cols]
-            r_idx, c_idx = top[keep], cols[keep]
-            out.append(
-                pd.DataFrame(
-                    {
-                        "query_id": query_ids[qs][c_idx],
-                        "log_id": log_ids[r_sel][r_idx],
-                        "score": micro[r_idx, c_idx] / 1e6,
-                    }
-                )
-            )
-    return pd.concat(out, ignore_index=True) if out else _empty()
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(rows) and len(searches):
+        rows = rows.sort_by("log_id")
+        log_ids, query_ids = rows["log_id"].to_numpy(), searches["query_id"].to_numpy()
+        vectors, asked = _vectors(rows["embedding"]), _vectors(searches["query_vector"])
+        groups = list(_filters(rows, searches))
+        for dim in np.setdiff1d(asked[2], [0]).tolist():
+            (row_at, units), (search_at, wanted) = _live(vectors, dim), _live(asked, dim)
+            quick, place = units.astype(np.float32), np.full(len(searches), -1)
+            place[search_at] = np.arange(len(search_at))
+            for some, fits in groups:
+                some = some[place[some] >= 0]
+                mine = np.flatnonzero(fits[row_at])
+                if not len(some) or not len(mine):
+                    continue
+                every = len(mine) == len(units)
+                r, q = (units, quick) if every else (units[mine], quick[mine])
+                for i in range(0, len(some), TILE_SEARCHES):
+                    part = some[i : i + TILE_SEARCHES]
+                    search, row, micro = _best(r, q, wanted[place[part]], k)
+                    found.append((query_ids[part[search]], log_ids[row_at[mine[row]]], micro / MICRO))
+    return pa.table(dict(zip(("query_id", "log_id", "score"), map(np.concatenate, zip(*found)))))
+
+
+def block_top_k(rows: pd.DataFrame, searches: pd.DataFrame, k: int) -> pd.DataFrame:
+    """``arrow_top_k`` for pandas tables."""
+    tables = (pa.Table.from_pandas(t, preserve_index=False) for t in (rows, searches))
+    return arrow_top_k(*tables, k).to_pandas()

@@ -29,16 +29,19 @@ from pyspark.sql import functions as F
 
 from logtrawl.functions import patterns as P
 from logtrawl.functions.probe import nearest_centroids_udf
-from logtrawl.functions.topk import OUT_SCHEMA, block_top_k
+from logtrawl.functions.topk import OUT_SCHEMA, arrow_top_k
 
 INDEX_COLUMNS = ("log_id", "message", "app_name", "log_level", "component", "source_file", "embedding")
 HIT_COLUMNS = ("query_id", "rank", "score", "log_id", "message", "app_name", "log_level", "component")
 FILTERS = ("app_name", "log_level", "component")
 
-ROWS_PER_BLOCK = 200_000
-SEARCHES_PER_BLOCK = 20_000
-PAIRS_PER_TASK = 4_000_000
+ROWS_PER_BLOCK = 1_000_000
+NUMBERS_PER_BLOCK = 16_000_000  # in the rows' vectors
+SEARCHES_PER_BLOCK = 50_000
+PAIRS_PER_TASK = 40_000_000
 TASKS_PER_CORE = 4
+# Rough bytes sent for one copy of a row, and for one copy of a search and one of its results.
+ROW_BYTES, SEARCH_BYTES, RESULT_BYTES = 100, 100, 32
 # Winners (query_id, log_id, score, rank: about 32 bytes each) up to this many
 # rows are broadcast for the attribute join.
 BROADCAST_HITS = 2_000_000
@@ -99,34 +102,35 @@ def filter_attributes(index: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def _cell_plan(row_cells: DataFrame, search_cells: DataFrame, rows_per_block: int, searches_per_block: int):
+def _cell_plan(row_cells: DataFrame, search_cells: DataFrame, k: int, rows_per_block: int, searches_per_block: int):
     """Buckets and search blocks per cell, from one count row per cell.
 
-    Memory caps: a bucket holds at most ``rows_per_block`` rows and a block at
-    most ``searches_per_block`` searches. Work: a (bucket, block) task scores
-    at most W pairs, where W is the larger of ``PAIRS_PER_TASK`` and the total
-    work spread over ``TASKS_PER_CORE`` tasks per core. On small data that
-    splits big cells so every core has work; on large data W grows, so rows are
-    not cut into so many buckets that copying the searches to each bucket
-    outweighs the scoring. Buckets never go below ``MIN_ROWS_PER_BUCKET`` rows.
+    Memory caps: a bucket holds at most ``rows_per_block`` rows or
+    ``NUMBERS_PER_BLOCK`` vector numbers, and a block ``searches_per_block``
+    searches. Work: a (bucket, block) task scores at most W pairs, where W is
+    the larger of ``PAIRS_PER_TASK`` and the total work spread over
+    ``TASKS_PER_CORE`` tasks per core. Every row is copied to each block, and
+    every search, with its ``k`` results, to each bucket. So cells are cut
+    both ways in the ratio that copies least: as long as the memory caps allow,
+    the copies then grow in proportion to the tables, though the work grows
+    with their product. Buckets never go below ``MIN_ROWS_PER_BUCKET`` rows.
     """
-    rows = row_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("_rows"))
+    rows = row_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("_rows"), F.sum(F.size("embedding")).alias("_numbers"))
     srch = search_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("_searches"))
     cores = row_cells.sparkSession.sparkContext.defaultParallelism
-    work = F.col("_rows") * F.col("_searches")
+    work = F.col("_rows").cast("double") * F.col("_searches")
     # One row per cell: a single-partition window over it is small.
     per_task = F.greatest(F.lit(float(PAIRS_PER_TASK)), F.sum(work).over(Window.partitionBy()) / (cores * TASKS_PER_CORE))
-    nq = F.greatest(F.lit(1), F.ceil(F.col("_searches") / searches_per_block))
-    by_size = F.ceil(F.col("_rows") / rows_per_block)
-    by_work = F.least(F.ceil(work / (nq * F.col("_per_task"))), F.ceil(F.col("_rows") / MIN_ROWS_PER_BUCKET))
+    tasks = F.ceil(work / F.col("_per_task"))
+    ratio = F.col("_rows") * float(ROW_BYTES) / (F.col("_searches") * float(SEARCH_BYTES + k * RESULT_BYTES))
+    by_size = F.greatest(F.ceil(F.col("_rows") / rows_per_block), F.ceil(F.col("_numbers") / NUMBERS_PER_BLOCK))
+    by_work = F.least(F.round(F.sqrt(tasks * ratio)), tasks, F.ceil(F.col("_rows") / MIN_ROWS_PER_BUCKET))
     return (
         rows.join(srch, "cell")
         .withColumn("_per_task", per_task)
-        .select(
-            "cell",
-            F.greatest(F.lit(1), by_size, by_work).cast("int").alias("_nb"),
-            nq.cast("int").alias("_nq"),
-        )
+        .withColumn("_nb", F.greatest(F.lit(1), by_size, by_work).cast("int"))
+        .withColumn("_nq", F.greatest(F.ceil(F.col("_searches") / searches_per_block), F.ceil(tasks / F.col("_nb"))).cast("int"))
+        .select("cell", "_nb", "_nq")
     )
 
 
@@ -148,7 +152,7 @@ def routed_top_k(
     a cell with most rows is never gathered before it is cut into buckets.
     Returns query_id, log_id, score, rank.
     """
-    plan = _cell_plan(row_cells, search_cells, rows_per_block, searches_per_block)
+    plan = _cell_plan(row_cells, search_cells, k, rows_per_block, searches_per_block)
     if max_cells is not None and max_cells <= BROADCAST_CELLS:
         plan = F.broadcast(plan)
     rows = row_cells.join(plan, "cell").select(
@@ -171,12 +175,12 @@ def routed_top_k(
     )
 
     def kernel(left, right):
-        return block_top_k(left, right, k)
+        return arrow_top_k(left, right, k)
 
     partial = (
         rows.groupBy("cell", "bucket", "block")
         .cogroup(searches.groupBy("cell", "bucket", "block"))
-        .applyInPandas(kernel, schema=OUT_SCHEMA)
+        .applyInArrow(kernel, schema=OUT_SCHEMA)
     )
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("log_id").asc())
     return partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

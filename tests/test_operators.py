@@ -200,6 +200,32 @@ def test_block_kernel_matches_brute_force():
     assert got == _brute(rows, searches, 7)
 
 
+def test_block_kernel_keeps_the_best_of_many_rows_with_ties():
+    rng = np.random.default_rng(11)
+    vectors = rng.integers(-3, 4, (9_000, 6)).astype(np.float32)
+    wanted = rng.normal(size=(300, 6)).astype(np.float32)
+    vectors[2_000:5_000] = wanted[0]  # far more copies of a search's best row than it may return
+    log_ids = rng.permutation(9_000).astype(np.int64)
+    rows = pd.DataFrame({"log_id": log_ids, "log_level": ["INFO"] * 9_000, "component": ["a"] * 9_000, "embedding": list(vectors)})
+    searches = pd.DataFrame({"query_id": np.arange(300), "log_level": [None] * 300, "component": [None] * 300, "query_vector": list(wanted)})
+    got = block_top_k(rows, searches, 20).groupby("query_id")["log_id"].apply(list)
+    units = [x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-30) for x in (vectors.astype(float), wanted.astype(float))]
+    scores = np.round(units[0] @ units[1].T, 6)
+    scores[~vectors.any(axis=1)] = -2
+    for i in range(300):
+        assert got[i] == log_ids[np.lexsort((log_ids, -scores[:, i]))[:20]].tolist()
+
+
+def test_copies_of_rows_and_searches_grow_with_the_tables(spark):
+    def copies(rows, searches):
+        cell = F.lit("*").alias("cell")
+        row_cells = spark.range(rows).select(cell, F.array(F.lit(1.0)).alias("embedding"))
+        plan = S._cell_plan(row_cells, spark.range(searches).select(cell), 50, S.ROWS_PER_BLOCK, S.SEARCHES_PER_BLOCK).first()
+        return rows * plan["_nq"] + searches * 50 * plan["_nb"]
+
+    assert copies(4_000_000, 200_000) < 15 * copies(400_000, 20_000)
+
+
 def test_routed_search_matches_kernel_on_one_block(spark):
     rng = np.random.default_rng(3)
     n = 500
