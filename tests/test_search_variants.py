@@ -26,6 +26,21 @@ def test_approx_search_recall_and_exact_scores(spark, sf01):
     assert approx.groupBy("query_id", "log_id").count().filter("count > 1").count() == 0
 
 
+def test_a_large_index_does_not_copy_searches_to_more_cells(spark, sf001, monkeypatch):
+    copies = []
+
+    def routed(row_cells, search_cells, *args, **kwargs):
+        copies.append(search_cells.count())
+        return route(row_cells, search_cells, *args, **kwargs)
+
+    route = S.routed_top_k
+    monkeypatch.setattr(S, "routed_top_k", routed)
+    monkeypatch.setattr(S, "ROWS_PER_CLUSTER", 4)  # as many cells as for a hundred million rows
+    searches = search_jobs.searches(spark, sf001)
+    S.approx_search_logs(search_jobs.search_index(spark, sf001), searches, exact_below=0)
+    assert 0 < copies[0] <= 10 * searches.count()
+
+
 def _logs(spark, rows):
     return spark.createDataFrame(
         [(i, m, "app", "INFO", "c", "app_upload") for i, m in rows],
