@@ -26,7 +26,7 @@ def test_approx_search_recall_and_exact_scores(spark, sf01):
     assert approx.groupBy("query_id", "log_id").count().filter("count > 1").count() == 0
 
 
-def test_a_large_index_does_not_copy_searches_to_more_cells(spark, sf001, monkeypatch):
+def test_a_large_index_does_not_copy_searches_to_more_cells(spark, monkeypatch):
     copies = []
 
     def routed(row_cells, search_cells, *args, **kwargs):
@@ -36,9 +36,16 @@ def test_a_large_index_does_not_copy_searches_to_more_cells(spark, sf001, monkey
     route = S.routed_top_k
     monkeypatch.setattr(S, "routed_top_k", routed)
     monkeypatch.setattr(S, "ROWS_PER_CLUSTER", 4)  # as many cells as for a hundred million rows
-    searches = search_jobs.searches(spark, sf001)
-    S.approx_search_logs(search_jobs.search_index(spark, sf001), searches, exact_below=0)
-    assert 0 < copies[0] <= 10 * searches.count()
+    angle = F.col("id") * 0.01
+    rows = spark.range(400).select(
+        F.col("id").alias("log_id"), F.lit("m").alias("message"), *[F.lit("x").alias(c) for c in S.FILTERS], F.lit("s").alias("source_file"),
+        F.array(F.cos(angle), F.sin(angle)).cast("array<float>").alias("embedding"),
+    )
+    searches = rows.limit(20).select(
+        F.col("log_id").alias("query_id"), F.lit("q").alias("query"), *[F.lit("").alias(c) for c in S.FILTERS], F.col("embedding").alias("query_vector")
+    )
+    S.approx_search_logs(rows, searches, exact_below=0)
+    assert 0 < copies[0] <= 10 * 20
 
 
 def _logs(spark, rows):
