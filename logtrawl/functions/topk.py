@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 OUT_SCHEMA = "query_id long, log_id long, score double"
 
 # Searches and rows scored at once; their scores stay in the processor's cache.
-TILE_SEARCHES, TILE_ROWS = 256, 2_048
+TILE_SEARCHES, TILE_ROWS = 256, 1_024
 MICRO = 1_000_000  # scores are kept to six places
 
 
@@ -73,12 +73,16 @@ def _best(rows: np.ndarray, quick: np.ndarray, searches: np.ndarray, k: int) ->
     error = (dim + 4) * 2.0**-23  # more than single precision can be off
     quick_searches, numbers = searches.astype(np.float32), np.arange(m + 1)
     held, fresh = np.zeros(0, np.int64), []
-    least, bar = np.full(m, -2 * MICRO), np.full((m, 1), -2, np.float32)
+    least, bar = np.full(m, -2 * MICRO), np.full(m, -2, np.float32)
+    tile = np.empty(m * TILE_ROWS, np.float32)
     at, sorted_at = 0, 0
     while at < n:
         end = min(n, at + (TILE_ROWS if at else 256))
-        scores = quick_searches @ quick[at:end].T
-        search, row = np.divmod(np.flatnonzero(scores >= bar), end - at)
+        scores = np.matmul(quick_searches, quick[at:end].T, out=tile[: m * (end - at)].reshape(m, end - at))
+        # Most searches find nothing better in a tile, which their highest score tells.
+        some = np.flatnonzero(scores.max(axis=1) >= bar)
+        search, row = np.divmod(np.flatnonzero(scores[some] >= bar[some, None]), end - at)
+        search = some[search]
         if 8 * len(row) > scores.size:
             exact = (searches @ rows[at:end].T)[search, row]
         else:
@@ -87,12 +91,12 @@ def _best(rows: np.ndarray, quick: np.ndarray, searches: np.ndarray, k: int) ->
         keep = micro >= least[search]
         fresh.append((search[keep] << 21 | MICRO - micro[keep]) << 32 | at + row[keep])
         at = end
-        if at >= 2 * sorted_at or at == n:
+        if at >= 1.5 * sorted_at or at == n:
             held, fresh, sorted_at = np.sort(np.concatenate([held, *fresh])), [], at
             first = np.searchsorted(held, numbers << 53)
             full = np.flatnonzero(np.diff(first) >= k)
             least[full] = MICRO + 1 - (held[first[full] + k - 1] >> 32 & (1 << 21) - 1)
-            bar[full, 0] = (least[full] - 0.5) / MICRO - error
+            bar[full] = (least[full] - 0.5) / MICRO - error
             held = held[np.arange(len(held)) - first[held >> 53] < k]
     return held >> 53, held & (1 << 32) - 1, MICRO - (held >> 32 & (1 << 21) - 1)
 

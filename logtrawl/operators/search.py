@@ -40,6 +40,8 @@ NUMBERS_PER_BLOCK = 16_000_000  # in the rows' vectors
 SEARCHES_PER_BLOCK = 50_000
 PAIRS_PER_TASK = 40_000_000
 TASKS_PER_CORE = 4
+# Many more partitions than tasks with work, so that few of these share a partition.
+PARTITIONS_PER_CORE = 32
 # Rough bytes sent for one copy of a row, and for one copy of a search and one of its results.
 ROW_BYTES, SEARCH_BYTES, RESULT_BYTES = 100, 100, 32
 # Winners (query_id, log_id, score, rank: about 32 bytes each) up to this many
@@ -178,9 +180,13 @@ def routed_top_k(
     def kernel(left, right):
         return block_top_k(left, right, k)
 
+    # A task's time grows with its pairs, not its bytes, by which Spark would merge small partitions.
+    keys = ("cell", "bucket", "block")
+    partitions = PARTITIONS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     partial = (
-        rows.groupBy("cell", "bucket", "block")
-        .cogroup(searches.groupBy("cell", "bucket", "block"))
+        rows.repartition(partitions, *keys)
+        .groupBy(*keys)
+        .cogroup(searches.repartition(partitions, *keys).groupBy(*keys))
         .applyInPandas(kernel, schema=OUT_SCHEMA)
     )
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("log_id").asc())

@@ -1,3 +1,5 @@
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from logtrawl.operators import embed as E
@@ -141,3 +143,16 @@ def test_lexical_search_matches_brute_force(spark, sf001):
             cands.append((-score, r["log_id"]))
         want += [(q["query_id"], lid, -neg) for neg, lid in sorted(cands)[:50]]
     assert got == sorted(want)
+
+
+def test_blocks_of_a_search_are_scored_in_tasks_of_their_own(spark, monkeypatch):
+    def task_of_block(rows, searches, k):
+        task = TaskContext.get().partitionId()
+        return pd.DataFrame({"query_id": searches["query_id"], "log_id": task, "score": 1.0})
+
+    monkeypatch.setattr(S, "block_top_k", task_of_block)
+    places = [(str(i), i, "x", "x", [1.0]) for i in range(40)]
+    cells = spark.createDataFrame(places, "cell string, log_id long, log_level string, component string, embedding array<float>")
+    searches = spark.createDataFrame(places, "cell string, query_id long, log_level string, component string, query_vector array<float>")
+    tasks = S.routed_top_k(cells, searches).select("log_id").distinct().count()
+    assert tasks >= 20
