@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from logtrawl.functions import topk
 from logtrawl.functions.topk import block_top_k
 from logtrawl.operators import diagnose as D
 from logtrawl.operators import search as S
@@ -200,6 +201,22 @@ def test_block_kernel_matches_brute_force():
     assert got == _brute(rows, searches, 7)
 
 
+def test_block_kernel_passes_over_words_that_no_search_has(monkeypatch):
+    rng = np.random.default_rng(5)
+    counts = (rng.random((3_000, 64)) < 0.05).astype(np.float32)
+    wanted = np.zeros((40, 64), np.float32)
+    wanted[np.arange(40), rng.integers(0, 6, 40)] = 1
+    wanted[np.arange(40), rng.integers(0, 6, 40)] += 1
+    ids = np.arange(3_000)
+    rows = pd.DataFrame({"log_id": ids, "log_level": None, "component": None, "embedding": list(counts)})
+    searches = pd.DataFrame({"query_id": ids[:40], "log_level": None, "component": None, "query_vector": list(wanted)})
+    widths, best = [], topk._best
+    monkeypatch.setattr(topk, "_best", lambda rows, *rest: widths.append(rows.shape[1]) or best(rows, *rest))
+    got = block_top_k(rows, searches, 900)  # more than share a word with a search
+    assert sorted(zip(got["query_id"], got["log_id"], got["score"])) == _brute(rows, searches, 900)
+    assert max(widths) <= 6
+
+
 def test_block_kernel_keeps_the_best_of_many_rows_with_ties():
     rng = np.random.default_rng(11)
     vectors = rng.integers(-3, 4, (9_000, 6)).astype(np.float32)
