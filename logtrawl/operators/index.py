@@ -78,7 +78,9 @@ def index_new_loads(spark: SparkSession, store_path: str, index_path: str, model
     try:
         counts = Observation("new_loads")
         no_message = F.col("message").isNull()
-        rows = embed_texts(read_loads(spark, store_path, loads), "message", model).observe(
+        # The store has large files beside small ones; dealt by id, every task embeds as many rows.
+        found = read_loads(spark, store_path, loads).repartition("log_id")
+        rows = embed_texts(found, "message", model).observe(
             counts,
             F.count("*").alias("rows"),
             F.count_if(no_message).alias("rows_without_message"),

@@ -2,7 +2,9 @@
 
 import tempfile
 
+import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from logtrawl.operators import index as IX
@@ -21,6 +23,13 @@ from .sqlcheck import compare, duck
 PARSED = "app_name string, timestamp string, log_level string, component string, message string, source_file string"
 
 
+class TaskModel:
+    """Embeds every text as the number of the task that reads it."""
+
+    def embed(self, text):
+        return np.array([TaskContext.get().partitionId()], np.float32)
+
+
 def _line(message, app="depot"):
     return (app, "unknown", "INFO", app, message, f"{app}_upload")
 
@@ -111,6 +120,17 @@ def test_batch_and_stream_store_each_line_once(spark, sf01):
     assert _same(streamed, batch)
 
 
+def test_one_large_file_is_embedded_in_several_tasks(spark):
+    base = tempfile.mkdtemp(prefix="embed-")
+    text = F.concat(*(F.sha2(F.concat(F.lit(str(i)), F.col("id").cast("string")), 512) for i in range(3)))
+    values = {"log_id": F.col("id"), "message": text, "ingested_at": F.lit("2026-01-01").cast("timestamp_ntz")}
+    logs = spark.range(0, 30_000, 1, 1).select(*(values.get(c, F.lit("x")).alias(c) for c in ST.STORE_COLUMNS))
+    ST.adopt_logs(spark, f"{base}/store", logs)
+    assert IX.index_new_loads(spark, f"{base}/store", f"{base}/index", TaskModel())["rows"] == 30_000
+    tasks = IX.read_store_index(spark, f"{base}/index").groupBy("embedding").count().collect()
+    assert len(tasks) > 1 and max(t["count"] for t in tasks) < 20_000
+
+
 def test_a_search_finds_an_uploaded_line_after_one_refresh(spark, sf01):
     base = tempfile.mkdtemp(prefix="find-")
     store, index = f"{base}/store", f"{base}/index"
