@@ -217,6 +217,20 @@ def test_block_kernel_passes_over_words_that_no_search_has(monkeypatch):
     assert max(widths) <= 6
 
 
+def test_block_kernel_looks_closer_at_few_scores(monkeypatch):
+    rng = np.random.default_rng(8)
+    rows, searches = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (rng.normal(size=(30_011, 8)), rng.normal(size=(50, 8))))
+    looked_at, find = [], np.flatnonzero
+    monkeypatch.setattr(np, "flatnonzero", lambda x: looked_at.append(np.size(x)) or find(x))
+    search, row, micro = topk._best(rows, rows.astype(np.float32), searches, 20)
+    monkeypatch.undo()
+    scores = np.rint(searches @ rows.T * topk.MICRO).astype(np.int64)
+    for i in range(50):
+        best = np.lexsort((np.arange(len(rows)), -scores[i]))[:20]
+        assert row[search == i].tolist() == best.tolist() and micro[search == i].tolist() == scores[i, best].tolist()
+    assert sum(looked_at) < scores.size / 4
+
+
 def test_block_kernel_keeps_the_best_of_many_rows_with_ties():
     rng = np.random.default_rng(11)
     vectors = rng.integers(-3, 4, (9_000, 6)).astype(np.float32)
