@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 
@@ -18,7 +19,8 @@ class WordEncoder:
     """Ids of whole texts by a lower-casing tokenizer that never joins across white space.
 
     Each distinct word between white space is encoded by the library once and
-    remembered; the memory is emptied when it holds ``CACHED_WORDS`` words.
+    remembered. When ``CACHED_WORDS`` words are held, the later half is dropped:
+    words that come early in a corpus tend to be its frequent ones.
     Strings of special tokens in a text are ordinary text.
     """
 
@@ -57,8 +59,8 @@ class WordEncoder:
         split = [t.translate(_LOWER).split() for t in texts]
         if new := set().union(*split) - self.known.keys():
             if len(self.known) + len(new) > CACHED_WORDS:
-                self.known.clear()
-                new = set().union(*split)
+                self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
+                new = set().union(*split) - self.known.keys()
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 

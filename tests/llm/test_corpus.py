@@ -219,6 +219,19 @@ def test_token_files(docs, texts):
         start += len(ids)
 
 
+def test_word_encoder_keeps_the_first_words_when_its_memory_is_full(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = word_tokenizer.WordEncoder(file.read(), 2)
+    learned, learn = [], encode._learn
+    monkeypatch.setattr(word_tokenizer, "CACHED_WORDS", 6)
+    monkeypatch.setattr(encode, "_learn", lambda words: learned.extend(words) or learn(words))
+    texts = [b"the", b"of the", b"rare the of", b"words of", b"come the", b"once of", b"each the of", b"rare words"]
+    found = [encode([t])[0] for t in texts]
+    for text, ids in zip(texts, found):
+        assert np.frombuffer(ids, "<u2").tolist() == encode.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+    assert learned.count(b"the") == learned.count(b"of") == 1 and learned.count(b"words") == 2 and len(encode.known) <= 6
+
+
 def test_elias_fano_round_trip():
     pick = np.random.default_rng(3)
     for n, top in ((1, 1), (700, 5), (1000, 10**9), (3000, 2**40)):
