@@ -7,6 +7,7 @@ import random
 import re
 import string
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -232,6 +233,21 @@ def test_word_encoder_keeps_the_first_words_when_its_memory_is_full(monkeypatch)
     assert learned.count(b"the") == learned.count(b"of") == 1 and learned.count(b"words") == 2 and len(encode.known) <= 6
 
 
+def test_word_encoder_only_merges_words_of_accented_letters():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = word_tokenizer.WordEncoder(file.read(), 2)
+    library, whole = encode.tokenizer, []
+
+    def encode_batch_fast(words, **options):
+        whole.extend(words)
+        return library.encode_batch_fast(words, **options)
+
+    encode.tokenizer = SimpleNamespace(encode_batch_fast=encode_batch_fast, model=library.model)
+    text = "straße déjà, señor àÿ÷ß Été l'été e\u0301t жук ½"
+    assert np.frombuffer(encode([text.encode()])[0], "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sorted(whole) == sorted([",", "àÿ÷ß", "Été", "l'été", "e\u0301t", "жук", "½"])
+
+
 def test_elias_fano_round_trip():
     pick = np.random.default_rng(3)
     for n, top in ((1, 1), (700, 5), (1000, 10**9), (3000, 2**40)):
